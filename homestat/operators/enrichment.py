@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestat.functions.dates import month_key, parse_iso_date, parse_mixed_dates
+from pyspark.sql import types as T
+
+from homestat.functions.dates import coerce_date_column, month_key, parse_iso_date
 from homestat.functions.flags import quote
 from homestat.functions.numeric import repaired_double, round_half_even
-from pyspark.sql import types as T
 
 
 def clean_rate_series(raw: DataFrame, date_col: str = "observation_date", rate_col: str = "MORTGAGE30US") -> DataFrame:
@@ -57,7 +58,8 @@ def enrich_monthly_rate(df: DataFrame, date_col: str, monthly: DataFrame) -> Dat
     A left equi-join on the month, not an as-of join: a month without a rate gives null.
     One output row per input row because the monthly table has one row per month.
     """
-    keyed = df.withColumn("year_month", month_key(parse_mixed_dates(quote(date_col))))
+    parsed = coerce_date_column(quote(date_col), df.schema[date_col].dataType)
+    keyed = df.withColumn("year_month", month_key(parsed))
     rates = monthly.select("year_month", "rate_30yr_fixed")
     return keyed.join(F.broadcast(rates), "year_month", "left")
 

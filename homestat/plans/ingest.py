@@ -16,6 +16,7 @@ from homestat.operators.spatial import DEFAULT_CELL_DEGREES, assign_district
 from homestat.plans.common import combined, district_index
 from homestat.sources.monthly import file_name_col, monthly_rows, window_months
 from homestat.sources.tables import FEED_TABLES, FEEDS, LISTING, MANIFEST_TABLE, SOLD, read_table
+from homestat.streaming.state import latest_snapshots
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -108,3 +109,8 @@ def row_count_audit(spark: SparkSession, base_dir: str, as_of=None,
     removed = F.col("rows_in") - F.col("rows_out")
     return union_all(frames).select("feed", "stage", "rows_in", "rows_out", removed.alias("removed"),
                                     (removed == 0).alias("conserved"))
+
+
+def listings_current_state_upsert(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Latest snapshot of every listing across the combined monthly listing exports."""
+    return latest_snapshots(combined(spark, base_dir, LISTING, as_of))
