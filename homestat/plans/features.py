@@ -10,7 +10,18 @@ from homestat.operators import spatial
 from homestat.operators.features import FEATURE_COLUMNS
 from homestat.operators.market import representative_sample, segment_summary, top_segments
 from homestat.operators.profiling import value_counts
-from homestat.plans.common import cleaned, district_index, engineered, engineered_with_district
+from homestat.plans.common import (
+    CLEANED_SOLD_SQL,
+    ENGINEERED_SOLD_SQL,
+    POINT_MATCHES_SQL,
+    UNIFIED_DISTRICTS_SQL,
+    cleaned,
+    district_index,
+    engineered,
+    engineered_with_district,
+    pct_sql,
+    with_district_sql,
+)
 from homestat.sources.tables import DISTRICT_TABLE, SOLD, read_table
 
 SAMPLE_COLUMNS = ("CloseDate", "ClosePrice", "OriginalListPrice", "LivingArea", "price_ratio", "price_per_sqft",
@@ -87,3 +98,37 @@ def spatial_match_report(spark: SparkSession, base_dir: str, as_of=None,
                          cell: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
     """Sold rows matched, unmatched, lacking coordinates and outside every district."""
     return spatial.spatial_match_report(sold_district_assignment(spark, base_dir, as_of, cell))
+
+
+# Reference SQL (DuckDB) for the jobs above, at the default as_of.
+SOLD_FEATURE_ENGINEERING_SQL = ("SELECT source_file, ListingKey, price_ratio, close_to_original_list_ratio, "
+                                "invalid_original_list_price_flag, price_per_sqft, days_on_market, YrMo, "
+                                "listing_to_contract_days, contract_to_close_days, invalid_listing_to_contract_flag, "
+                                f"invalid_contract_to_close_flag FROM ({ENGINEERED_SOLD_SQL})")
+FEATURE_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, avg({c})::DOUBLE AS mean, "
+    f"median({c}::DOUBLE) AS median FROM ({ENGINEERED_SOLD_SQL})" for c in FEATURE_COLUMNS)
+CLOSE_MONTH_COUNTS_SQL = f"""WITH g AS (SELECT YrMo, count(*) AS count FROM ({ENGINEERED_SOLD_SQL}) GROUP BY ALL)
+SELECT YrMo, count, {pct_sql('count', 'sum(count) OVER ()')} AS share_pct FROM g ORDER BY YrMo NULLS LAST"""
+_SEGMENT = ("count(ClosePrice) AS record_count, median(ClosePrice) AS median_close_price, "
+            "median(price_per_sqft) AS median_price_per_sqft, avg(DaysOnMarket) AS avg_days_on_market, "
+            "avg(price_ratio) AS avg_price_ratio")
+SEGMENT_BY_PROPERTY_TYPE_SQL = (f"SELECT PropertyType, {_SEGMENT} FROM ({ENGINEERED_SOLD_SQL}) GROUP BY ALL "
+                                "ORDER BY record_count DESC, PropertyType")
+SEGMENT_TOP_COUNTIES_SQL = f"""WITH top AS (SELECT CountyOrParish FROM ({ENGINEERED_SOLD_SQL})
+  WHERE CountyOrParish IS NOT NULL GROUP BY ALL ORDER BY count(*) DESC, CountyOrParish LIMIT 15)
+SELECT CountyOrParish, {_SEGMENT} FROM ({ENGINEERED_SOLD_SQL}) WHERE CountyOrParish IN (SELECT * FROM top)
+GROUP BY ALL ORDER BY median_close_price DESC NULLS LAST, CountyOrParish"""
+DISTRICT_TYPE_COUNTS_SQL = """WITH g AS (SELECT DistrictType, count(*) AS count FROM school_districts
+  WHERE DistrictType IS NOT NULL GROUP BY ALL)
+SELECT DistrictType, count, """ + pct_sql("count", "sum(count) OVER ()") + """ AS share_pct FROM g
+ORDER BY count DESC, DistrictType"""
+UNIFIED_DISTRICT_LAYER_SQL = f"SELECT * FROM ({UNIFIED_DISTRICTS_SQL}) ORDER BY feature_id"
+DISTRICT_POINT_MATCHES_SQL = POINT_MATCHES_SQL
+SOLD_DISTRICT_ASSIGNMENT_SQL = (f"SELECT source_file, ListingKey, Longitude, Latitude, DistrictName "
+                                f"FROM ({with_district_sql(CLEANED_SOLD_SQL)})")
+SPATIAL_MATCH_REPORT_SQL = f"""WITH a AS ({with_district_sql(CLEANED_SOLD_SQL)}),
+c AS (SELECT count(*) AS total, count(DistrictName) AS matched, count_if(DistrictName IS NULL) AS unmatched,
+        count_if(Longitude IS NULL OR Latitude IS NULL) AS missing_coordinates,
+        count_if(DistrictName IS NULL AND Longitude IS NOT NULL AND Latitude IS NOT NULL) AS outside_polygons FROM a)
+SELECT metric, count FROM (UNPIVOT c ON COLUMNS(*) INTO NAME metric VALUE count)"""

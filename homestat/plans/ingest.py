@@ -13,7 +13,7 @@ from homestat.operators.features import engineer_features
 from homestat.operators.market import conformance_part
 from homestat.operators.profiling import value_counts
 from homestat.operators.spatial import DEFAULT_CELL_DEGREES, assign_district
-from homestat.plans.common import combined, district_index
+from homestat.plans.common import COMBINED_LISTINGS_SQL, COMBINED_SOLD_SQL, combined, district_index, pct_sql
 from homestat.sources.monthly import file_name_col, monthly_rows, window_months
 from homestat.sources.tables import FEED_TABLES, FEEDS, LISTING, MANIFEST_TABLE, SOLD, read_table
 from homestat.streaming.state import latest_snapshots
@@ -114,3 +114,52 @@ def row_count_audit(spark: SparkSession, base_dir: str, as_of=None,
 def listings_current_state_upsert(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Latest snapshot of every listing across the combined monthly listing exports."""
     return latest_snapshots(combined(spark, base_dir, LISTING, as_of))
+
+
+# Reference SQL (DuckDB) for the jobs above, at the default as_of.
+_ELIGIBLE_ROWS = ("SELECT 'Sold' AS feed, * EXCLUDE (ListPrice_1) FROM (SELECT *, NULL::DOUBLE AS ListPrice_1 FROM "
+                  "mls_sold) WHERE source_file IN (SELECT file_name FROM feed_files WHERE feed = 'Sold' AND year_month "
+                  "BETWEEN '2024-01' AND '2026-12') UNION ALL BY NAME SELECT 'Listing' AS feed, * EXCLUDE (ListPrice_1) "
+                  "FROM mls_listings WHERE source_file IN (SELECT file_name FROM feed_files WHERE feed = 'Listing' AND "
+                  "year_month BETWEEN '2024-01' AND '2026-12')")
+SOLD_MONTHLY_INGEST_SQL = ("SELECT source_file, ListingKey, ListingKeyNumeric, PropertyType, CountyOrParish, "
+                           f"ClosePrice, CloseDate FROM ({COMBINED_SOLD_SQL})")
+LISTINGS_MONTHLY_INGEST_SQL = ("SELECT source_file, ListingKey, ListingKeyNumeric, PropertyType, MlsStatus, "
+                               f"ListPrice, ListingContractDate FROM ({COMBINED_LISTINGS_SQL})")
+MONTHLY_LOAD_AUDIT_SQL = """WITH months AS (
+  SELECT strftime(range, '%Y-%m') AS year_month
+  FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2027-01-01', INTERVAL 1 MONTH)),
+spine AS (SELECT f.feed, m.year_month, 'CRMLS' || f.feed || replace(m.year_month, '-', '') || '.csv' AS file_name
+          FROM months m CROSS JOIN (VALUES ('Sold'), ('Listing')) f(feed)),
+counts AS (SELECT source_file, count(*) AS n FROM mls_sold GROUP BY 1
+           UNION ALL SELECT source_file, count(*) FROM mls_listings GROUP BY 1)
+SELECT s.feed, s.year_month, s.file_name, (f.file_name IS NOT NULL) AS loaded,
+       CASE WHEN f.file_name IS NOT NULL THEN coalesce(c.n, 0) END::BIGINT AS file_rows
+FROM spine s LEFT JOIN feed_files f ON f.file_name = s.file_name LEFT JOIN counts c ON c.source_file = s.file_name
+ORDER BY 1, 2"""
+PROPERTY_TYPE_COUNTS_SQL = f"""WITH g AS (SELECT feed, PropertyType, count(*) AS count FROM ({_ELIGIBLE_ROWS})
+  GROUP BY ALL)
+SELECT feed, PropertyType, count, {pct_sql('count', 'sum(count) OVER (PARTITION BY feed)')} AS share_pct
+FROM g ORDER BY feed, count DESC, PropertyType"""
+RESIDENTIAL_CONFORMANCE_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed,
+  coalesce(bool_and(PropertyType = 'Residential') FILTER (WHERE PropertyType IS NOT NULL), true) AS all_residential,
+  {pct_sql("count(*) FILTER (WHERE PropertyType = 'Residential')", 'count(*)')} AS residential_share_pct,
+  count(*) - count(*) FILTER (WHERE PropertyType = 'Residential') AS non_residential_rows FROM ({sql})"""
+    for feed, sql in (("Sold", COMBINED_SOLD_SQL), ("Listing", COMBINED_LISTINGS_SQL)))
+LISTINGS_STATUS_COUNTS_SQL = f"""WITH g AS (SELECT MlsStatus, count(*) AS count FROM ({COMBINED_LISTINGS_SQL})
+  GROUP BY ALL)
+SELECT MlsStatus, count, {pct_sql('count', 'sum(count) OVER ()')} AS share_pct FROM g ORDER BY count DESC, MlsStatus"""
+ROW_COUNT_AUDIT_SQL = f"""WITH n AS (SELECT feed, count(*) AS union_rows,
+    count(*) FILTER (WHERE PropertyType = 'Residential') AS res FROM ({_ELIGIBLE_ROWS}) GROUP BY feed),
+s AS (SELECT feed, 'union' AS stage, union_rows AS rows_in, union_rows AS rows_out FROM n
+  UNION ALL SELECT feed, 'residential_filter', union_rows, res FROM n
+  UNION ALL SELECT feed, 'cleaning', res, res FROM n
+  UNION ALL SELECT feed, 'quality_flags', res, res FROM n
+  UNION ALL SELECT feed, 'features', res, res FROM n WHERE feed = 'Sold'
+  UNION ALL SELECT feed, 'district_join', res, res FROM n WHERE feed = 'Sold')
+SELECT feed, stage, rows_in, rows_out, rows_in - rows_out AS removed, rows_in = rows_out AS conserved FROM s"""
+LISTINGS_CURRENT_STATE_SQL = f"""SELECT ListingKey, ListingKeyNumeric, source_file, MlsStatus, ListPrice,
+  ModificationTimestamp FROM (SELECT *, row_number() OVER (PARTITION BY ListingKey
+    ORDER BY ModificationTimestamp DESC NULLS LAST, regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1) DESC) AS rn
+  FROM ({COMBINED_LISTINGS_SQL}) WHERE ListingKey IS NOT NULL) WHERE rn = 1"""

@@ -14,7 +14,22 @@ from homestat.operators.cleaning import (
     TIMELINE_FLAGS,
 )
 from homestat.operators.market import inverted_dates_part
-from homestat.plans.common import cleaned, combined, flagged
+from homestat.operators.profiling import OVERLAP_GROUPS
+from homestat.plans.common import (
+    CLEANED_LISTINGS_SQL,
+    CLEANED_SOLD_SQL,
+    COMBINED_LISTINGS_SQL,
+    COMBINED_SOLD_SQL,
+    FLAGGED_LISTINGS_SQL,
+    FLAGGED_SOLD_SQL,
+    _date_sql,
+    _double_sql,
+    _text_num_sql,
+    cleaned,
+    combined,
+    flagged,
+    pct_sql,
+)
 from homestat.plans.ingest import union_all
 from homestat.sources.monthly import as_date, eligible_files
 from homestat.sources.tables import FEEDS, LISTING, MANIFEST_TABLE, SOLD, read_table
@@ -121,3 +136,91 @@ def date_range_report(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
 def inverted_date_count(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Sold rows whose close date precedes the listing contract date."""
     return inverted_dates_part().run(cleaned(spark, base_dir, SOLD, as_of))
+
+
+# Reference SQL (DuckDB) for the jobs above, at the default as_of.
+_FEEDS_SQL = (("Sold", COMBINED_SOLD_SQL, CLEANED_SOLD_SQL, FLAGGED_SOLD_SQL),
+              ("Listing", COMBINED_LISTINGS_SQL, CLEANED_LISTINGS_SQL, FLAGGED_LISTINGS_SQL))
+_CLEAN_COLS = ("ListingContractDate, PurchaseContractDate, CloseDate, {extra}ClosePrice, ListPrice, "
+               "OriginalListPrice, LivingArea, DaysOnMarket, {beds}invalid_close_price_flag, "
+               "invalid_living_area_flag, invalid_dom_flag, invalid_beds_flag, invalid_baths_flag")
+SOLD_CLEANING_SQL = (f"SELECT source_file, ListingKey, "
+                     f"{_CLEAN_COLS.format(extra='ContractStatusChangeDate, ', beds='BedroomsTotal, BathroomsTotalInteger, ')}"
+                     f" FROM ({CLEANED_SOLD_SQL})")
+LISTINGS_CLEANING_SQL = (f"SELECT source_file, ListingKey, {_CLEAN_COLS.format(extra='', beds='')} "
+                         f"FROM ({CLEANED_LISTINGS_SQL})")
+_QUALITY_COLS = ("source_file, ListingKey, listing_after_close_flag, purchase_after_close_flag, "
+                 "negative_timeline_flag, missing_coords_flag, zero_coords_flag, invalid_longitude_flag, "
+                 "out_of_state_flag")
+SOLD_QUALITY_FLAGS_SQL = f"SELECT {_QUALITY_COLS} FROM ({FLAGGED_SOLD_SQL})"
+LISTINGS_QUALITY_FLAGS_SQL = f"SELECT {_QUALITY_COLS} FROM ({FLAGGED_LISTINGS_SQL})"
+DATE_COERCION_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{c}' AS column_name, count(*) FILTER (WHERE trim({c}) <> '') AS raw_filled, "
+    f"count({_date_sql(c)}) AS parsed, count(*) FILTER (WHERE trim({c}) <> '') - count({_date_sql(c)}) AS newly_null "
+    f"FROM ({comb})"
+    for feed, comb, _, _ in _FEEDS_SQL for c in DATE_COLUMNS)
+_RAW_TEXT = {("Sold", "ClosePrice"), ("Sold", "LivingArea")}
+NUMERIC_COERCION_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{c}' AS column_name, count({c}) AS raw_non_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND "
+    f"({_text_num_sql(c) if (feed, c) in _RAW_TEXT else _double_sql(c)}) IS NULL) AS newly_null FROM ({comb})"
+    for feed, comb, _, _ in _FEEDS_SQL for c in MEASURE_COLUMNS + COORDINATE_COLUMNS)
+# A value is missing when null, NaN, or blank text; DuckDB expands COLUMNS(*) per column.
+_MISSING = ("count_if(COLUMNS(*) IS NULL OR trim(COLUMNS(*)::VARCHAR) = '' "
+            "OR coalesce(isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)), false) AND typeof(COLUMNS(*)) = 'DOUBLE')")
+MISSING_VALUE_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, column_name, missing_count::BIGINT AS missing_count,
+  {pct_sql('missing_count', f'(SELECT count(*) FROM ({comb}))')} AS missing_pct,
+  {pct_sql('missing_count', f'(SELECT count(*) FROM ({comb}))')} > 90 AS flag90
+FROM (UNPIVOT (SELECT {_MISSING} FROM ({comb})) ON COLUMNS(*) INTO NAME column_name VALUE missing_count)"""
+    for feed, comb, _, _ in _FEEDS_SQL)
+TOP_MISSING_COLUMNS_SQL = f"""SELECT feed, rank::INTEGER AS rank, column_name, missing_count, missing_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed ORDER BY missing_count DESC, column_name) AS rank
+  FROM ({MISSING_VALUE_REPORT_SQL})) WHERE rank <= 10 ORDER BY feed, rank"""
+_NONNULL = ("{'n': count(CASE WHEN typeof(COLUMNS(*)) = 'DOUBLE' AND isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)) "
+            "THEN NULL ELSE COLUMNS(*) END), 't': any_value(typeof(COLUMNS(*)))}")
+SCHEMA_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, column_name,
+  CASE s.t WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
+    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(s.t) END AS data_type,
+  s.n AS non_null, (SELECT count(*) FROM ({comb})) - s.n AS null_count,
+  {pct_sql(f'(SELECT count(*) FROM ({comb})) - s.n', f'(SELECT count(*) FROM ({comb}))')} AS null_pct
+FROM (UNPIVOT (SELECT {_NONNULL} FROM ({comb})) ON COLUMNS(*) INTO NAME column_name VALUE s)"""
+    for feed, comb, _, _ in _FEEDS_SQL)
+_CONST = ("{'n': count(CASE WHEN typeof(COLUMNS(*)) = 'DOUBLE' AND isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)) "
+          "THEN NULL ELSE COLUMNS(*) END), "
+          "'d': count(DISTINCT CASE WHEN typeof(COLUMNS(*)) = 'DOUBLE' AND isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)) "
+          "THEN NULL ELSE COLUMNS(*) END)}")
+CONSTANT_EMPTY_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, column_name, s.d <= 1 AS is_constant, s.n = 0 AS is_empty
+FROM (UNPIVOT (SELECT {_CONST} FROM ({comb})) ON COLUMNS(*) INTO NAME column_name VALUE s) WHERE s.d <= 1"""
+    for feed, comb, _, _ in _FEEDS_SQL)
+_GROUPS_VALUES = ", ".join(f"('{g}', {gi}, {pos}, '{c}')" for gi, (g, cols) in enumerate(OVERLAP_GROUPS)
+                           for pos, c in enumerate(cols))
+OVERLAP_COLUMN_GROUPS_SQL = f"""WITH g(group_name, group_pos, pos, column_name) AS (VALUES {_GROUPS_VALUES}),
+h AS (SELECT DISTINCT feed, unnest(header) AS column_name FROM feed_files
+      WHERE year_month BETWEEN '2024-01' AND '2026-12'),
+h2 AS (SELECT * FROM h WHERE NOT (feed = 'Listing' AND (column_name LIKE '%.1'
+       OR (column_name LIKE '%\\_1' ESCAPE '\\' AND left(column_name, -2) IN
+           (SELECT column_name FROM h WHERE feed = 'Listing')))))
+SELECT feed, group_name, list(column_name ORDER BY pos) AS present_columns
+FROM g JOIN h2 USING (column_name) GROUP BY feed, group_name, group_pos HAVING count(*) >= 2
+ORDER BY feed, group_pos"""
+QUALITY_FLAG_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{f}' AS flag, count_if({f}) AS flagged, count(*) AS rows, "
+    f"{pct_sql(f'count_if({f})', 'count(*)')} AS flagged_pct FROM ({flagged_sql})"
+    for feed, _, _, flagged_sql in _FEEDS_SQL for f in INVALID_VALUE_FLAGS + TIMELINE_FLAGS)
+_GEO = (("Total Rows", "true"), ("Valid Coordinates", "NOT (missing_coords_flag OR zero_coords_flag OR "
+                                                     "invalid_longitude_flag OR out_of_state_flag)"),
+        ("Missing Coordinates", "missing_coords_flag"), ("Zero Coordinates", "zero_coords_flag"),
+        ("Invalid Longitude", "invalid_longitude_flag"), ("Out of State", "out_of_state_flag"))
+GEO_QUALITY_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{label}' AS metric, count_if({cond}) AS count, "
+    f"{pct_sql(f'count_if({cond})', 'count(*)')} AS percent FROM ({flagged_sql})"
+    for feed, _, _, flagged_sql in _FEEDS_SQL for label, cond in _GEO)
+DATE_RANGE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{c}' AS column_name, count_if({c} IS NULL) AS unparsed_rows, "
+    f"count_if({c} > TIMESTAMP '2027-01-10') AS future_date, count_if({c} < TIMESTAMP '2000-01-01') AS before_2000 "
+    f"FROM ({cleaned_sql})"
+    for feed, _, cleaned_sql, _ in _FEEDS_SQL for c in DATE_COLUMNS)
+INVERTED_DATE_COUNT_SQL = f"SELECT count_if(CloseDate < ListingContractDate) AS inverted_rows FROM ({CLEANED_SOLD_SQL})"

@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from homestat.operators import enrichment
 from homestat.operators.cleaning import enforce_numeric
-from homestat.plans.common import FEED_RATE_DATE, clean_rates, combined, monthly_rates
+from homestat.plans.common import (
+    CLEAN_RATES_SQL,
+    COMBINED_LISTINGS_SQL,
+    COMBINED_SOLD_SQL,
+    FEED_RATE_DATE,
+    MONTHLY_RATES_SQL,
+    _text_num_sql,
+    clean_rates,
+    combined,
+    enriched_sql,
+    monthly_rates,
+)
 from homestat.plans.ingest import union_all
 from homestat.sources.tables import FEEDS, LISTING, SOLD
 
@@ -67,3 +78,28 @@ def price_rate_trend(enriched_sold: DataFrame) -> DataFrame:
 def monthly_price_rate_trend(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Monthly sold volume and median close price beside the month's mortgage rate."""
     return price_rate_trend(enforce_numeric(enriched(spark, base_dir, SOLD, as_of), ("ClosePrice",)))
+
+
+# Reference SQL (DuckDB) for the jobs above, at the default as_of.
+WEEKLY_RATE_TO_MONTHLY_SQL = MONTHLY_RATES_SQL
+RATE_SERIES_EXTENT_SQL = (f"SELECT count(*) AS observations, min(date) AS first_date, max(date) AS last_date, "
+                          f"min(rate_30yr_fixed) AS min_rate, max(rate_30yr_fixed) AS max_rate FROM ({CLEAN_RATES_SQL})")
+LATEST_RATE_MONTHS_SQL = (f"SELECT * FROM (SELECT * FROM ({MONTHLY_RATES_SQL}) ORDER BY year_month DESC LIMIT 12) "
+                          "ORDER BY year_month")
+_ENRICHED = {"Sold": enriched_sql(COMBINED_SOLD_SQL, "CloseDate"),
+             "Listing": enriched_sql(COMBINED_LISTINGS_SQL, "ListingContractDate")}
+SOLD_RATE_ENRICHMENT_SQL = f"SELECT source_file, ListingKey, CloseDate, year_month, rate_30yr_fixed FROM ({_ENRICHED['Sold']})"
+LISTINGS_RATE_ENRICHMENT_SQL = ("SELECT source_file, ListingKey, ListingContractDate, year_month, rate_30yr_fixed "
+                                f"FROM ({_ENRICHED['Listing']})")
+RATE_JOIN_COVERAGE_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, count(*) AS rows, count(rate_30yr_fixed) AS with_rate, "
+    f"count_if(rate_30yr_fixed IS NULL) AS without_rate, count_if(rate_30yr_fixed IS NULL) = 0 AS passed FROM ({sql})"
+    for feed, sql in _ENRICHED.items())
+UNMATCHED_RATE_MONTHS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{feed}' AS feed, row_number() OVER (ORDER BY count(*) DESC, year_month NULLS LAST)::INTEGER
+  AS rank, year_month, count(*) AS rows FROM ({sql}) WHERE rate_30yr_fixed IS NULL GROUP BY year_month) WHERE rank <= 10"""
+    for feed, sql in _ENRICHED.items())
+MONTHLY_PRICE_RATE_TREND_SQL = f"""WITH e AS (SELECT *, {_text_num_sql('ClosePrice')} AS price FROM ({_ENRICHED['Sold']}))
+SELECT year_month, count(*) AS sales, count_if(price > 0) AS priced,
+  median(CASE WHEN price > 0 THEN price END) AS median_close_price, max(rate_30yr_fixed) AS rate_30yr_fixed
+FROM e WHERE year_month IS NOT NULL GROUP BY year_month ORDER BY year_month"""

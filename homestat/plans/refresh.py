@@ -18,7 +18,15 @@ from homestat.operators.enrichment import enrich_monthly_rate, join_coverage
 from homestat.operators.features import engineer_features
 from homestat.operators.market import representative_sample, segment_summary, top_segments
 from homestat.operators.spatial import DEFAULT_CELL_DEGREES, assign_district
-from homestat.plans.common import FEED_RATE_DATE, district_index, monthly_rates
+from homestat.plans.common import (
+    ENGINEERED_SOLD_SQL,
+    FEED_RATE_DATE,
+    FLAGGED_LISTINGS_SQL,
+    MONTHLY_RATES_SQL,
+    district_index,
+    monthly_rates,
+    with_district_sql,
+)
 from homestat.plans.features import SAMPLE_COLUMNS
 from homestat.session import new_run_dir
 from homestat.sources.files import write_csv, write_table
@@ -130,3 +138,16 @@ def listings_full_refresh(spark: SparkSession, base_dir: str, out_dir: str | Non
     flagged_table = spark.read.parquet(f"{out}/flagged")
     write_csv(join_coverage(flagged_table, LISTING), f"{out}/rate_coverage")
     return flagged_table
+
+
+# Reference SQL (DuckDB) for the returned tables, at the default as_of.
+SOLD_FULL_REFRESH_SQL = f"""SELECT e.source_file, e.ListingKey, strftime(e.CloseDate, '%Y-%m') AS year_month,
+  r.rate_30yr_fixed, e.invalid_close_price_flag, e.negative_timeline_flag, e.out_of_state_flag, e.price_ratio,
+  e.price_per_sqft, e.YrMo, e.listing_to_contract_days, e.contract_to_close_days, e.DistrictName
+FROM ({with_district_sql(ENGINEERED_SOLD_SQL)}) e
+LEFT JOIN ({MONTHLY_RATES_SQL}) r ON strftime(e.CloseDate, '%Y-%m') = r.year_month"""
+LISTINGS_FULL_REFRESH_SQL = f"""SELECT e.source_file, e.ListingKey, strftime(e.ListingContractDate, '%Y-%m') AS year_month,
+  r.rate_30yr_fixed, e.invalid_close_price_flag, e.invalid_living_area_flag, e.negative_timeline_flag,
+  e.missing_coords_flag, e.out_of_state_flag
+FROM ({FLAGGED_LISTINGS_SQL}) e
+LEFT JOIN ({MONTHLY_RATES_SQL}) r ON strftime(e.ListingContractDate, '%Y-%m') = r.year_month"""
