@@ -8,6 +8,7 @@ parts into a single aggregate, so the table is scanned once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,18 +16,39 @@ from pyspark.sql import functions as F
 
 from homestat.functions.flags import quote
 from homestat.functions.numeric import pct, round_half_even
+from homestat.operators import stats
 
 
 @dataclass
 class Part:
-    """Aggregates to compute and named final values derived from them."""
+    """Aggregates to compute and named final values derived from them.
+
+    A final may also be a function of the input DataFrame returning a column; exact
+    quantiles use this to arrive as uncorrelated scalar subqueries.
+    """
     aggs: list[Column] = field(default_factory=list)
-    finals: dict[str, Column] = field(default_factory=dict)
+    finals: dict[str, Column | Callable[[DataFrame], Column]] = field(default_factory=dict)
+
+    def columns(self, df: DataFrame) -> dict[str, Column]:
+        return {n: (c(df) if callable(c) else c) for n, c in self.finals.items()}
 
     def run(self, df: DataFrame, leading: dict[str, Column] | None = None) -> DataFrame:
         leading = leading or {}
         return df.agg(*self.aggs).select(*[c.alias(n) for n, c in leading.items()],
-                                         *[c.alias(n) for n, c in self.finals.items()])
+                                         *[c.alias(n) for n, c in self.columns(df).items()])
+
+
+def quantile_of(value: Column, probs, names) -> Callable[[DataFrame], dict[str, Column]]:
+    """Exact quantiles of ``value`` over a whole DataFrame, as scalar-subquery columns."""
+    built: dict[int, dict[str, Column]] = {}
+
+    def build(df: DataFrame) -> dict[str, Column]:
+        if id(df) not in built:
+            vals = df.select(F.lit(0).alias("_g"), value.alias("value")).where(F.col("value").isNotNull())
+            q = stats.exact_quantiles(vals, ["_g"], probs, names)
+            built[id(df)] = {n: q.select(n).scalar() for n in names}
+        return built[id(df)]
+    return build
 
 
 def _c(name: str) -> Column:
@@ -38,9 +60,10 @@ def price_center_part(price: str, positive_only: bool, p: str = "pc") -> Part:
     v = F.col(quote(price))
     if positive_only:
         v = F.when(v > 0, v)
+    med = quantile_of(v, [0.5], ["m"])
     return Part(
-        [F.count(v).alias(f"{p}_n"), F.median(v).alias(f"{p}_med"), F.avg(v).alias(f"{p}_mean")],
-        {"values": _c(f"{p}_n"), "median": round_half_even(_c(f"{p}_med"), 2),
+        [F.count(v).alias(f"{p}_n"), F.avg(v).alias(f"{p}_mean")],
+        {"values": _c(f"{p}_n"), "median": lambda df: round_half_even(med(df)["m"], 2),
          "mean": round_half_even(_c(f"{p}_mean"), 2)})
 
 
@@ -50,10 +73,11 @@ def days_on_market_part(non_negative: bool, p: str = "dom") -> Part:
     if non_negative:
         v = F.when(v >= 0, v)
     r1 = lambda x: round_half_even(x, 1)
+    q = quantile_of(v, [0.5, 0.75, 0.95], ["q50", "q75", "q95"])
     return Part(
-        [F.count(v).alias(f"{p}_n"), F.percentile(v, [0.5, 0.75, 0.95]).alias(f"{p}_q"), F.avg(v).alias(f"{p}_mean")],
-        {"values": _c(f"{p}_n"), "median": r1(_c(f"{p}_q")[0]), "mean": r1(_c(f"{p}_mean")),
-         "p75": r1(_c(f"{p}_q")[1]), "p95": r1(_c(f"{p}_q")[2])})
+        [F.count(v).alias(f"{p}_n"), F.avg(v).alias(f"{p}_mean")],
+        {"values": _c(f"{p}_n"), "median": lambda df: r1(q(df)["q50"]), "mean": r1(_c(f"{p}_mean")),
+         "p75": lambda df: r1(q(df)["q75"]), "p95": lambda df: r1(q(df)["q95"])})
 
 
 def sale_to_list_part(p: str = "stl") -> Part:
@@ -61,12 +85,12 @@ def sale_to_list_part(p: str = "stl") -> Part:
     both = (F.col("ClosePrice") > 0) & (F.col("ListPrice") > 0)
     ratio = F.when(both, F.col("ClosePrice") / F.col("ListPrice"))
     n = _c(f"{p}_n")
+    med = quantile_of(ratio, [0.5], ["m"])
     return Part(
         [F.count(ratio).alias(f"{p}_n"), F.count_if(ratio > 1).alias(f"{p}_above"),
-         F.count_if(ratio < 1).alias(f"{p}_below"), F.count_if(ratio == 1).alias(f"{p}_at"),
-         F.median(ratio).alias(f"{p}_med")],
+         F.count_if(ratio < 1).alias(f"{p}_below"), F.count_if(ratio == 1).alias(f"{p}_at")],
         {"pairs": n, "pct_above": pct(_c(f"{p}_above"), n), "pct_below": pct(_c(f"{p}_below"), n),
-         "pct_at": pct(_c(f"{p}_at"), n), "median_ratio_pct": round_half_even(_c(f"{p}_med") * 100, 2)})
+         "pct_at": pct(_c(f"{p}_at"), n), "median_ratio_pct": lambda df: round_half_even(med(df)["m"] * 100, 2)})
 
 
 def price_change_part(p: str = "chg", band: float = 0.5) -> Part:
@@ -75,12 +99,12 @@ def price_change_part(p: str = "chg", band: float = 0.5) -> Part:
     change = F.when(both, (F.col("ListPrice") - F.col("OriginalListPrice")) / F.col("OriginalListPrice") * 100)
     n = _c(f"{p}_n")
     reduced, increased = F.count_if(change < -band), F.count_if(change > band)
+    med = quantile_of(change, [0.5], ["m"])
     return Part(
-        [F.count(change).alias(f"{p}_n"), reduced.alias(f"{p}_red"), increased.alias(f"{p}_inc"),
-         F.median(change).alias(f"{p}_med")],
+        [F.count(change).alias(f"{p}_n"), reduced.alias(f"{p}_red"), increased.alias(f"{p}_inc")],
         {"pairs": n, "pct_reduced": pct(_c(f"{p}_red"), n), "pct_increased": pct(_c(f"{p}_inc"), n),
          "pct_unchanged": pct(n - _c(f"{p}_red") - _c(f"{p}_inc"), n),
-         "median_change": round_half_even(_c(f"{p}_med"), 4)})
+         "median_change": lambda df: round_half_even(med(df)["m"], 4)})
 
 
 def conformance_part(column: str = "PropertyType", value: str = "Residential", p: str = "cf") -> Part:
@@ -107,7 +131,7 @@ def fuse(df: DataFrame, parts: dict[str, Part]) -> DataFrame:
     Returns one row; the final ``name`` of the part under ``key`` becomes ``key__name``.
     """
     aggs = [a for part in parts.values() for a in part.aggs]
-    finals = [c.alias(f"{key}__{n}") for key, part in parts.items() for n, c in part.finals.items()]
+    finals = [c.alias(f"{key}__{n}") for key, part in parts.items() for n, c in part.columns(df).items()]
     return df.agg(*aggs).select(*finals)
 
 
@@ -127,9 +151,11 @@ def county_price_stats(df: DataFrame, price: str, positive_only: bool, feed: str
     if positive_only:
         v = F.when(v > 0, v)
     county = F.col("CountyOrParish")
-    return (df.where(county.isNotNull())
-            .groupBy(county)
-            .agg(F.count(v).alias("transactions"), F.median(v).alias("_median"), F.avg(v).alias("_mean"))
+    rows = df.where(county.isNotNull())
+    per_county = rows.groupBy(county).agg(F.count(v).alias("transactions"), F.avg(v).alias("_mean"))
+    values = rows.select("CountyOrParish", v.alias("value")).where(F.col("value").isNotNull())
+    medians = stats.exact_quantiles(values, ["CountyOrParish"], [0.5], ["_median"])
+    return (per_county.join(medians, "CountyOrParish", "left")
             .select(F.lit(feed).alias("feed"), "CountyOrParish", "transactions",
                     round_half_even(F.col("_median"), 0).alias("median_price"),
                     round_half_even(F.col("_mean"), 0).alias("mean_price"), "_median"))
@@ -159,15 +185,30 @@ SEGMENT_MEASURES = ("record_count", "median_close_price", "median_price_per_sqft
 
 
 def _segment_aggs() -> list[Column]:
-    return [F.count("ClosePrice").alias("record_count"), F.median("ClosePrice").alias("median_close_price"),
-            F.median("price_per_sqft").alias("median_price_per_sqft"),
-            F.avg("DaysOnMarket").alias("avg_days_on_market"), F.avg("price_ratio").alias("avg_price_ratio")]
+    return [F.count("ClosePrice").alias("record_count"), F.avg("DaysOnMarket").alias("avg_days_on_market"),
+            F.avg("price_ratio").alias("avg_price_ratio")]
+
+
+def _segment_medians(df: DataFrame, key: str) -> DataFrame:
+    """Exact medians of close price and price per square foot per ``key`` (null key kept)."""
+    items = F.array(F.struct(F.lit("c").alias("m"), F.col("ClosePrice").alias("value")),
+                    F.struct(F.lit("s").alias("m"), F.col("price_per_sqft").alias("value")))
+    values = df.select(F.col(quote(key)), F.inline(items)).where(F.col("value").isNotNull())
+    q = stats.exact_quantiles(values.withColumnRenamed(key, "_k"), ["_k", "m"], [0.5], ["q"])
+    return q.groupBy("_k").agg(F.max(F.when(F.col("m") == "c", F.col("q"))).alias("median_close_price"),
+                               F.max(F.when(F.col("m") == "s", F.col("q"))).alias("median_price_per_sqft"))
+
+
+def _with_medians(per_key: DataFrame, df: DataFrame, key: str) -> DataFrame:
+    medians = _segment_medians(df, key)
+    joined = per_key.join(medians, per_key[quote(key)].eqNullSafe(medians["_k"]), "left")
+    return joined.select(per_key[quote(key)].alias(key), *SEGMENT_MEASURES)
 
 
 def segment_summary(df: DataFrame, key: str) -> DataFrame:
     """Per value of ``key`` (null forms its own group): priced rows, medians and means."""
-    return (df.groupBy(F.col(quote(key))).agg(*_segment_aggs())
-            .orderBy(F.desc("record_count"), F.asc_nulls_last(quote(key))))
+    per_key = df.groupBy(F.col(quote(key))).agg(*_segment_aggs())
+    return _with_medians(per_key, df, key).orderBy(F.desc("record_count"), F.asc_nulls_last(quote(key)))
 
 
 def top_segments(df: DataFrame, key: str, n: int = 15) -> DataFrame:
@@ -178,8 +219,9 @@ def top_segments(df: DataFrame, key: str, n: int = 15) -> DataFrame:
     """
     k = F.col(quote(key))
     per_key = df.where(k.isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias("_rows"), *_segment_aggs())
-    top = per_key.orderBy(F.desc("_rows"), F.asc(quote(key))).limit(n)
-    return (top.select(quote(key), *SEGMENT_MEASURES)
+    top = per_key.orderBy(F.desc("_rows"), F.asc(quote(key))).limit(n).drop("_rows")
+    chosen = df.join(F.broadcast(top.select(quote(key))), key, "left_semi")
+    return (_with_medians(top, chosen, key)
             .orderBy(F.desc_nulls_last("median_close_price"), F.asc(quote(key))))
 
 

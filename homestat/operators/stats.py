@@ -1,14 +1,15 @@
 """Distribution statistics: summaries, quantile trims, equal-width histograms, box plots.
 
-Exact quantiles use Spark's ``percentile`` (linear interpolation at rank (n-1)p, the
-rule of NumPy and DuckDB's ``quantile_cont``); its buffer holds one entry per distinct
-value of a group, merged map-side first.  ``approx_quantiles`` uses mergeable sketches
-(``percentile_approx``) whose size does not depend on the data, for dashboards at scale.
+Exact quantiles interpolate linearly at rank (n-1)p (the rule of NumPy and DuckDB's
+``quantile_cont``) and are computed by ``exact_quantiles`` with bounded memory per task,
+so a group holding a large share of the rows is never gathered whole into one task.
+``approx_quantiles`` uses mergeable sketches (``percentile_approx``) whose size does not
+depend on the data, for dashboards at scale.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,22 +56,24 @@ def numeric_summary(df: DataFrame, columns, feed: str) -> DataFrame:
     aggs = []
     for i, c in enumerate(present):
         v = repaired_double(quote(c), types[c])
-        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"),
-                 F.percentile(v, list(SUMMARY_PROBS)).alias(f"_q{i}"), F.stddev_samp(v).alias(f"_sd{i}"),
+        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"), F.stddev_samp(v).alias(f"_sd{i}"),
                  F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"), F.skewness(v).alias(f"_sk{i}")]
     agg = df.agg(*aggs)
     r2 = lambda x: round_half_even(x, 2)
     structs = []
     for i, c in enumerate(present):
-        q = F.col(f"_q{i}")
         structs.append(F.struct(
-            F.lit(feed).alias("feed"), F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
-            r2(F.col(f"_mean{i}")).alias("mean"), r2(q[0]).alias("median"), r2(F.col(f"_sd{i}")).alias("std"),
-            r2(F.col(f"_lo{i}")).alias("min"), r2(q[1]).alias("p25"), r2(q[2]).alias("p75"), r2(q[3]).alias("p95"),
-            r2(F.col(f"_hi{i}")).alias("max"),
+            F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
+            r2(F.col(f"_mean{i}")).alias("mean"), r2(F.col(f"_sd{i}")).alias("std"),
+            r2(F.col(f"_lo{i}")).alias("min"), r2(F.col(f"_hi{i}")).alias("max"),
             round_half_even(adjusted_skewness(F.col(f"_n{i}"), F.col(f"_sk{i}"), F.col(f"_lo{i}"),
                                               F.col(f"_hi{i}")), 4).alias("skewness")))
-    return agg.select(F.inline(F.array(*structs)))
+    moments = agg.select(F.inline(F.array(*structs)))
+    quants = exact_quantiles(long_values(df, present), ["column_name"], SUMMARY_PROBS, ["_q50", "_q25", "_q75", "_q95"])
+    out = moments.join(quants, "column_name", "left")
+    return out.select(F.lit(feed).alias("feed"), "column_name", "count", "mean", r2(F.col("_q50")).alias("median"),
+                      "std", "min", r2(F.col("_q25")).alias("p25"), r2(F.col("_q75")).alias("p75"),
+                      r2(F.col("_q95")).alias("p95"), "max", "skewness")
 
 
 def trim_upper_quantile(values: DataFrame, keys: list[str], q: float) -> DataFrame:
@@ -79,7 +82,7 @@ def trim_upper_quantile(values: DataFrame, keys: list[str], q: float) -> DataFra
     The cut-off table has one row per group of a fixed column list, so it is broadcast
     and the values are filtered in place.
     """
-    cut = values.groupBy(*keys).agg(F.percentile("value", q).alias("_cut"))
+    cut = exact_quantiles(values, keys, [q], ["_cut"])
     return values.join(F.broadcast(cut), keys).where(F.col("value") <= F.col("_cut")).drop("_cut")
 
 
@@ -120,9 +123,7 @@ def equal_width_histogram(values: DataFrame, keys: list[str], bins: int) -> Data
 
 def boxplot_stats(values: DataFrame, keys: list[str], whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the furthest values within ``whisker`` IQR, and the outlier count."""
-    quart = values.groupBy(*keys).agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"))
-    quart = quart.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
+    quart = exact_quantiles(values, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     low_fence, high_fence = F.col("q1") - whisker * iqr, F.col("q3") + whisker * iqr
     x = F.col("value")
@@ -142,3 +143,64 @@ def approx_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy:
     agg = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"),
                                     F.percentile_approx("value", list(probs), accuracy).alias("_q"))
     return agg.select(*keys, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+SMALL_GROUP = 40_000
+
+
+def exact_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy: int = 100000) -> DataFrame:
+    """Exact quantiles (linear interpolation at rank (n-1)p) with bounded memory per task.
+
+    Three passes instead of one buffer holding every distinct value of a group:
+
+    1. per group, the count and a mergeable sketch give, for each quantile, a value
+       bracket ``[lo, hi]`` certain to contain the target ranks (within ``3 n / accuracy``
+       ranks on each side); groups of at most ``SMALL_GROUP`` values use their whole range;
+    2. each value is counted below its bracket or grouped by value inside it, so only a
+       bracket's distinct values survive the map-side combine;
+    3. a window over each bracket (a small slice of its group) ranks those values and
+       picks the order statistics around the target rank.
+
+    Returns one row per group with a column per name.  A bracket that fails to contain
+    its target ranks fails the job rather than returning a wrong value.
+    """
+    eps = 3.0 / accuracy
+    probs = list(probs)
+    values = values.select(F.struct(*[F.col(k) for k in keys]).alias("_key"), "value")
+    out_keys, keys = keys, ["_key"]
+    lo_p = [max(0.0, p - eps) for p in probs]
+    hi_p = [min(1.0, p + eps) for p in probs]
+    sketch = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.percentile_approx("value", lo_p + hi_p, accuracy).alias("_q"))
+    k = len(probs)
+    small = F.col("_n") <= SMALL_GROUP
+    brackets = sketch.select(*keys, "_n", F.inline(F.array(*[F.struct(
+        F.lit(i).alias("_qi"),
+        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_q")[i]).alias("_lo"),
+        F.when(small, F.lit(float("inf"))).otherwise(F.col("_q")[k + i]).alias("_hi"),
+        ((F.col("_n") - 1) * F.lit(p)).alias("_pos")) for i, p in enumerate(probs)])))
+    brackets = brackets.withColumn("_r0", F.floor("_pos")).withColumn("_r1", F.ceil("_pos"))
+    x = F.col("value")
+    tagged = values.join(F.broadcast(brackets), keys).where(x <= F.col("_hi"))
+    inside = F.when(x >= F.col("_lo"), x)
+    grouped = (tagged.groupBy(*keys, "_qi", "_n", "_pos", "_r0", "_r1", inside.alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    below = (grouped.where(F.col("_v").isNull())
+             .select(*keys, "_qi", F.col("_c").alias("_below")))
+    part = grouped.where(F.col("_v").isNotNull()).join(below, keys + ["_qi"], "left") \
+        .withColumn("_below", F.coalesce("_below", F.lit(0)))
+    w = Window.partitionBy(*keys, "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = part.withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1)
+    picked = (ranked.groupBy(*keys, "_qi", "_pos", "_r0", "_r1")
+              .agg(F.min(F.when(F.col("_end") >= F.col("_r0"), F.col("_v"))).alias("_v0"),
+                   F.min(F.when(F.col("_end") >= F.col("_r1"), F.col("_v"))).alias("_v1"),
+                   F.min("_below").alias("_b")))
+    checked = F.when((F.col("_b") > F.col("_r0")) | F.col("_v1").isNull(),
+                     F.raise_error(F.lit("quantile bracket missed its target rank")).cast("double"))
+    frac = F.col("_pos") - F.col("_r0")
+    result = F.coalesce(checked, F.when(F.col("_r0") == F.col("_r1"), F.col("_v0"))
+                        .otherwise((F.col("_r1") - F.col("_pos")) * F.col("_v0") + frac * F.col("_v1")))
+    out = picked.select(*keys, "_qi", result.alias("_res"))
+    wide = out.groupBy(*keys).agg(*[F.max(F.when(F.col("_qi") == i, F.col("_res"))).alias(n)
+                                    for i, n in enumerate(names)])
+    return wide.select(*[F.col("_key")[k].alias(k) for k in out_keys], *names)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.functions.numeric import round_half_even
-from homestat.operators import spatial
+from homestat.operators import spatial, stats
 from homestat.operators.features import FEATURE_COLUMNS
 from homestat.operators.market import representative_sample, segment_summary, top_segments
 from homestat.operators.profiling import value_counts
@@ -41,12 +41,14 @@ def feature_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
     aggs = []
     for i, c in enumerate(FEATURE_COLUMNS):
         v = F.col(c).cast("double")
-        aggs += [F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"), F.avg(v).alias(f"_mean{i}"),
-                 F.median(v).alias(f"_med{i}")]
+        aggs += [F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"), F.avg(v).alias(f"_mean{i}")]
     structs = [F.struct(F.lit(c).alias("feature"), F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"),
-                        F.col(f"_mean{i}").alias("mean"), F.col(f"_med{i}").alias("median"))
+                        F.col(f"_mean{i}").alias("mean"))
                for i, c in enumerate(FEATURE_COLUMNS)]
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    moments = df.agg(*aggs).select(F.inline(F.array(*structs)))
+    values = stats.long_values(df, FEATURE_COLUMNS).withColumnRenamed("column_name", "feature")
+    medians = stats.exact_quantiles(values, ["feature"], [0.5], ["median"])
+    return moments.join(medians, "feature", "left").select("feature", "min", "max", "mean", "median")
 
 
 def close_month_counts(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.operators import enrichment
+from homestat.operators import enrichment, stats
 from homestat.operators.cleaning import enforce_numeric
 from homestat.plans.common import (
     CLEAN_RATES_SQL,
@@ -68,10 +68,13 @@ def price_rate_trend(enriched_sold: DataFrame) -> DataFrame:
     """Monthly sales, priced sales, median positive close price and that month's rate."""
     price = F.col("ClosePrice")
     positive = F.when(price > 0, price)
-    return (enriched_sold.where(F.col("year_month").isNotNull())
-            .groupBy("year_month")
-            .agg(F.count(F.lit(1)).alias("sales"), F.count(positive).alias("priced"),
-                 F.median(positive).alias("median_close_price"), F.max("rate_30yr_fixed").alias("rate_30yr_fixed"))
+    rows = enriched_sold.where(F.col("year_month").isNotNull())
+    per_month = rows.groupBy("year_month").agg(F.count(F.lit(1)).alias("sales"), F.count(positive).alias("priced"),
+                                               F.max("rate_30yr_fixed").alias("rate_30yr_fixed"))
+    values = rows.select("year_month", positive.alias("value")).where(F.col("value").isNotNull())
+    medians = stats.exact_quantiles(values, ["year_month"], [0.5], ["median_close_price"])
+    return (per_month.join(medians, "year_month", "left")
+            .select("year_month", "sales", "priced", "median_close_price", "rate_30yr_fixed")
             .orderBy("year_month"))
 
 

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Skip capturing a Python call site for every Column built; plans here build many.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

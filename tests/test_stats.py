@@ -67,3 +67,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = stats.equal_width_histogram(base.coalesce(1), ["column_name"], 20).collect()
     many = stats.equal_width_histogram(base.repartition(7), ["column_name"], 20).collect()
     assert [tuple(r) for r in one] == [tuple(r) for r in many]
+
+
+@pytest.mark.parametrize("n,accuracy", [(7, 10000), (1000, 10000), (60000, 1000), (120000, 200)])
+def test_exact_quantiles_match_numpy(spark, n, accuracy):
+    rng = np.random.default_rng(n)
+    xs = np.concatenate([rng.normal(0, 1, n // 2), rng.integers(0, 20, n - n // 2).astype(float)])
+    probs = [0.0, 0.25, 0.5, 0.95, 0.99, 1.0]
+    df = spark.createDataFrame([("a", float(v)) for v in xs] + [("b", 5.0)], "g string, value double")
+    out = {r.g: r for r in stats.exact_quantiles(df, ["g"], probs, [f"q{i}" for i in range(6)], accuracy).collect()}
+    want = np.quantile(xs, probs)
+    assert np.allclose([out["a"][f"q{i}"] for i in range(6)], want, rtol=1e-12, atol=1e-12)
+    assert [out["b"][f"q{i}"] for i in range(6)] == [5.0] * 6
