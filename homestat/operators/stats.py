@@ -145,39 +145,49 @@ def approx_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy:
     return agg.select(*keys, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-SMALL_GROUP = 40_000
-
-
 def exact_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy: int = 100000) -> DataFrame:
     """Exact quantiles (linear interpolation at rank (n-1)p) with bounded memory per task.
 
-    Three passes instead of one buffer holding every distinct value of a group:
-
-    1. per group, the count and a mergeable sketch give, for each quantile, a value
-       bracket ``[lo, hi]`` certain to contain the target ranks (within ``3 n / accuracy``
-       ranks on each side); groups of at most ``SMALL_GROUP`` values use their whole range;
-    2. each value is counted below its bracket or grouped by value inside it, so only a
-       bracket's distinct values survive the map-side combine;
-    3. a window over each bracket (a small slice of its group) ranks those values and
-       picks the order statistics around the target rank.
-
-    Returns one row per group with a column per name.  A bracket that fails to contain
-    its target ranks fails the job rather than returning a wrong value.
+    The size of the largest group picks the plan.  When no group holds more than
+    ``accuracy`` values, one ``percentile`` aggregate finishes the job.  Otherwise one pass
+    counts each group and builds a mergeable sketch of it, and then:
+
+    * a group of at most ``accuracy`` values is finished by Spark's ``percentile``, whose
+      buffer is bounded by that size;
+    * a larger group takes, per quantile, the sketch's value bracket ``[lo, hi]`` (which
+      holds the target ranks, since the sketch is off by at most ``n / accuracy`` ranks and
+      the bracket is widened by three times that); values are counted below the bracket or
+      grouped by value inside it, so only about ``6 n / accuracy`` distinct values per
+      bracket survive the map-side combine, and a window over that slice picks the order
+      statistics around the target rank.
+
+    A group holding a large share of all rows is therefore never gathered whole into one
+    task.  ``keys`` should have modest cardinality (the per-group tables are broadcast);
+    null keys form their own group.  A bracket that misses its target rank fails the job
+    instead of returning a wrong value.
     """
     eps = 3.0 / accuracy
     probs = list(probs)
     values = values.select(F.struct(*[F.col(k) for k in keys]).alias("_key"), "value")
     out_keys, keys = keys, ["_key"]
+    largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= accuracy:
+        # Every group fits the bounded buffer: one aggregate finishes the job.
+        direct = (values.groupBy(*keys).agg(F.percentile("value", probs).alias("_p"))
+                  .select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]))
+        return direct.select(*[F.col("_key")[k].alias(k) for k in out_keys], *names)
     lo_p = [max(0.0, p - eps) for p in probs]
     hi_p = [min(1.0, p + eps) for p in probs]
     sketch = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
                                        F.percentile_approx("value", lo_p + hi_p, accuracy).alias("_q"))
+    small = sketch.where(F.col("_n") <= accuracy).select(*keys)
+    direct = (values.join(F.broadcast(small), keys, "left_semi")
+              .groupBy(*keys).agg(F.percentile("value", probs).alias("_p"))
+              .select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]))
+
     k = len(probs)
-    small = F.col("_n") <= SMALL_GROUP
-    brackets = sketch.select(*keys, "_n", F.inline(F.array(*[F.struct(
-        F.lit(i).alias("_qi"),
-        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_q")[i]).alias("_lo"),
-        F.when(small, F.lit(float("inf"))).otherwise(F.col("_q")[k + i]).alias("_hi"),
+    brackets = sketch.where(F.col("_n") > accuracy).select(*keys, "_n", F.inline(F.array(*[F.struct(
+        F.lit(i).alias("_qi"), F.col("_q")[i].alias("_lo"), F.col("_q")[k + i].alias("_hi"),
         ((F.col("_n") - 1) * F.lit(p)).alias("_pos")) for i, p in enumerate(probs)])))
     brackets = brackets.withColumn("_r0", F.floor("_pos")).withColumn("_r1", F.ceil("_pos"))
     x = F.col("value")
@@ -201,6 +211,7 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy:
     result = F.coalesce(checked, F.when(F.col("_r0") == F.col("_r1"), F.col("_v0"))
                         .otherwise((F.col("_r1") - F.col("_pos")) * F.col("_v0") + frac * F.col("_v1")))
     out = picked.select(*keys, "_qi", result.alias("_res"))
-    wide = out.groupBy(*keys).agg(*[F.max(F.when(F.col("_qi") == i, F.col("_res"))).alias(n)
-                                    for i, n in enumerate(names)])
-    return wide.select(*[F.col("_key")[k].alias(k) for k in out_keys], *names)
+    bracketed = out.groupBy(*keys).agg(*[F.max(F.when(F.col("_qi") == i, F.col("_res"))).alias(n)
+                                         for i, n in enumerate(names)])
+    both = direct.unionByName(bracketed)
+    return both.select(*[F.col("_key")[k].alias(k) for k in out_keys], *names)
