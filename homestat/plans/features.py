@@ -134,3 +134,14 @@ c AS (SELECT count(*) AS total, count(DistrictName) AS matched, count_if(Distric
         count_if(Longitude IS NULL OR Latitude IS NULL) AS missing_coordinates,
         count_if(DistrictName IS NULL AND Longitude IS NOT NULL AND Latitude IS NOT NULL) AS outside_polygons FROM a)
 SELECT metric, count FROM (UNPIVOT c ON COLUMNS(*) INTO NAME metric VALUE count)"""
+
+
+def district_segment_summary(spark: SparkSession, base_dir: str, as_of=None,
+                             cell: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Sold price, price per square foot, days on market and price ratio per assigned
+    Unified school district; rows without a district form their own group."""
+    return segment_summary(engineered_with_district(spark, base_dir, as_of, cell), "DistrictName")
+
+
+DISTRICT_SEGMENT_SUMMARY_SQL = (f"SELECT DistrictName, {_SEGMENT} FROM ({with_district_sql(ENGINEERED_SOLD_SQL)}) "
+                                "GROUP BY ALL ORDER BY record_count DESC, DistrictName")

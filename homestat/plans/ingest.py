@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.operators.cleaning import clean, quality_flags, residential
+from homestat.operators.cleaning import clean, drop_repeated_headers, quality_flags, residential
 from homestat.operators.features import engineer_features
 from homestat.operators.market import conformance_part
 from homestat.operators.profiling import value_counts
@@ -74,41 +74,44 @@ def listings_status_counts(spark: SparkSession, base_dir: str, as_of=None) -> Da
     return value_counts(combined(spark, base_dir, LISTING, as_of), "MlsStatus")
 
 
-def _count(df: DataFrame):
-    return df.select(F.count(F.lit(1))).scalar()
+def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
 def row_count_audit(spark: SparkSession, base_dir: str, as_of=None,
                     cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Rows entering and leaving every stage of each feed; only the Residential filter may remove rows.
 
-    Each count is an independent scalar subquery over that stage's plan, so the audit
-    checks the stages as built rather than trusting them to conserve rows.
+    The stages run as built, in one pass per feed: ``observe`` counts the rows leaving
+    each stage and a ``noop`` sink drives the pass (columns are pruned to what the stages
+    need).  The union stage is checked against the sum of per-file row counts.
     """
-    frames = []
+    audit = []
     for feed in FEEDS:
         eligible = monthly_rows(spark, base_dir, feed, as_of)
-        per_file = eligible.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).select(F.sum("n")).scalar()
-        union_rows = _count(eligible)
-        res = combined(spark, base_dir, feed, as_of)
-        cleaned_df = clean(res)
-        flagged_df = quality_flags(cleaned_df)
-        stages = [("union", F.coalesce(per_file, F.lit(0)), union_rows),
-                  ("residential_filter", union_rows, _count(res)),
-                  ("cleaning", _count(res), _count(cleaned_df)),
-                  ("quality_flags", _count(cleaned_df), _count(flagged_df))]
+        per_file = eligible.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n")).first()[0] or 0
+        union_df, o_union = _observed(eligible, f"{feed}_union")
+        res = residential(union_df)
+        res = drop_repeated_headers(res) if feed == LISTING else res
+        res, o_res = _observed(res, f"{feed}_residential")
+        cleaned_df, o_clean = _observed(clean(res), f"{feed}_cleaning")
+        last, o_flags = _observed(quality_flags(cleaned_df), f"{feed}_flags")
+        observed = [o_union, o_res, o_clean, o_flags]
         if feed == SOLD:
-            featured = engineer_features(flagged_df)
-            assigned = assign_district(featured, district_index(spark, base_dir, cell), cell=cell)
-            stages += [("features", _count(flagged_df), _count(featured)),
-                       ("district_join", _count(featured), _count(assigned))]
-        structs = [F.struct(F.lit(feed).alias("feed"), F.lit(stage).alias("stage"),
-                            rows_in.cast("bigint").alias("rows_in"), rows_out.cast("bigint").alias("rows_out"))
-                   for stage, rows_in, rows_out in stages]
-        frames.append(spark.range(1).select(F.inline(F.array(*structs))))
+            featured, o_feat = _observed(engineer_features(last), f"{feed}_features")
+            last, o_dist = _observed(assign_district(featured, district_index(spark, base_dir, cell), cell=cell),
+                                     f"{feed}_district")
+            observed += [o_feat, o_dist]
+        last.select(F.lit(1).alias("one")).write.format("noop").mode("overwrite").save()
+        n = [o.get["rows"] for o in observed]
+        names = ["residential_filter", "cleaning", "quality_flags", "features", "district_join"]
+        audit.append((feed, "union", int(per_file), n[0]))
+        audit += [(feed, stage, n[i], n[i + 1]) for i, stage in enumerate(names[:len(n) - 1])]
+    table = spark.createDataFrame(audit, "feed string, stage string, rows_in bigint, rows_out bigint")
     removed = F.col("rows_in") - F.col("rows_out")
-    return union_all(frames).select("feed", "stage", "rows_in", "rows_out", removed.alias("removed"),
-                                    (removed == 0).alias("conserved"))
+    return table.select("feed", "stage", "rows_in", "rows_out", removed.alias("removed"),
+                        (removed == 0).alias("conserved"))
 
 
 def listings_current_state_upsert(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

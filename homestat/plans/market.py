@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.functions.numeric import repaired_double
+from homestat.functions.dates import month_key
+from homestat.functions.numeric import repaired_double, round_half_even
 from homestat.operators import market, stats
 from homestat.plans.common import CLEANED_LISTINGS_SQL, CLEANED_SOLD_SQL, FEED_PRICE, cleaned, pct_sql, round_sql
 from homestat.plans.ingest import union_all
+from homestat.sources.monthly import month_of_file
 from homestat.sources.tables import FEEDS, LISTING, SOLD
 
 # Fields whose distributions drive trims, histograms and box plots.
@@ -358,3 +360,50 @@ FROM v JOIN q USING (feed, column_name) GROUP BY ALL ORDER BY feed, column_name"
 YEAR_BUILT_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{feed}' AS feed, YearBuilt, count(*) AS count FROM ({src}) WHERE YearBuilt BETWEEN 1900 AND 2026 "
     "GROUP BY YearBuilt" for feed, src in (("Sold", CLEANED_SOLD_SQL), ("Listing", CLEANED_LISTINGS_SQL)))
+
+
+# Listing statuses that count as homes available to buy in a monthly snapshot.
+AVAILABLE_STATUSES = ("Active", "Coming Soon")
+
+
+def monthly_inventory(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Available listings per snapshot month and county beside that month's closed sales.
+
+    ``active_listings`` counts distinct listings whose snapshot in the month's listing
+    export is Active or Coming Soon; ``closed_sales`` counts sold rows closing in that
+    month; ``months_of_supply`` is their ratio (null without sales).  Both sides are
+    aggregated first and then combined with a union and a second aggregate, so no join of
+    fact rows is needed.
+    """
+    listings = cleaned(spark, base_dir, LISTING, as_of)
+    sold = cleaned(spark, base_dir, SOLD, as_of)
+    county = F.col("CountyOrParish")
+    active = (listings.where(county.isNotNull() & F.col("MlsStatus").isin(*AVAILABLE_STATUSES))
+              .groupBy(month_of_file(F.col("source_file")).alias("year_month"), county)
+              .agg(F.count_distinct("ListingKey").alias("active_listings"))
+              .withColumn("closed_sales", F.lit(0).cast("bigint")))
+    closed = (sold.where(county.isNotNull() & F.col("CloseDate").isNotNull())
+              .groupBy(month_key("CloseDate").alias("year_month"), county)
+              .agg(F.count(F.lit(1)).alias("closed_sales"))
+              .withColumn("active_listings", F.lit(0).cast("bigint")))
+    both = active.unionByName(closed).groupBy("year_month", "CountyOrParish").agg(
+        F.sum("active_listings").alias("active_listings"), F.sum("closed_sales").alias("closed_sales"))
+    supply = F.try_divide(F.col("active_listings").cast("double"), F.col("closed_sales").cast("double"))
+    return (both.select("year_month", "CountyOrParish", "active_listings", "closed_sales",
+                        round_half_even(supply, 2).alias("months_of_supply"))
+            .orderBy("year_month", "CountyOrParish"))
+
+
+MONTHLY_INVENTORY_SQL = f"""WITH a AS (
+  SELECT substr(regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1), 1, 4) || '-' ||
+         substr(regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1), 5, 2) AS year_month,
+         CountyOrParish, count(DISTINCT ListingKey) AS active_listings, 0 AS closed_sales
+  FROM ({CLEANED_LISTINGS_SQL}) WHERE CountyOrParish IS NOT NULL AND MlsStatus IN ('Active', 'Coming Soon')
+  GROUP BY ALL),
+c AS (SELECT strftime(CloseDate, '%Y-%m') AS year_month, CountyOrParish, 0 AS active_listings, count(*) AS closed_sales
+  FROM ({CLEANED_SOLD_SQL}) WHERE CountyOrParish IS NOT NULL AND CloseDate IS NOT NULL GROUP BY ALL),
+u AS (SELECT year_month, CountyOrParish, sum(active_listings) AS active_listings, sum(closed_sales) AS closed_sales
+  FROM (SELECT * FROM a UNION ALL BY NAME SELECT * FROM c) GROUP BY ALL)
+SELECT year_month, CountyOrParish, active_listings, closed_sales,
+  {round_sql('active_listings::DOUBLE / NULLIF(closed_sales, 0)::DOUBLE', 2)} AS months_of_supply
+FROM u ORDER BY year_month, CountyOrParish"""
