@@ -139,3 +139,28 @@ def geo_flags(df: DataFrame, bbox=CALIFORNIA_BBOX) -> DataFrame:
 def quality_flags(df: DataFrame, bbox=CALIFORNIA_BBOX) -> DataFrame:
     """Timeline and coordinate flags: the second cleaning stage of both feeds."""
     return geo_flags(date_order_flags(df), bbox)
+
+
+def filter_valid(df: DataFrame, bounds: dict) -> DataFrame:
+    """Keep rows whose values suit one analysis: each column maps to ``"not_null"``,
+    ``"positive"`` (> 0), ``"non_negative"`` (>= 0) or an inclusive ``(low, high)`` range.
+    A null value never passes."""
+    cond = F.lit(True)
+    for column, rule in bounds.items():
+        c = F.col(quote(column))
+        if rule == "not_null":
+            test = c.isNotNull()
+        elif rule == "positive":
+            test = c > 0
+        elif rule == "non_negative":
+            test = c >= 0
+        else:
+            low, high = rule
+            test = c.between(low, high)
+        cond = cond & flag(test)
+    return df.where(cond)
+
+
+def nonconforming_rows(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Rows whose ``column`` is not exactly ``value``, null values included."""
+    return df.where(~F.col(quote(column)).eqNullSafe(F.lit(value)))

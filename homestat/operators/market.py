@@ -245,3 +245,16 @@ def representative_sample(df: DataFrame, columns, n: int = 15, seed: int = 42,
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ident])
     return (df.orderBy(F.col(prefer).isNull(), h, *[F.asc_nulls_last(c) for c in ident])
             .limit(n).select(*[quote(c) for c in columns]))
+
+
+def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows under ``order`` (give a total order for repeatable results);
+    a top-k keeps at most ``k`` rows per task, never a full sort."""
+    return df.orderBy(*order).limit(k)
+
+
+def tail_k(df: DataFrame, order: list[Column], reverse: list[Column], k: int) -> DataFrame:
+    """The last ``k`` rows under ``order``, returned in that order.
+
+    ``reverse`` is the same ordering flipped (including where nulls go)."""
+    return df.orderBy(*reverse).limit(k).orderBy(*order)

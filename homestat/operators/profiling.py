@@ -2,7 +2,7 @@
 
 Each report is a single wide aggregate over the table (one scan, partial aggregation on
 every task, a one-row final merge) reshaped into a long ``(feed, column_name, ...)``
-table with ``inline``.  Nothing is collected to the driver.
+table with ``inline``.  Nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

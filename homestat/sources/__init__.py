@@ -1,6 +1,6 @@
 """Readers and writers: landed tables, monthly exports, rate series and district polygons."""
 
-from homestat.sources.files import scan_geojson, scan_rate_csv, write_csv, write_table
+from homestat.sources.files import scan_csv, scan_geojson, scan_rate_csv, union_by_name, write_csv, write_table
 from homestat.sources.monthly import (
     DEFAULT_AS_OF,
     INGEST_START,
@@ -24,7 +24,7 @@ from homestat.sources.tables import (
 )
 
 __all__ = [
-    "scan_geojson", "scan_rate_csv", "write_csv", "write_table",
+    "scan_csv", "scan_geojson", "scan_rate_csv", "union_by_name", "write_csv", "write_table",
     "DEFAULT_AS_OF", "INGEST_START", "eligible_files", "file_name", "last_complete_month",
     "monthly_rows", "scan_monthly_csv", "window_months",
     "DISTRICT_TABLE", "FEEDS", "LISTING", "LISTINGS_TABLE", "MANIFEST_TABLE", "RATE_TABLE",

@@ -76,3 +76,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV folder at ``path`` (one part file per task, no index column)."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             na_tokens=None) -> DataFrame:
+    """Read headed CSV text as strings (or with ``schema``), nulling the given missing tokens.
+
+    Repeated header names get ``.1``, ``.2`` suffixes.  Use ``scan_monthly_csv`` for many
+    monthly files whose layouts differ.
+    """
+    from homestat.sources.monthly import PANDAS_NA_TOKENS, dedupe_header
+    tokens = list(PANDAS_NA_TOKENS if na_tokens is None else na_tokens)
+    if schema is None:
+        header = spark.read.option("header", False).csv(path).limit(1).collect()
+        names = dedupe_header([str(v) for v in header[0]]) if header else []
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    raw = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+           .option("escape", '"').option("multiLine", True).csv(path))
+    cols = [F.when(~F.col(f"`{f.name}`").cast("string").isin(tokens), F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in schema.fields]
+    return raw.select(*cols)
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Bag union aligned by column name; a column a frame lacks is null for its rows."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

@@ -9,13 +9,13 @@ and the current, partial month is left for a later run.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homestat.functions.flags import quote
+from homestat.sources.files import union_by_name
 from homestat.sources.tables import FEED_TABLES, MANIFEST_TABLE, read_table
 
 INGEST_START = "2024-01"
@@ -131,4 +131,4 @@ def scan_monthly_csv(spark: SparkSession, directory: str, manifest: DataFrame, f
         frames.append(raw.select(*cols, F.col("_metadata.file_name").alias("source_file")))
     if not frames:
         return spark.createDataFrame([], T.StructType([T.StructField("source_file", T.StringType())]))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return union_by_name(frames)

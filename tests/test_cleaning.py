@@ -67,3 +67,12 @@ def test_cleaning_conserves_rows_on_the_landed_tables(spark):
     for feed in ("Sold", "Listing"):
         base = data_dir("odd")
         assert flagged(spark, base, feed).count() == combined(spark, base, feed).count()
+
+
+def test_filter_valid_and_nonconforming(spark):
+    df = spark.createDataFrame([(1.0, 0.7, "Residential"), (0.0, 1.0, "Land"), (-1.0, 1.4, None), (None, 0.9, "residential")],
+                               "price double, ratio double, PropertyType string")
+    kept = cleaning.filter_valid(df, {"price": "non_negative", "ratio": (0.7, 1.3)}).collect()
+    assert [r.price for r in kept] == [1.0, 0.0]
+    odd = cleaning.nonconforming_rows(df, "PropertyType", "Residential").collect()
+    assert [r.PropertyType for r in odd] == ["Land", None, "residential"]

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import os
 
-from homestat.sources import scan_geojson, scan_monthly_csv, scan_rate_csv
+from homestat.sources import scan_csv, scan_geojson, scan_monthly_csv, scan_rate_csv
 
 
 def _write(path, lines):
@@ -60,3 +60,10 @@ def test_geojson_round_trip(spark, tmp_dir):
         (2, "B", None, "MultiPolygon", "EPSG:3857", "districts")]
     assert rows[0].coordinates == [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
     assert len(rows[1].coordinates) == 2
+
+
+def test_scan_csv_names_repeated_headers_and_nulls_missing_tokens(spark, tmp_dir):
+    _write(f"{tmp_dir}/one.csv", ["k,ListPrice,ListPrice", "a,NA,5", 'b,"7",'])
+    rows = sorted(tuple(r) for r in scan_csv(spark, f"{tmp_dir}/one.csv").collect())
+    assert scan_csv(spark, f"{tmp_dir}/one.csv").columns == ["k", "ListPrice", "ListPrice.1"]
+    assert rows == [("a", None, "5"), ("b", "7", None)]
