@@ -132,14 +132,16 @@ def value_counts(df: DataFrame, column: str, feed: str | None = None,
                  order: str = "count", keep_null: bool = True) -> DataFrame:
     """Rows per value of ``column`` and their share of all rows (2 dp, halves to even).
 
-    The total is an uncorrelated scalar subquery, so no join or window is needed.
+    The total is an uncorrelated scalar subquery over the grouped counts themselves, so
+    the source is scanned once (the subquery reuses the counts' exchange) and no join or
+    window is needed.
     ``order`` is ``count`` (count descending, value ascending) or ``key`` (value ascending,
     null last).
     """
     c = F.col(quote(column))
     source = df if keep_null else df.where(c.isNotNull())
-    total = source.select(F.count(F.lit(1))).scalar()
     counts = source.groupBy(c.alias(column)).agg(F.count(F.lit(1)).alias("count"))
+    total = counts.select(F.sum("count")).scalar()
     cols = ([F.lit(feed).alias("feed")] if feed is not None else []) + [
         F.col(quote(column)), F.col("count"), pct(F.col("count"), total).alias("share_pct")]
     out = counts.select(*cols)
