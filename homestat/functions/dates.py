@@ -15,14 +15,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _required_literal(fmt: str) -> str | None:
+    """A character every string matching ``fmt`` must contain: its first quoted literal,
+    else its first separator; None when the layout has neither."""
+    parts = fmt.replace("''", "").split("'")
+    quoted = [p for i, p in enumerate(parts) if i % 2 == 1 and p]
+    if quoted:
+        return quoted[0][0]
+    return next((ch for p in parts[::2] for ch in p if not ch.isalpha()), None)
+
+
 def parse_mixed_dates(c: Column | str, formats=DATE_FORMATS) -> Column:
     """Parse trimmed text in any of ``formats``, per row; anything else becomes null.
 
     Returns ``timestamp_ntz``.  Blank text, junk and impossible calendar dates are null.
+    A layout is only tried on text containing the separator it requires, which gives
+    the same result while sparing most failed parse attempts.
     """
     text = F.trim(_col(c))
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
-    return parsed.cast(T.TimestampNTZType())
+    tries = []
+    for fmt in formats:
+        attempt = F.try_to_timestamp(text, F.lit(fmt))
+        need = _required_literal(fmt)
+        tries.append(F.when(F.instr(text, need) > 0, attempt) if need else attempt)
+    return F.coalesce(*tries).cast(T.TimestampNTZType())
 
 
 def coerce_date_column(c: Column | str, data_type: T.DataType, formats=DATE_FORMATS) -> Column:

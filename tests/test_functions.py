@@ -48,3 +48,15 @@ def test_days_between_rounds_down(spark):
                                 (None, dt.datetime(2024, 1, 3))], "a timestamp_ntz, b timestamp_ntz")
     got = [r.d for r in df.select(days_between("a", "b").alias("d")).collect()]
     assert got == [-1, 2, None]
+
+
+def test_dispatch_literal_of_each_layout():
+    from homestat.functions.dates import _required_literal
+    assert [_required_literal(f) for f in ("M/d/yyyy", "yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss", "yyyyMMdd")] == \
+        ["/", "-", "T", None]
+
+
+def test_layout_without_separator_is_still_tried(spark):
+    df = spark.createDataFrame([("20240105",), ("2024-01-05",)], "s string")
+    got = [r.d for r in df.select(parse_mixed_dates("s", ("yyyyMMdd", "yyyy-MM-dd")).alias("d")).collect()]
+    assert got == [dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 5)]
