@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.functions.numeric import round_half_even
 from homestat.operators import spatial, stats
 from homestat.operators.features import FEATURE_COLUMNS
 from homestat.operators.market import representative_sample, segment_summary, top_segments

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from homestat.functions import days_between, parse_mixed_dates, repaired_double, round_half_even
 from pyspark.sql import types as T
