@@ -200,8 +200,9 @@ def numeric_coercion_audit(raw: DataFrame, columns, feed: str) -> DataFrame:
 def date_range_report(cleaned: DataFrame, columns, feed: str, as_of: dt.date) -> DataFrame:
     """Per parsed date column: unparsed (null) rows, dates after ``as_of`` and dates before 2000."""
     present = [c for c in columns if c in cleaned.columns]
-    cutoff = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")
-    y2k = F.lit(dt.datetime(2000, 1, 1)).cast("timestamp_ntz")
+    # Built from text so the cutoffs are wall-clock midnights whatever the time zone.
+    cutoff = F.lit(f"{as_of.isoformat()} 00:00:00").cast("timestamp_ntz")
+    y2k = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")
     aggs = []
     for i, c in enumerate(present):
         v = F.col(quote(c))
