@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.functions.dates import month_key
-from homestat.functions.numeric import repaired_double, round_half_even
+from homestat.functions.dates import days_between, month_key
+from homestat.functions.numeric import pct, repaired_double, round_half_even
 from homestat.operators import market, stats
 from homestat.plans.common import CLEANED_LISTINGS_SQL, CLEANED_SOLD_SQL, FEED_PRICE, cleaned, pct_sql, round_sql
 from homestat.plans.ingest import union_all
@@ -407,3 +407,46 @@ u AS (SELECT year_month, CountyOrParish, sum(active_listings) AS active_listings
 SELECT year_month, CountyOrParish, active_listings, closed_sales,
   {round_sql('active_listings::DOUBLE / NULLIF(closed_sales, 0)::DOUBLE', 2)} AS months_of_supply
 FROM u ORDER BY year_month, CountyOrParish"""
+
+
+def listing_days_to_contract(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """How long listings take to go under contract, per county and listing month.
+
+    Each listing counts once, from its earliest snapshot (by export month, then
+    modification time) carrying both a listing and a purchase contract date; whole days
+    between them, rounded down, and only non-negative spans (negative ones are timeline
+    errors flagged elsewhere).  Per non-null county and listing month: listings, exact
+    median and mean days, and the share under contract within 30 days.  The per-listing
+    pick is a ``min_by`` aggregate, combined map-side for listings with many snapshots.
+    """
+    snaps = cleaned(spark, base_dir, LISTING, as_of).where(
+        F.col("ListingKey").isNotNull() & F.col("ListingContractDate").isNotNull()
+        & F.col("PurchaseContractDate").isNotNull())
+    row = F.struct("CountyOrParish", "ListingContractDate", "PurchaseContractDate")
+    order = F.struct(month_of_file(F.col("source_file")).alias("m"), F.col("ModificationTimestamp").alias("t"))
+    first = snaps.groupBy("ListingKey").agg(F.min_by(row, order).alias("s")).select("s.*")
+    spans = (first.where(F.col("CountyOrParish").isNotNull())
+             .select("CountyOrParish", month_key("ListingContractDate").alias("year_month"),
+                     days_between("ListingContractDate", "PurchaseContractDate").alias("value"))
+             .where(F.col("value") >= 0))
+    keys = ["CountyOrParish", "year_month"]
+    per_group = spans.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"), F.avg("value").alias("_mean"),
+                                         F.count_if(F.col("value") <= 30).alias("_fast"))
+    medians = stats.exact_quantiles(spans.withColumn("value", F.col("value").cast("double")), keys, [0.5],
+                                    ["median_days"])
+    return (per_group.join(medians, keys, "left")
+            .select(*keys, "listings", "median_days", round_half_even(F.col("_mean"), 1).alias("mean_days"),
+                    pct(F.col("_fast"), F.col("listings")).alias("within_30_days_pct"))
+            .orderBy(*keys))
+
+
+LISTING_DAYS_TO_CONTRACT_SQL = f"""WITH s AS (SELECT *, row_number() OVER (PARTITION BY ListingKey ORDER BY
+    regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1), ModificationTimestamp) AS rn
+  FROM ({CLEANED_LISTINGS_SQL}) WHERE ListingKey IS NOT NULL AND ListingContractDate IS NOT NULL
+    AND PurchaseContractDate IS NOT NULL),
+d AS (SELECT CountyOrParish, strftime(ListingContractDate, '%Y-%m') AS year_month,
+    floor(date_diff('second', ListingContractDate, PurchaseContractDate) / 86400.0)::BIGINT AS days
+  FROM s WHERE rn = 1 AND CountyOrParish IS NOT NULL)
+SELECT CountyOrParish, year_month, count(*) AS listings, quantile_cont(days::DOUBLE, 0.5) AS median_days,
+  {round_sql('avg(days)', 1)} AS mean_days, {pct_sql('count_if(days <= 30)', 'count(*)')} AS within_30_days_pct
+FROM d WHERE days >= 0 GROUP BY ALL ORDER BY CountyOrParish, year_month"""

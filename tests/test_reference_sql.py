@@ -69,6 +69,7 @@ CASES = {
     "monthly_price_rate_trend": (rates.monthly_price_rate_trend, rates.MONTHLY_PRICE_RATE_TREND_SQL),
     "district_segment_summary": (features.district_segment_summary, features.DISTRICT_SEGMENT_SUMMARY_SQL),
     "monthly_inventory": (market.monthly_inventory, market.MONTHLY_INVENTORY_SQL),
+    "listing_days_to_contract": (market.listing_days_to_contract, market.LISTING_DAYS_TO_CONTRACT_SQL),
 }
 # Converted Web Mercator polygons are only equal to within rounding, so points on their
 # edges may fall either way; these jobs are compared with a looser float tolerance.
