@@ -450,3 +450,55 @@ d AS (SELECT CountyOrParish, strftime(ListingContractDate, '%Y-%m') AS year_mont
 SELECT CountyOrParish, year_month, count(*) AS listings, quantile_cont(days::DOUBLE, 0.5) AS median_days,
   {round_sql('avg(days)', 1)} AS mean_days, {pct_sql('count_if(days <= 30)', 'count(*)')} AS within_30_days_pct
 FROM d WHERE days >= 0 GROUP BY ALL ORDER BY CountyOrParish, year_month"""
+
+
+def listing_price_cuts(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Depth and timing of each listing's first asking-price cut, per county and cut month.
+
+    A cut is a snapshot whose asking price is below the original list price (both > 0).
+    Per non-null listing, one aggregate finds its first export month and its earliest
+    cut snapshot (by export month, then modification time) with ``min_by``; rows that are
+    not cuts carry no ordering and are skipped.  Per non-null county and cut month:
+    listings cut, exact median and mean cut depth (% of the original price) and mean
+    months from the listing's first export to the cut.
+    """
+    snaps = cleaned(spark, base_dir, LISTING, as_of).where(F.col("ListingKey").isNotNull())
+    month = month_of_file(F.col("source_file"))
+    price, original = F.col("ListPrice"), F.col("OriginalListPrice")
+    is_cut = (price > 0) & (original > 0) & (price < original)
+    depth = (original - price) / original * 100
+    cut = F.struct(F.col("CountyOrParish").alias("county"), depth.alias("depth"), month.alias("month"))
+    order = F.when(is_cut, F.struct(month.alias("m"), F.col("ModificationTimestamp").alias("t")))
+    per_listing = (snaps.groupBy("ListingKey")
+                   .agg(F.min(month).alias("first_month"), F.min_by(cut, order).alias("c"))
+                   .where(F.col("c").isNotNull() & F.col("c.county").isNotNull()))
+    first_day = F.to_date(F.concat(F.col("first_month"), F.lit("-01")))
+    cut_day = F.to_date(F.concat(F.col("c.month"), F.lit("-01")))
+    spans = per_listing.select(F.col("c.county").alias("CountyOrParish"), F.col("c.month").alias("year_month"),
+                               F.col("c.depth").alias("value"),
+                               F.months_between(cut_day, first_day).cast("int").alias("months"))
+    keys = ["CountyOrParish", "year_month"]
+    per_group = spans.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings_cut"), F.avg("value").alias("_mean"),
+                                         F.avg("months").alias("_months"))
+    medians = stats.exact_quantiles(spans, keys, [0.5], ["_median"])
+    return (per_group.join(medians, keys, "left")
+            .select(*keys, "listings_cut", round_half_even(F.col("_median"), 4).alias("median_cut_pct"),
+                    round_half_even(F.col("_mean"), 2).alias("mean_cut_pct"),
+                    round_half_even(F.col("_months"), 1).alias("mean_months_to_cut"))
+            .orderBy(*keys))
+
+
+LISTING_PRICE_CUTS_SQL = f"""WITH s AS (SELECT *,
+    substr(regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1), 1, 4) || '-' ||
+    substr(regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1), 5, 2) AS month
+  FROM ({CLEANED_LISTINGS_SQL}) WHERE ListingKey IS NOT NULL),
+f AS (SELECT ListingKey, min(month) AS first_month FROM s GROUP BY ALL),
+c AS (SELECT ListingKey, CountyOrParish, month, (OriginalListPrice - ListPrice) / OriginalListPrice * 100 AS depth,
+        row_number() OVER (PARTITION BY ListingKey ORDER BY month, ModificationTimestamp) AS rn
+      FROM s WHERE ListPrice > 0 AND OriginalListPrice > 0 AND ListPrice < OriginalListPrice),
+j AS (SELECT c.CountyOrParish, c.month AS year_month, c.depth,
+        date_diff('month', (f.first_month || '-01')::DATE, (c.month || '-01')::DATE) AS months
+      FROM c JOIN f USING (ListingKey) WHERE c.rn = 1 AND c.CountyOrParish IS NOT NULL)
+SELECT CountyOrParish, year_month, count(*) AS listings_cut, {round_sql('quantile_cont(depth, 0.5)', 4)} AS median_cut_pct,
+  {round_sql('avg(depth)', 2)} AS mean_cut_pct, {round_sql('avg(months)', 1)} AS mean_months_to_cut
+FROM j GROUP BY ALL ORDER BY CountyOrParish, year_month"""
