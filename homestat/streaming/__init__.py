@@ -1,7 +1,13 @@
 """Incremental ingest of landed exports and the per-listing current state."""
 
 from homestat.streaming.ingest import eligible_stream, read_combined, stream_monthly_exports
-from homestat.streaming.state import apply_month, latest_snapshots, upsert
+from homestat.streaming.state import (
+    apply_month,
+    latest_snapshots,
+    read_current_state,
+    stream_current_state,
+    upsert,
+)
 
 __all__ = ["eligible_stream", "read_combined", "stream_monthly_exports", "apply_month", "latest_snapshots",
-           "upsert"]
+           "read_current_state", "stream_current_state", "upsert"]

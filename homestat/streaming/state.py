@@ -9,12 +9,15 @@ task before the shuffle and never gathered whole into one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestat.functions.flags import quote
 from homestat.sources.files import write_table
 from homestat.sources.monthly import month_of_file
+from homestat.sources.tables import LISTING
+from homestat.streaming.ingest import eligible_stream
 
 
 def snapshot_order(columns: list[str]) -> F.Column:
@@ -52,3 +55,55 @@ def apply_month(state_path: str | None, snapshots: DataFrame, out_path: str, key
     state = spark.read.parquet(state_path) if state_path else None
     write_table(upsert(state, snapshots, key), out_path)
     return spark.read.parquet(out_path)
+
+
+VERSION_LOG = "_versions"
+
+
+def latest_state_path(spark, state_dir: str) -> str | None:
+    """Folder of the newest committed state version under ``state_dir`` (None before the first)."""
+    try:
+        log = spark.read.parquet(f"{state_dir.rstrip('/')}/{VERSION_LOG}")
+    except AnalysisException:
+        return None
+    newest = log.agg(F.max("version")).first()[0]
+    return None if newest is None else _version_path(state_dir, newest)
+
+
+def _version_path(state_dir: str, version: int) -> str:
+    return f"{state_dir.rstrip('/')}/version={version:06d}"
+
+
+def read_current_state(spark, state_dir: str) -> DataFrame:
+    """The newest committed current-state table."""
+    path = latest_state_path(spark, state_dir)
+    if path is None:
+        raise FileNotFoundError(f"no committed state under {state_dir}")
+    return spark.read.parquet(path)
+
+
+def stream_current_state(spark, landing_dir: str, schema, state_dir: str, checkpoint_dir: str, as_of=None,
+                         files_per_batch: int = 1, available_now: bool = True, key: str = "ListingKey"):
+    """Keep the latest snapshot of every listing up to date as listing exports land.
+
+    Each micro-batch is merged into the newest state version and written as a new version
+    folder, which is logged only after it is complete; readers always see a whole version.
+    A replayed batch merges again into a state that may already hold it, which changes
+    nothing, and exports arriving out of month order give the same state.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        previous = latest_state_path(session, state_dir)
+        state = session.read.parquet(previous) if previous else None
+        newest = 0 if previous is None else int(previous.rsplit("=", 1)[1])
+        target = _version_path(state_dir, newest + 1)
+        write_table(upsert(state, batch, key), target)
+        (session.createDataFrame([(newest + 1, batch_id)], "version long, batch_id long")
+         .write.mode("append").parquet(f"{state_dir.rstrip('/')}/{VERSION_LOG}"))
+
+    rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", "36500d").parquet(landing_dir))
+    query = (eligible_stream(rows, LISTING, as_of).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", checkpoint_dir))
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
+    return query.start()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homestat.plans.common import combined
 from homestat.sources.tables import read_table
-from homestat.streaming import latest_snapshots, stream_monthly_exports, upsert
+from homestat.streaming import latest_snapshots, read_current_state, stream_current_state, stream_monthly_exports, upsert
 from homestat.streaming.ingest import read_combined
 from tests.conftest import data_dir
 
@@ -58,3 +58,20 @@ def test_upsert_is_order_free_and_idempotent(spark):
     cols = ["ListingKey", "source_file", "MlsStatus", "ListPrice", "ModificationTimestamp"]
     assert sorted(tuple(r) for r in state.select(cols).collect()) == sorted(tuple(r) for r in once.select(cols).collect())
     assert once.count() == snaps.select("ListingKey").distinct().count()
+
+
+def test_streamed_current_state_matches_batch_merge(spark, tmp_dir):
+    base = data_dir("sf0.001")
+    table = read_table(spark, base, "mls_listings")
+    files = [r.source_file for r in table.select("source_file").distinct().collect()]
+    random.Random(9).shuffle(files)
+    landing, state, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/state", f"{tmp_dir}/ckpt"
+    half = len(files) // 2
+    for group in (files[:half], files[half:] + files[:2]):
+        (table.where(F.col("source_file").isin(group)).repartition("source_file")
+         .write.mode("append").partitionBy("source_file").parquet(landing))
+        stream_current_state(spark, landing, table.schema, state, ckpt, files_per_batch=4).awaitTermination()
+    cols = ["ListingKey", "source_file", "MlsStatus", "ListPrice", "ModificationTimestamp"]
+    got = sorted(tuple(r) for r in read_current_state(spark, state).select(cols).collect())
+    want = sorted(tuple(r) for r in latest_snapshots(combined(spark, base, "Listing")).select(cols).collect())
+    assert got == want
