@@ -25,7 +25,10 @@ from pyspark.sql import types as T
 
 WEB_MERCATOR_RADIUS = 6378137.0
 DEFAULT_CELL_DEGREES = 0.25
-BROADCAST_MAX_EDGES = 5_000_000
+BROADCAST_MAX_EDGES = 1_000_000
+# Rows without a usable point get a key outside every real cell, spread over this many
+# values (by a hash of the row) so that a shuffle join never gathers them in one task.
+KEYLESS_SPREAD = 4096
 COORDS_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 
 
@@ -125,7 +128,10 @@ def sized_index(index: DataFrame, max_edges: int = BROADCAST_MAX_EDGES) -> DataF
 def _with_candidates(df: DataFrame, index: DataFrame, lon: str, lat: str, cell: float) -> DataFrame:
     x, y = F.col(lon), F.col(lat)
     valid = x.isNotNull() & y.isNotNull() & (F.abs(x) <= 360) & (F.abs(y) <= 90)
-    keyed = df.withColumns({"_cx": F.when(valid, F.floor(x / cell)), "_cy": F.when(valid, F.floor(y / cell))})
+    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
+    spread = -F.lit(10 ** 12) - F.pmod(F.xxhash64(*hashable), F.lit(KEYLESS_SPREAD))
+    keyed = df.withColumns({"_cx": F.when(valid, F.floor(x / cell)).otherwise(F.lit(0).cast("long")),
+                            "_cy": F.when(valid, F.floor(y / cell)).otherwise(spread)})
     return keyed.join(index, ["_cx", "_cy"], "left").drop("_cx", "_cy")
 
 

@@ -105,3 +105,17 @@ def test_unknown_crs_fails(spark):
     df = spark.createDataFrame([(1, "M", "Unified", "Polygon", [[[[1.0, 2.0]]]], "t", "EPSG:2229")], POLY_SCHEMA)
     with pytest.raises(Exception, match="unsupported CRS"):
         spatial.unified_districts(df).collect()
+
+
+def test_shuffle_join_path_matches_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        index = spatial.polygon_index(spatial.unified_districts(_districts(spark)), 1.0)
+        large = spatial.sized_index(index, max_edges=0)
+        pts = _points(spark, [p for p, _ in CASES] + [(None, None)] * 20)
+        out = spatial.assign_district(pts, large, cell=1.0)
+        got = {r.id: r.DistrictName for r in out.collect()}
+        assert len(got) == len(CASES) + 20
+        assert [got[i] for i in range(len(CASES))] == [name for _, name in CASES]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
