@@ -59,3 +59,33 @@ def test_layout_without_separator_is_still_tried(spark):
     df = spark.createDataFrame([("20240105",), ("2024-01-05",)], "s string")
     got = [r.d for r in df.select(parse_mixed_dates("s", ("yyyyMMdd", "yyyy-MM-dd")).alias("d")).collect()]
     assert got == [dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 5)]
+
+
+def test_numeric_repair_matches_a_python_rule(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    plain = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+    def expected(s):
+        if s is None:
+            return None
+        t = s.strip(" ")
+        if not plain.match(t):
+            return None
+        v = float(t)
+        return None if v != v else v
+
+    pieces = st.sampled_from(["1", "25", ".", "-", "+", "e", "E", "3", " ", ",", "TBD", "N/A", "0", "9", "$"])
+    texts = st.lists(pieces, max_size=8).map("".join)
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.one_of(st.none(), texts), min_size=50, max_size=120))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        got = [r.v for r in df.select(repaired_double("s", T.StringType()).alias("v")).collect()]
+        assert got == [expected(v) for v in values]
+
+    check()

@@ -79,3 +79,14 @@ def test_exact_quantiles_match_numpy(spark, n, accuracy):
     want = np.quantile(xs, probs)
     assert np.allclose([out["a"][f"q{i}"] for i in range(6)], want, rtol=1e-12, atol=1e-12)
     assert [out["b"][f"q{i}"] for i in range(6)] == [5.0] * 6
+
+
+def test_exact_quantiles_null_key_and_hot_group(spark):
+    rng = np.random.default_rng(21)
+    hot = rng.normal(10, 3, 5000)
+    rows = [("hot", float(v)) for v in hot] + [(None, 1.0), (None, 3.0), ("cold", 2.0)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    out = {r.g: r for r in stats.exact_quantiles(df, ["g"], [0.5, 0.9], ["m", "p90"], accuracy=500).collect()}
+    assert out[None].m == 2.0 and out["cold"].p90 == 2.0
+    assert np.isclose(out["hot"].m, np.median(hot), rtol=0, atol=1e-12)
+    assert np.isclose(out["hot"].p90, np.quantile(hot, 0.9), rtol=0, atol=1e-12)
