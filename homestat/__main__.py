@@ -18,12 +18,14 @@ from homestat.session import build_session
 
 
 def jobs() -> dict:
-    """Every job function taking ``(spark, base_dir, ...)``, by name."""
+    """Every job function taking ``(spark, base_dir)`` plus optional settings, by name."""
     found = {}
     for module in (ingest, quality, market, features, rates, refresh):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "base_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = [p.name for p in params[:2]] == ["spark", "base_dir"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:])
+            if fn.__module__ == module.__name__ and not name.startswith("_") and runnable:
                 found[name] = fn
     return found
 
