@@ -502,3 +502,48 @@ j AS (SELECT c.CountyOrParish, c.month AS year_month, c.depth,
 SELECT CountyOrParish, year_month, count(*) AS listings_cut, {round_sql('quantile_cont(depth, 0.5)', 4)} AS median_cut_pct,
   {round_sql('avg(depth)', 2)} AS mean_cut_pct, {round_sql('avg(months)', 1)} AS mean_months_to_cut
 FROM j GROUP BY ALL ORDER BY CountyOrParish, year_month"""
+
+
+# Final statuses of a listing that ended without a sale.
+OFF_MARKET_STATUSES = ("Withdrawn", "Expired", "Canceled")
+
+
+def listing_outcomes(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """How listings end, per county and the month a listing first appeared in an export.
+
+    Each listing's latest snapshot (by export month, then modification time) gives its
+    outcome: closed, off market (withdrawn, expired or canceled) or still open (any other
+    status, null included).  One ``max_by`` aggregate per listing (combined map-side),
+    then one per county and month; ``sell_through_pct`` is closed listings over all.
+    """
+    snaps = cleaned(spark, base_dir, LISTING, as_of).where(F.col("ListingKey").isNotNull())
+    month = month_of_file(F.col("source_file"))
+    latest = F.struct(month.alias("m"), F.col("ModificationTimestamp").alias("t"))
+    per_listing = snaps.groupBy("ListingKey").agg(
+        F.min(month).alias("year_month"),
+        F.max_by(F.struct("CountyOrParish", "MlsStatus"), latest).alias("last"))
+    status = F.col("last.MlsStatus")
+    outcome = (per_listing.where(F.col("last.CountyOrParish").isNotNull())
+               .groupBy(F.col("last.CountyOrParish").alias("CountyOrParish"), "year_month")
+               .agg(F.count(F.lit(1)).alias("listings"), F.count_if(status == "Closed").alias("closed"),
+                    F.count_if(status.isin(*OFF_MARKET_STATUSES)).alias("off_market")))
+    return (outcome.select("CountyOrParish", "year_month", "listings", "closed", "off_market",
+                           (F.col("listings") - F.col("closed") - F.col("off_market")).alias("still_open"),
+                           pct(F.col("closed"), F.col("listings")).alias("sell_through_pct"))
+            .orderBy("CountyOrParish", "year_month"))
+
+
+LISTING_OUTCOMES_SQL = f"""WITH s AS (SELECT *,
+    substr(regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1), 1, 4) || '-' ||
+    substr(regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1), 5, 2) AS month
+  FROM ({CLEANED_LISTINGS_SQL}) WHERE ListingKey IS NOT NULL),
+k AS (SELECT ListingKey, min(month) AS year_month FROM s GROUP BY ALL),
+l AS (SELECT ListingKey, CountyOrParish, MlsStatus FROM (SELECT *, row_number() OVER (PARTITION BY ListingKey
+        ORDER BY month DESC, ModificationTimestamp DESC) AS rn FROM s) WHERE rn = 1),
+j AS (SELECT l.CountyOrParish, k.year_month, l.MlsStatus FROM l JOIN k USING (ListingKey)
+      WHERE l.CountyOrParish IS NOT NULL)
+SELECT CountyOrParish, year_month, count(*) AS listings, count(*) FILTER (WHERE MlsStatus = 'Closed') AS closed,
+  count(*) FILTER (WHERE MlsStatus IN ('Withdrawn', 'Expired', 'Canceled')) AS off_market,
+  count(*) - count(*) FILTER (WHERE MlsStatus = 'Closed') - count(*) FILTER (WHERE MlsStatus IN ('Withdrawn', 'Expired', 'Canceled')) AS still_open,
+  {pct_sql("count(*) FILTER (WHERE MlsStatus = 'Closed')", 'count(*)')} AS sell_through_pct
+FROM j GROUP BY ALL ORDER BY CountyOrParish, year_month"""

@@ -71,6 +71,7 @@ CASES = {
     "monthly_inventory": (market.monthly_inventory, market.MONTHLY_INVENTORY_SQL),
     "listing_days_to_contract": (market.listing_days_to_contract, market.LISTING_DAYS_TO_CONTRACT_SQL),
     "listing_price_cuts": (market.listing_price_cuts, market.LISTING_PRICE_CUTS_SQL),
+    "listing_outcomes": (market.listing_outcomes, market.LISTING_OUTCOMES_SQL),
 }
 # Converted Web Mercator polygons are only equal to within rounding, so points on their
 # edges may fall either way; these jobs are compared with a looser float tolerance.
