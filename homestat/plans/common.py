@@ -67,17 +67,17 @@ def monthly_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 # and the default as_of (ingest window 2024-01 .. 2026-12).  Tests compare the Spark jobs
 # with queries built from these fragments.
 
-def _date_sql(c: str) -> str:
+def date_sql(c: str) -> str:
     return (f"coalesce(try_strptime(trim({c}), '%m/%d/%Y'), try_strptime(trim({c}), '%Y-%m-%d'), "
             f"try_strptime(trim({c}), '%Y-%m-%dT%H:%M:%S'))")
 
 
-def _text_num_sql(c: str) -> str:
+def text_num_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN CASE WHEN isnan(TRY_CAST(trim({c}) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim({c}) AS DOUBLE) END END")
 
 
-def _double_sql(c: str) -> str:
+def double_sql(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 
@@ -101,13 +101,13 @@ COMBINED_LISTINGS_SQL = (f"SELECT * EXCLUDE (ListPrice_1) FROM mls_listings "
                          f"WHERE source_file IN ({_ELIGIBLE_SQL.format(feed='Listing')}) "
                          "AND PropertyType = 'Residential'")
 
-_DATE_REPLACE = ", ".join(f"{_date_sql(c)} AS {c}" for c in
+_DATE_REPLACE = ", ".join(f"{date_sql(c)} AS {c}" for c in
                           ("ListingContractDate", "PurchaseContractDate", "CloseDate", "ContractStatusChangeDate"))
-_SOLD_NUM = ", ".join([f"{_text_num_sql(c)} AS {c}" for c in ("ClosePrice", "LivingArea")]
-                      + [f"{_double_sql(c)} AS {c}" for c in ("ListPrice", "OriginalListPrice", "DaysOnMarket",
+_SOLD_NUM = ", ".join([f"{text_num_sql(c)} AS {c}" for c in ("ClosePrice", "LivingArea")]
+                      + [f"{double_sql(c)} AS {c}" for c in ("ListPrice", "OriginalListPrice", "DaysOnMarket",
                                                               "BedroomsTotal", "BathroomsTotalInteger",
                                                               "Latitude", "Longitude")])
-_LISTING_NUM = ", ".join(f"{_double_sql(c)} AS {c}" for c in
+_LISTING_NUM = ", ".join(f"{double_sql(c)} AS {c}" for c in
                          ("ClosePrice", "LivingArea", "ListPrice", "OriginalListPrice", "DaysOnMarket",
                           "BedroomsTotal", "BathroomsTotalInteger", "Latitude", "Longitude"))
 _INVALID_FLAGS = ("coalesce(ClosePrice <= 0, false) AS invalid_close_price_flag, "
@@ -145,7 +145,7 @@ FROM ({FLAGGED_SOLD_SQL}))"""
 
 CLEAN_RATES_SQL = f"""SELECT date, rate_30yr_fixed FROM (
   SELECT try_strptime(trim(observation_date), '%Y-%m-%d')::DATE AS date,
-         {_text_num_sql('MORTGAGE30US')} AS rate_30yr_fixed FROM rate_weekly)
+         {text_num_sql('MORTGAGE30US')} AS rate_30yr_fixed FROM rate_weekly)
 WHERE date IS NOT NULL AND rate_30yr_fixed IS NOT NULL"""
 MONTHLY_RATES_SQL = f"""WITH c AS ({CLEAN_RATES_SQL}),
 m AS (SELECT date_trunc('month', date)::TIMESTAMP AS m, avg(rate_30yr_fixed) AS r FROM c GROUP BY 1),
@@ -157,7 +157,7 @@ FROM spine LEFT JOIN m ON spine.m = m.m ORDER BY 1"""
 
 
 def enriched_sql(combined_sql: str, date_col: str) -> str:
-    return (f"SELECT c.*, r.rate_30yr_fixed FROM (SELECT *, strftime({_date_sql(date_col)}, '%Y-%m') AS year_month "
+    return (f"SELECT c.*, r.rate_30yr_fixed FROM (SELECT *, strftime({date_sql(date_col)}, '%Y-%m') AS year_month "
             f"FROM ({combined_sql})) c LEFT JOIN ({MONTHLY_RATES_SQL}) r ON c.year_month = r.year_month")
 
 

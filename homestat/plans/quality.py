@@ -22,9 +22,9 @@ from homestat.plans.common import (
     COMBINED_SOLD_SQL,
     FLAGGED_LISTINGS_SQL,
     FLAGGED_SOLD_SQL,
-    _date_sql,
-    _double_sql,
-    _text_num_sql,
+    date_sql,
+    double_sql,
+    text_num_sql,
     cleaned,
     combined,
     flagged,
@@ -156,14 +156,14 @@ SOLD_QUALITY_FLAGS_SQL = f"SELECT {_QUALITY_COLS} FROM ({FLAGGED_SOLD_SQL})"
 LISTINGS_QUALITY_FLAGS_SQL = f"SELECT {_QUALITY_COLS} FROM ({FLAGGED_LISTINGS_SQL})"
 DATE_COERCION_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{feed}' AS feed, '{c}' AS column_name, count(*) FILTER (WHERE trim({c}) <> '') AS raw_filled, "
-    f"count({_date_sql(c)}) AS parsed, count(*) FILTER (WHERE trim({c}) <> '') - count({_date_sql(c)}) AS newly_null "
+    f"count({date_sql(c)}) AS parsed, count(*) FILTER (WHERE trim({c}) <> '') - count({date_sql(c)}) AS newly_null "
     f"FROM ({comb})"
     for feed, comb, _, _ in _FEEDS_SQL for c in DATE_COLUMNS)
 _RAW_TEXT = {("Sold", "ClosePrice"), ("Sold", "LivingArea")}
 NUMERIC_COERCION_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{feed}' AS feed, '{c}' AS column_name, count({c}) AS raw_non_null, "
     f"count(*) FILTER (WHERE {c} IS NOT NULL AND "
-    f"({_text_num_sql(c) if (feed, c) in _RAW_TEXT else _double_sql(c)}) IS NULL) AS newly_null FROM ({comb})"
+    f"({text_num_sql(c) if (feed, c) in _RAW_TEXT else double_sql(c)}) IS NULL) AS newly_null FROM ({comb})"
     for feed, comb, _, _ in _FEEDS_SQL for c in MEASURE_COLUMNS + COORDINATE_COLUMNS)
 # A value is missing when null, NaN, or blank text; DuckDB expands COLUMNS(*) per column.
 _MISSING = ("count_if(COLUMNS(*) IS NULL OR trim(COLUMNS(*)::VARCHAR) = '' "

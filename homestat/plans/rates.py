@@ -13,7 +13,7 @@ from homestat.plans.common import (
     COMBINED_SOLD_SQL,
     FEED_RATE_DATE,
     MONTHLY_RATES_SQL,
-    _text_num_sql,
+    text_num_sql,
     clean_rates,
     combined,
     enriched_sql,
@@ -102,7 +102,7 @@ UNMATCHED_RATE_MONTHS_SQL = " UNION ALL ".join(
     f"""SELECT * FROM (SELECT '{feed}' AS feed, row_number() OVER (ORDER BY count(*) DESC, year_month NULLS LAST)::INTEGER
   AS rank, year_month, count(*) AS rows FROM ({sql}) WHERE rate_30yr_fixed IS NULL GROUP BY year_month) WHERE rank <= 10"""
     for feed, sql in _ENRICHED.items())
-MONTHLY_PRICE_RATE_TREND_SQL = f"""WITH e AS (SELECT *, {_text_num_sql('ClosePrice')} AS price FROM ({_ENRICHED['Sold']}))
+MONTHLY_PRICE_RATE_TREND_SQL = f"""WITH e AS (SELECT *, {text_num_sql('ClosePrice')} AS price FROM ({_ENRICHED['Sold']}))
 SELECT year_month, count(*) AS sales, count_if(price > 0) AS priced,
   median(CASE WHEN price > 0 THEN price END) AS median_close_price, max(rate_30yr_fixed) AS rate_30yr_fixed
 FROM e WHERE year_month IS NOT NULL GROUP BY year_month ORDER BY year_month"""
