@@ -13,10 +13,10 @@ from tests.conftest import data_dir
 BAD = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
@@ -64,3 +64,20 @@ def test_bottom_counties_rank_last_row_tenth(spark):
         tail = [r.CountyOrParish for r in stats if r.feed == feed][-10:]
         assert [r.CountyOrParish for r in rows if r.feed == feed] == tail
         assert [r["rank"] for r in rows if r.feed == feed] == list(range(1, len(tail) + 1))
+
+
+def test_row_level_jobs_do_not_shuffle_fact_rows(spark):
+    base = data_dir("sf0.01")
+    from homestat.plans import quality
+    for df in (quality.listings_quality_flags(spark, base), ingest.sold_monthly_ingest(spark, base),
+               rates.listings_rate_enrichment(spark, base)):
+        exchanges = [line for line in plan(df, "simple").splitlines() if "Exchange hashpartitioning" in line]
+        if "rate_30yr_fixed" not in df.columns:
+            assert exchanges == [], exchanges
+        else:
+            # Only the weekly rate series is aggregated by month before its broadcast.
+            assert exchanges and all("_cx" not in line for line in exchanges)
+    # Feature engineering shuffles only the polygon side, keyed by grid cell.
+    text = plan(features.sold_feature_engineering(spark, base), "simple")
+    keys = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and all("_cx" in line and "_cy" in line for line in keys), keys
