@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from homestat.plans import features, ingest, market, quality, rates
+from homestat.plans import dynamics, features, ingest, market, quality, rates
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -68,10 +68,10 @@ CASES = {
     "unmatched_rate_months": (rates.unmatched_rate_months, rates.UNMATCHED_RATE_MONTHS_SQL),
     "monthly_price_rate_trend": (rates.monthly_price_rate_trend, rates.MONTHLY_PRICE_RATE_TREND_SQL),
     "district_segment_summary": (features.district_segment_summary, features.DISTRICT_SEGMENT_SUMMARY_SQL),
-    "monthly_inventory": (market.monthly_inventory, market.MONTHLY_INVENTORY_SQL),
-    "listing_days_to_contract": (market.listing_days_to_contract, market.LISTING_DAYS_TO_CONTRACT_SQL),
-    "listing_price_cuts": (market.listing_price_cuts, market.LISTING_PRICE_CUTS_SQL),
-    "listing_outcomes": (market.listing_outcomes, market.LISTING_OUTCOMES_SQL),
+    "monthly_inventory": (dynamics.monthly_inventory, dynamics.MONTHLY_INVENTORY_SQL),
+    "listing_days_to_contract": (dynamics.listing_days_to_contract, dynamics.LISTING_DAYS_TO_CONTRACT_SQL),
+    "listing_price_cuts": (dynamics.listing_price_cuts, dynamics.LISTING_PRICE_CUTS_SQL),
+    "listing_outcomes": (dynamics.listing_outcomes, dynamics.LISTING_OUTCOMES_SQL),
 }
 # Converted Web Mercator polygons are only equal to within rounding, so points on their
 # edges may fall either way; these jobs are compared with a looser float tolerance.
