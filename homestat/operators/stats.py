@@ -145,11 +145,16 @@ def approx_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy:
     return agg.select(*keys, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy: int = 100000) -> DataFrame:
+DIRECT_LIMIT = 100_000
+
+
+def exact_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy: int | None = None) -> DataFrame:
     """Exact quantiles (linear interpolation at rank (n-1)p) with bounded memory per task.
 
     The size of the largest group picks the plan.  When no group holds more than
-    ``accuracy`` values, one ``percentile`` aggregate finishes the job.  Otherwise one pass
+    ``accuracy`` values (100,000 when not given), one ``percentile`` aggregate finishes the
+    job.  Otherwise, when not given, ``accuracy`` is chosen from the largest group so a
+    bracket holds about two million values (between 10,000 and 100,000).  Otherwise one pass
     counts each group and builds a mergeable sketch of it, and then:
 
     * a group of at most ``accuracy`` values is finished by Spark's ``percentile``, whose
@@ -166,16 +171,19 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy:
     null keys form their own group.  A bracket that misses its target rank fails the job
     instead of returning a wrong value.
     """
-    eps = 3.0 / accuracy
     probs = list(probs)
     values = values.select(F.struct(*[F.col(k) for k in keys]).alias("_key"), "value")
     out_keys, keys = keys, ["_key"]
     largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= accuracy:
+    if largest <= (accuracy or DIRECT_LIMIT):
         # Every group fits the bounded buffer: one aggregate finishes the job.
         direct = (values.groupBy(*keys).agg(F.percentile("value", probs).alias("_p"))
                   .select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]))
         return direct.select(*[F.col("_key")[k].alias(k) for k in out_keys], *names)
+    if accuracy is None:
+        # Keep each bracket near two million values while sketches stay small.
+        accuracy = int(min(DIRECT_LIMIT, max(10_000, 3 * largest // 1_000_000)))
+    eps = 3.0 / accuracy
     lo_p = [max(0.0, p - eps) for p in probs]
     hi_p = [min(1.0, p + eps) for p in probs]
     sketch = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),

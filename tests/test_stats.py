@@ -90,3 +90,11 @@ def test_exact_quantiles_null_key_and_hot_group(spark):
     assert out[None].m == 2.0 and out["cold"].p90 == 2.0
     assert np.isclose(out["hot"].m, np.median(hot), rtol=0, atol=1e-12)
     assert np.isclose(out["hot"].p90, np.quantile(hot, 0.9), rtol=0, atol=1e-12)
+
+
+def test_exact_quantiles_choose_accuracy_for_large_groups(spark):
+    rng = np.random.default_rng(5)
+    xs = rng.normal(50, 10, 120_000)
+    df = spark.createDataFrame([("g", float(v)) for v in xs], "k string, value double")
+    out = stats.exact_quantiles(df, ["k"], [0.5, 0.99], ["m", "p99"]).collect()[0]
+    assert np.allclose([out.m, out.p99], np.quantile(xs, [0.5, 0.99]), rtol=0, atol=1e-12)
