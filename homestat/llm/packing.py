@@ -45,11 +45,11 @@ class WordEncoder:
     def encode(self, raw: bytes) -> np.ndarray:
         """Ids of a text and the end id."""
         words = raw.split()
-        new = list(set(words) - self.known.keys())
+        new = [word for word in set(words) if word not in self.known]
         if new:
             if len(self.known) > MAX_CACHED_WORDS:
                 self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
             self.known.update((word, np.array(e.ids, self.kind).tobytes()) for word, e in zip(new, found))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, self.kind)
 
