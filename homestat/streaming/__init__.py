@@ -1,6 +1,6 @@
 """Incremental ingest of landed exports and the per-listing current state."""
 
-from homestat.streaming.ingest import eligible_stream, read_combined, stream_monthly_exports
+from homestat.streaming.ingest import announce, eligible_stream, read_combined, stream_monthly_exports
 from homestat.streaming.state import (
     apply_month,
     latest_snapshots,
@@ -9,5 +9,5 @@ from homestat.streaming.state import (
     upsert,
 )
 
-__all__ = ["eligible_stream", "read_combined", "stream_monthly_exports", "apply_month", "latest_snapshots",
+__all__ = ["announce", "eligible_stream", "read_combined", "stream_monthly_exports", "apply_month", "latest_snapshots",
            "read_current_state", "stream_current_state", "upsert"]

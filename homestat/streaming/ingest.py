@@ -1,19 +1,21 @@
 """Incremental ingest of monthly exports as they land, with Structured Streaming.
 
-Each landed export file becomes a micro-batch (``maxFilesPerTrigger``) in landing
-order.  Progress is recorded durably in the stream's checkpoint, and the sink is made
-idempotent so that a stop at any point followed by a restart neither loses nor repeats
-rows:
+The stream carries one small *notice* per delivered export: its name, where its rows lie and
+when it landed.  A notice is written after the delivery is complete, so each batch reads the
+exports it names whole, however many files they landed in.  A stop at any point followed by a
+restart neither loses nor repeats rows:
 
 * the combined table is partitioned by ``source_file`` and every batch is written with
   *dynamic partition overwrite*, so replaying a batch rewrites the same partitions;
-* after a batch's data is committed, its file names are appended to an ingest log kept
-  in the table folder (``_ingested``, hidden from readers); files already in the log are
-  skipped, so a re-delivered export adds nothing.
+* after a batch's data is committed, its export names are appended to an ingest log kept in
+  the table folder (``_ingested``, hidden from readers).  The first delivery of an export
+  counts; later ones are ignored, whether they come in the same batch or years after.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,40 +50,51 @@ def eligible_stream(rows: DataFrame, feed: str, as_of=None, start: str = INGEST_
     return drop_repeated_headers(out) if feed == LISTING else out
 
 
-def _writer(table_dir: str):
+NOTICE = "source_file string, path string, landed_at timestamp"
+
+
+def announce(spark: SparkSession, notices_dir: str, deliveries: list[tuple]) -> None:
+    """Tell the stream of complete deliveries: (export name, folder or file that holds its rows, landing time)."""
+    spark.createDataFrame(deliveries, NOTICE).coalesce(1).write.mode("append").parquet(notices_dir)
+
+
+def _writer(schema: T.StructType, feed: str, table_dir: str, as_of):
     table_dir = table_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = ingested_files(spark, table_dir)
-        fresh = batch if done is None else batch.join(F.broadcast(done), "source_file", "left_anti")
-        fresh = fresh.persist()
-        try:
-            (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("source_file").parquet(table_dir))
-            (fresh.select("source_file").distinct().withColumn("batch_id", F.lit(batch_id).cast(T.LongType()))
-             .write.mode("append").parquet(f"{table_dir}/{LOG_FOLDER}"))
-        finally:
-            fresh.unpersist()
+        fresh = batch if done is None else batch.join(done, "source_file", "left_anti")
+        first = fresh.groupBy("source_file").agg(F.min_by("path", F.struct("landed_at", "path")).alias("path"))
+        names: dict[str, list[str]] = {}
+        for notice in first.collect():  # one row per export of this batch
+            names.setdefault(notice["path"], []).append(notice["source_file"])
+        if not names:
+            return
+        parts = [spark.read.schema(schema).parquet(path).where(F.col("source_file").isin(exports))
+                 for path, exports in names.items()]
+        (eligible_stream(reduce(DataFrame.unionByName, parts), feed, as_of)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table_dir))
+        log = [(name, batch_id) for exports in names.values() for name in exports]
+        (spark.createDataFrame(log, "source_file string, batch_id long").coalesce(1)
+         .write.mode("append").parquet(f"{table_dir}/{LOG_FOLDER}"))
 
     return write_batch
 
 
-def stream_monthly_exports(spark: SparkSession, landing_dir: str, schema: T.StructType, feed: str,
+def stream_monthly_exports(spark: SparkSession, notices_dir: str, schema: T.StructType, feed: str,
                            table_dir: str, checkpoint_dir: str, as_of=None, files_per_batch: int = 1,
                            available_now: bool = True) -> StreamingQuery:
-    """Start ingesting landed Parquet exports of ``feed`` into the combined table at ``table_dir``.
+    """Start ingesting the Parquet exports of ``feed`` announced in ``notices_dir`` into the table at ``table_dir``.
 
-    ``schema`` is the export layout (the stream does not infer it).  With
-    ``available_now`` the query processes what has landed and stops; otherwise it keeps
-    polling the landing folder.
+    ``schema`` is the export layout (the stream does not infer it).  With ``available_now`` the
+    query processes what has landed and stops; otherwise it keeps polling for notices, of which
+    it takes ``files_per_batch`` files at a time.
     """
-    # Exports may land years apart (backfills), so no file is ignored for its age.
-    rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", "36500d").parquet(landing_dir))
-    query = (eligible_stream(rows, feed, as_of).writeStream
-             .foreachBatch(_writer(table_dir))
-             .option("checkpointLocation", checkpoint_dir))
+    # Exports may land years apart (backfills), so no notice is ignored for its age.
+    notices = (spark.readStream.schema(NOTICE).option("maxFilesPerTrigger", files_per_batch)
+               .option("maxFileAge", "36500d").parquet(notices_dir))
+    query = notices.writeStream.foreachBatch(_writer(schema, feed, table_dir, as_of)).option("checkpointLocation", checkpoint_dir)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
     return query.start()
 

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import random
+import shutil
 
 from pyspark.sql import functions as F
 
 from homestat.plans.common import combined
 from homestat.sources.tables import read_table
-from homestat.streaming import latest_snapshots, read_current_state, stream_current_state, stream_monthly_exports, upsert
+from homestat.streaming import announce, latest_snapshots, read_current_state, stream_current_state, stream_monthly_exports, upsert
 from homestat.streaming.ingest import read_combined
 from tests.conftest import data_dir
 
 
-def _land(spark, base, landing, files):
-    table = read_table(spark, base, "mls_sold")
-    (table.where(F.col("source_file").isin(files)).repartition("source_file")
-     .write.mode("append").partitionBy("source_file").parquet(landing))
+def _deliver(spark, base, folder, notices, files, parts=1):
+    """Land each export in a folder of its own, in ``parts`` files, and then announce it."""
+    table, landed = read_table(spark, base, "mls_sold"), []
+    for name in files:
+        path = f"{folder}/{len(os.listdir(folder)) if os.path.isdir(folder) else 0}"
+        table.where(F.col("source_file") == name).repartition(parts).write.parquet(path)
+        landed.append((name, path, dt.datetime(2025, 1, 1)))
+    announce(spark, notices, landed)
 
 
 def _rows(df):
@@ -30,9 +36,11 @@ def test_stream_restart_replay_and_redelivery(spark, tmp_dir):
     schema = read_table(spark, base, "mls_sold").schema
     files = [r.file_name for r in read_table(spark, base, "feed_files").where("feed = 'Sold'")
              .orderBy("landed_at").collect()]
-    landing, table, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/table", f"{tmp_dir}/ckpt"
-    _land(spark, base, landing, files[:5])
-    stream_monthly_exports(spark, landing, schema, "Sold", table, ckpt, files_per_batch=2).awaitTermination()
+    landing, notices, table, ckpt = (f"{tmp_dir}/{name}" for name in ("landing", "notices", "table", "ckpt"))
+    # The first export is delivered twice before the first run, and exports come in several files.
+    _deliver(spark, base, landing, notices, [files[0], files[0]], parts=3)
+    _deliver(spark, base, landing, notices, files[:5], parts=2)
+    stream_monthly_exports(spark, notices, schema, "Sold", table, ckpt).awaitTermination()
     # Simulate a stop after the last batch wrote its data but before it was committed:
     # the restarted query replays that batch.
     commits = sorted(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
@@ -41,8 +49,10 @@ def test_stream_restart_replay_and_redelivery(spark, tmp_dir):
     crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    _land(spark, base, landing, files[5:] + files[:1])
-    stream_monthly_exports(spark, landing, schema, "Sold", table, ckpt, files_per_batch=3).awaitTermination()
+    shutil.rmtree(f"{table}/_ingested")  # the stop came before the log was written, too
+    _deliver(spark, base, landing, notices, files[5:8])
+    announce(spark, notices, [(f, f"{base}/mls_sold.parquet", dt.datetime(2026, 1, 1)) for f in files[8:] + files[:1]])
+    stream_monthly_exports(spark, notices, schema, "Sold", table, ckpt, files_per_batch=3).awaitTermination()
     got = read_combined(spark, table, schema.names)
     assert _rows(got) == _rows(combined(spark, base, "Sold"))
 
