@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 # Layouts accepted in the lifecycle date columns of the MLS exports, tried in this order.
 # Parsing is strict: impossible dates (2/30/2024, month 13, 00/00/0000) give null.
 DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss")
+# The one layout with a time of day.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,10 +37,14 @@ def parse_mixed_dates(c: Column | str, formats=DATE_FORMATS) -> Column:
     text = F.trim(_col(c))
     tries = []
     for fmt in formats:
-        attempt = F.try_to_timestamp(text, F.lit(fmt))
+        if "H" in fmt:
+            # Cast straight to a time without zone: a session zone's daylight-saving gap must not shift it.
+            attempt = F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
+        else:
+            attempt = F.try_to_date(text, fmt).cast("timestamp_ntz")
         need = _required_literal(fmt)
         tries.append(F.when(F.instr(text, need) > 0, attempt) if need else attempt)
-    return F.coalesce(*tries).cast(T.TimestampNTZType())
+    return F.coalesce(*tries)
 
 
 def coerce_date_column(c: Column | str, data_type: T.DataType, formats=DATE_FORMATS) -> Column:

@@ -89,3 +89,14 @@ def test_numeric_repair_matches_a_python_rule(spark):
         assert got == [expected(v) for v in values]
 
     check()
+
+
+def test_dates_do_not_pass_through_the_session_time_zone(spark):
+    texts = ["2024-03-10T02:30:00", "3/10/2024", "2024-03-10", "2024-02-30T00:00:00", "2024-03-10T25:00:00"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_mixed_dates("t").cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r[0] for r in rows] == ["2024-03-10 02:30:00", "2024-03-10 00:00:00", "2024-03-10 00:00:00", None, None]
