@@ -11,7 +11,7 @@ from homestat.functions.dates import days_between, month_key
 from homestat.functions.numeric import pct, round_half_even
 from homestat.operators import stats
 from homestat.plans.common import CLEANED_LISTINGS_SQL, CLEANED_SOLD_SQL, cleaned, pct_sql, round_sql
-from homestat.sources.monthly import month_of_file
+from homestat.sources.monthly import INGEST_START, last_complete_month, month_of_file
 from homestat.sources.tables import LISTING, SOLD
 
 
@@ -23,10 +23,11 @@ def monthly_inventory(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
     """Available listings per snapshot month and county beside that month's closed sales.
 
     ``active_listings`` counts distinct listings whose snapshot in the month's listing
-    export is Active or Coming Soon; ``closed_sales`` counts sold rows closing in that
-    month; ``months_of_supply`` is their ratio (null without sales).  Both sides are
-    aggregated first and then combined with a union and a second aggregate, so no join of
-    fact rows is needed.
+    export is Active or Coming Soon; ``closed_sales`` counts distinct listings that closed in
+    that month; ``months_of_supply`` is their ratio (null without sales).  Months lie within the
+    ingest window; where no listing export was loaded, inventory and supply are unknown (null).
+    Both sides are aggregated first and then combined with a union and a second aggregate, so
+    no join of fact rows is needed.
     """
     listings = cleaned(spark, base_dir, LISTING, as_of)
     sold = cleaned(spark, base_dir, SOLD, as_of)
@@ -35,12 +36,15 @@ def monthly_inventory(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
               .groupBy(month_of_file(F.col("source_file")).alias("year_month"), county)
               .agg(F.count_distinct("ListingKey").alias("active_listings"))
               .withColumn("closed_sales", F.lit(0).cast("bigint")))
-    closed = (sold.where(county.isNotNull() & F.col("CloseDate").isNotNull())
+    closed = (sold.where(county.isNotNull() & month_key("CloseDate").between(INGEST_START, last_complete_month(as_of)))
               .groupBy(month_key("CloseDate").alias("year_month"), county)
-              .agg(F.count(F.lit(1)).alias("closed_sales"))
+              .agg(F.count_distinct("ListingKey").alias("closed_sales"))
               .withColumn("active_listings", F.lit(0).cast("bigint")))
     both = active.unionByName(closed).groupBy("year_month", "CountyOrParish").agg(
         F.sum("active_listings").alias("active_listings"), F.sum("closed_sales").alias("closed_sales"))
+    loaded = listings.select(month_of_file(F.col("source_file")).alias("year_month"), F.lit(True).alias("loaded")).distinct()
+    both = (both.join(loaded, "year_month", "left")
+            .withColumn("active_listings", F.when(F.col("loaded"), F.col("active_listings"))))
     supply = F.try_divide(F.col("active_listings").cast("double"), F.col("closed_sales").cast("double"))
     return (both.select("year_month", "CountyOrParish", "active_listings", "closed_sales",
                         round_half_even(supply, 2).alias("months_of_supply"))
@@ -53,10 +57,16 @@ MONTHLY_INVENTORY_SQL = f"""WITH a AS (
          CountyOrParish, count(DISTINCT ListingKey) AS active_listings, 0 AS closed_sales
   FROM ({CLEANED_LISTINGS_SQL}) WHERE CountyOrParish IS NOT NULL AND MlsStatus IN ('Active', 'Coming Soon')
   GROUP BY ALL),
-c AS (SELECT strftime(CloseDate, '%Y-%m') AS year_month, CountyOrParish, 0 AS active_listings, count(*) AS closed_sales
-  FROM ({CLEANED_SOLD_SQL}) WHERE CountyOrParish IS NOT NULL AND CloseDate IS NOT NULL GROUP BY ALL),
-u AS (SELECT year_month, CountyOrParish, sum(active_listings) AS active_listings, sum(closed_sales) AS closed_sales
-  FROM (SELECT * FROM a UNION ALL BY NAME SELECT * FROM c) GROUP BY ALL)
+c AS (SELECT strftime(CloseDate, '%Y-%m') AS year_month, CountyOrParish, 0 AS active_listings,
+    count(DISTINCT ListingKey) AS closed_sales
+  FROM ({CLEANED_SOLD_SQL}) WHERE CountyOrParish IS NOT NULL
+    AND strftime(CloseDate, '%Y-%m') BETWEEN '2024-01' AND '2026-12' GROUP BY ALL),
+loaded AS (SELECT DISTINCT substr(regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1), 1, 4) || '-' ||
+  substr(regexp_extract(source_file, '(\\d{{6}})\\.[A-Za-z]+$', 1), 5, 2) AS year_month FROM ({CLEANED_LISTINGS_SQL})),
+u AS (SELECT year_month, CountyOrParish,
+    CASE WHEN year_month IN (SELECT year_month FROM loaded) THEN sum(active_listings) END AS active_listings,
+    sum(closed_sales) AS closed_sales
+  FROM (SELECT * FROM a UNION ALL BY NAME SELECT * FROM c) GROUP BY year_month, CountyOrParish)
 SELECT year_month, CountyOrParish, active_listings, closed_sales,
   {round_sql('active_listings::DOUBLE / NULLIF(closed_sales, 0)::DOUBLE', 2)} AS months_of_supply
 FROM u ORDER BY year_month, CountyOrParish"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homestat.operators import spatial, stats
 from homestat.operators.features import FEATURE_COLUMNS
 from homestat.operators.market import representative_sample, segment_summary, top_segments
-from homestat.operators.profiling import value_counts
+from homestat.operators.profiling import flag_summary, value_counts
 from homestat.plans.common import (
     CLEANED_SOLD_SQL,
     ENGINEERED_SOLD_SQL,
@@ -50,6 +50,20 @@ def feature_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
     return moments.join(medians, "feature", "left").select("feature", "min", "max", "mean", "median")
 
 
+ENGINEERED_FLAGS = ("invalid_original_list_price_flag", "invalid_listing_to_contract_flag", "invalid_contract_to_close_flag")
+
+
+def engineered_flag_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Count and share of sold rows raising each flag that feature engineering adds."""
+    return flag_summary(engineered(spark, base_dir, as_of), ENGINEERED_FLAGS, SOLD).drop("feed")
+
+
+ENGINEERED_FLAG_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS flag, count(*) FILTER ({name}) AS flagged, count(*) AS rows, "
+    f"{pct_sql(f'count(*) FILTER ({name})', 'count(*)')} AS flagged_pct FROM ({ENGINEERED_SOLD_SQL})"
+    for name in ENGINEERED_FLAGS)
+
+
 def close_month_counts(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Sold rows per close month (YYYYMM); rows without a close date form their own group."""
     return value_counts(engineered(spark, base_dir, as_of), "YrMo", order="key")
