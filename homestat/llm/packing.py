@@ -23,7 +23,7 @@ from homestat.llm.learning import saved
 from homestat.sources.tables import read_table
 
 DIMENSIONS, BITS = 4, 15
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
