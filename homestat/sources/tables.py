@@ -9,6 +9,7 @@ LISTINGS_TABLE = "mls_listings"
 RATE_TABLE = "rate_weekly"
 DISTRICT_TABLE = "school_districts"
 MANIFEST_TABLE = "feed_files"
+HISTORY_TABLE = "mls_status_history"
 
 SOLD = "Sold"
 LISTING = "Listing"

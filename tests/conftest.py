@@ -10,7 +10,7 @@ import pytest
 
 from homestat.session import build_session
 
-TABLES = ("mls_sold", "mls_listings", "rate_weekly", "school_districts", "feed_files")
+TABLES = ("mls_sold", "mls_listings", "rate_weekly", "school_districts", "feed_files", "mls_status_history")
 
 
 def data_dir(scale: str) -> str:

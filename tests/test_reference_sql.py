@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from homestat.plans import dynamics, features, ingest, market, quality, rates
+from homestat.plans import dynamics, features, ingest, market, quality, rates, relisting, sales
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -50,6 +50,7 @@ CASES = {
     "year_built_counts": (market.year_built_counts, market.YEAR_BUILT_COUNTS_SQL),
     "sold_feature_engineering": (features.sold_feature_engineering, features.SOLD_FEATURE_ENGINEERING_SQL),
     "feature_summary": (features.feature_summary, features.FEATURE_SUMMARY_SQL),
+    "engineered_flag_summary": (features.engineered_flag_summary, features.ENGINEERED_FLAG_SUMMARY_SQL),
     "close_month_counts": (features.close_month_counts, features.CLOSE_MONTH_COUNTS_SQL),
     "segment_summary_by_property_type": (features.segment_summary_by_property_type,
                                          features.SEGMENT_BY_PROPERTY_TYPE_SQL),
@@ -72,6 +73,9 @@ CASES = {
     "listing_days_to_contract": (dynamics.listing_days_to_contract, dynamics.LISTING_DAYS_TO_CONTRACT_SQL),
     "listing_price_cuts": (dynamics.listing_price_cuts, dynamics.LISTING_PRICE_CUTS_SQL),
     "listing_outcomes": (dynamics.listing_outcomes, dynamics.LISTING_OUTCOMES_SQL),
+    "agent_market_share": (sales.agent_market_share, sales.AGENT_MARKET_SHARE_SQL),
+    "sold_listing_reconciliation": (sales.sold_listing_reconciliation, sales.SOLD_LISTING_RECONCILIATION_SQL),
+    "listing_relist_detection": (relisting.listing_relist_detection, relisting.LISTING_RELIST_DETECTION_SQL),
 }
 # Converted Web Mercator polygons are only equal to within rounding, so points on their
 # edges may fall either way; these jobs are compared with a looser float tolerance.
