@@ -1,14 +1,13 @@
 """Market measures over cleaned feeds: price centre, days on market, sale-to-list, price
 changes, county and segment summaries, and the headline answers.
 
-Global measures are written as *parts*: aggregate expressions plus final expressions over
-their results.  A report runs one part on its own; the headline answers fuse several
-parts into a single aggregate, so the table is scanned once.
+Global measures are written as *parts*: aggregates, measures that need exact quantiles, and
+final expressions over their results.  A report runs one part on its own; the headline
+answers run several parts together, in the same two passes over the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,36 +18,25 @@ from homestat.functions.numeric import pct, round_half_even
 from homestat.operators import stats
 
 
+QUANTILES = (0.5, 0.75, 0.95)
+
+
 @dataclass
 class Part:
-    """Aggregates to compute and named final values derived from them.
-
-    A final may also be a function of the input DataFrame returning a column; exact
-    quantiles use this to arrive as uncorrelated scalar subqueries.
-    """
+    """Aggregates, measures whose exact ``QUANTILES`` are needed, and named final values derived from both."""
     aggs: list[Column] = field(default_factory=list)
-    finals: dict[str, Column | Callable[[DataFrame], Column]] = field(default_factory=dict)
-
-    def columns(self, df: DataFrame) -> dict[str, Column]:
-        return {n: (c(df) if callable(c) else c) for n, c in self.finals.items()}
+    measures: dict[str, Column] = field(default_factory=dict)
+    finals: dict[str, Column] = field(default_factory=dict)
 
     def run(self, df: DataFrame, leading: dict[str, Column] | None = None) -> DataFrame:
-        leading = leading or {}
-        return df.agg(*self.aggs).select(*[c.alias(n) for n, c in leading.items()],
-                                         *[c.alias(n) for n, c in self.columns(df).items()])
-
+        named = (leading or {}) | self.finals
+        return _one_row(df, [self]).select(*[c.alias(n) for n, c in named.items()])
 
-def quantile_of(value: Column, probs, names) -> Callable[[DataFrame], dict[str, Column]]:
-    """Exact quantiles of ``value`` over a whole DataFrame, as scalar-subquery columns."""
-    built: dict[int, dict[str, Column]] = {}
 
-    def build(df: DataFrame) -> dict[str, Column]:
-        if id(df) not in built:
-            vals = df.select(F.lit(0).alias("_g"), value.alias("value")).where(F.col("value").isNotNull())
-            q = stats.exact_quantiles(vals, ["_g"], probs, names)
-            built[id(df)] = {n: q.select(n).scalar() for n in names}
-        return built[id(df)]
-    return build
+def _one_row(df: DataFrame, parts: list[Part]) -> DataFrame:
+    aggs = [a for part in parts for a in part.aggs]
+    measures = {name: value for part in parts for name, value in part.measures.items()}
+    return stats.summarise(df, [], aggs, measures, QUANTILES) if measures else df.agg(*aggs)
 
 
 def _c(name: str) -> Column:
@@ -60,10 +48,9 @@ def price_center_part(price: str, positive_only: bool, p: str = "pc") -> Part:
     v = F.col(quote(price))
     if positive_only:
         v = F.when(v > 0, v)
-    med = quantile_of(v, [0.5], ["m"])
     return Part(
-        [F.count(v).alias(f"{p}_n"), F.avg(v).alias(f"{p}_mean")],
-        {"values": _c(f"{p}_n"), "median": lambda df: round_half_even(med(df)["m"], 2),
+        [F.count(v).alias(f"{p}_n"), F.avg(v).alias(f"{p}_mean")], {f"{p}_q": v},
+        {"values": _c(f"{p}_n"), "median": round_half_even(_c(f"{p}_q")[0], 2),
          "mean": round_half_even(_c(f"{p}_mean"), 2)})
 
 
@@ -73,11 +60,10 @@ def days_on_market_part(non_negative: bool, p: str = "dom") -> Part:
     if non_negative:
         v = F.when(v >= 0, v)
     r1 = lambda x: round_half_even(x, 1)
-    q = quantile_of(v, [0.5, 0.75, 0.95], ["q50", "q75", "q95"])
+    q = _c(f"{p}_q")
     return Part(
-        [F.count(v).alias(f"{p}_n"), F.avg(v).alias(f"{p}_mean")],
-        {"values": _c(f"{p}_n"), "median": lambda df: r1(q(df)["q50"]), "mean": r1(_c(f"{p}_mean")),
-         "p75": lambda df: r1(q(df)["q75"]), "p95": lambda df: r1(q(df)["q95"])})
+        [F.count(v).alias(f"{p}_n"), F.avg(v).alias(f"{p}_mean")], {f"{p}_q": v},
+        {"values": _c(f"{p}_n"), "median": r1(q[0]), "mean": r1(_c(f"{p}_mean")), "p75": r1(q[1]), "p95": r1(q[2])})
 
 
 def sale_to_list_part(p: str = "stl") -> Part:
@@ -85,12 +71,11 @@ def sale_to_list_part(p: str = "stl") -> Part:
     both = (F.col("ClosePrice") > 0) & (F.col("ListPrice") > 0)
     ratio = F.when(both, F.col("ClosePrice") / F.col("ListPrice"))
     n = _c(f"{p}_n")
-    med = quantile_of(ratio, [0.5], ["m"])
     return Part(
         [F.count(ratio).alias(f"{p}_n"), F.count_if(ratio > 1).alias(f"{p}_above"),
-         F.count_if(ratio < 1).alias(f"{p}_below"), F.count_if(ratio == 1).alias(f"{p}_at")],
+         F.count_if(ratio < 1).alias(f"{p}_below"), F.count_if(ratio == 1).alias(f"{p}_at")], {f"{p}_q": ratio},
         {"pairs": n, "pct_above": pct(_c(f"{p}_above"), n), "pct_below": pct(_c(f"{p}_below"), n),
-         "pct_at": pct(_c(f"{p}_at"), n), "median_ratio_pct": lambda df: round_half_even(med(df)["m"] * 100, 2)})
+         "pct_at": pct(_c(f"{p}_at"), n), "median_ratio_pct": round_half_even(_c(f"{p}_q")[0] * 100, 2)})
 
 
 def price_change_part(p: str = "chg", band: float = 0.5) -> Part:
@@ -99,12 +84,11 @@ def price_change_part(p: str = "chg", band: float = 0.5) -> Part:
     change = F.when(both, (F.col("ListPrice") - F.col("OriginalListPrice")) / F.col("OriginalListPrice") * 100)
     n = _c(f"{p}_n")
     reduced, increased = F.count_if(change < -band), F.count_if(change > band)
-    med = quantile_of(change, [0.5], ["m"])
     return Part(
-        [F.count(change).alias(f"{p}_n"), reduced.alias(f"{p}_red"), increased.alias(f"{p}_inc")],
+        [F.count(change).alias(f"{p}_n"), reduced.alias(f"{p}_red"), increased.alias(f"{p}_inc")], {f"{p}_q": change},
         {"pairs": n, "pct_reduced": pct(_c(f"{p}_red"), n), "pct_increased": pct(_c(f"{p}_inc"), n),
          "pct_unchanged": pct(n - _c(f"{p}_red") - _c(f"{p}_inc"), n),
-         "median_change": lambda df: round_half_even(med(df)["m"], 4)})
+         "median_change": round_half_even(_c(f"{p}_q")[0], 4)})
 
 
 def conformance_part(column: str = "PropertyType", value: str = "Residential", p: str = "cf") -> Part:
@@ -113,7 +97,7 @@ def conformance_part(column: str = "PropertyType", value: str = "Residential", p
     rows = _c(f"{p}_rows")
     return Part(
         [F.count(F.lit(1)).alias(f"{p}_rows"), F.count_if(c == F.lit(value)).alias(f"{p}_match"),
-         F.bool_and(F.when(c.isNotNull(), c == F.lit(value))).alias(f"{p}_all")],
+         F.bool_and(F.when(c.isNotNull(), c == F.lit(value))).alias(f"{p}_all")], {},
         {"all_residential": F.coalesce(_c(f"{p}_all"), F.lit(True)),
          "residential_share_pct": pct(_c(f"{p}_match"), rows),
          "non_residential_rows": rows - _c(f"{p}_match")})
@@ -121,18 +105,17 @@ def conformance_part(column: str = "PropertyType", value: str = "Residential", p
 
 def inverted_dates_part(p: str = "inv") -> Part:
     """Rows whose close date precedes the listing contract date (both parsed)."""
-    return Part([F.count_if(F.col("CloseDate") < F.col("ListingContractDate")).alias(f"{p}_n")],
+    return Part([F.count_if(F.col("CloseDate") < F.col("ListingContractDate")).alias(f"{p}_n")], {},
                 {"inverted_rows": _c(f"{p}_n")})
 
 
 def fuse(df: DataFrame, parts: dict[str, Part]) -> DataFrame:
-    """Run several parts as one aggregate (one scan of ``df``).
+    """Run several parts together, reading ``df`` once, or twice if any needs quantiles.
 
     Returns one row; the final ``name`` of the part under ``key`` becomes ``key__name``.
     """
-    aggs = [a for part in parts.values() for a in part.aggs]
-    finals = [c.alias(f"{key}__{n}") for key, part in parts.items() for n, c in part.columns(df).items()]
-    return df.agg(*aggs).select(*finals)
+    finals = [c.alias(f"{key}__{n}") for key, part in parts.items() for n, c in part.finals.items()]
+    return _one_row(df, list(parts.values())).select(*finals)
 
 
 def metric_table(one_row: DataFrame, metrics: list[tuple[str, str]]) -> DataFrame:
@@ -150,15 +133,13 @@ def county_price_stats(df: DataFrame, price: str, positive_only: bool, feed: str
     v = F.col(quote(price))
     if positive_only:
         v = F.when(v > 0, v)
-    county = F.col("CountyOrParish")
-    rows = df.where(county.isNotNull())
-    per_county = rows.groupBy(county).agg(F.count(v).alias("transactions"), F.avg(v).alias("_mean"))
-    values = rows.select("CountyOrParish", v.alias("value")).where(F.col("value").isNotNull())
-    medians = stats.exact_quantiles(values, ["CountyOrParish"], [0.5], ["_median"])
-    return (per_county.join(medians, "CountyOrParish", "left")
-            .select(F.lit(feed).alias("feed"), "CountyOrParish", "transactions",
-                    round_half_even(F.col("_median"), 0).alias("median_price"),
-                    round_half_even(F.col("_mean"), 0).alias("mean_price"), "_median"))
+    rows = df.where(F.col("CountyOrParish").isNotNull())
+    found = stats.summarise(rows, ["CountyOrParish"], [F.count(v).alias("transactions"), F.avg(v).alias("_mean")],
+                            {"_q": v}, [0.5])
+    median = F.col("_q")[0]
+    return found.select(F.lit(feed).alias("feed"), "CountyOrParish", "transactions",
+                        round_half_even(median, 0).alias("median_price"),
+                        round_half_even(F.col("_mean"), 0).alias("mean_price"), median.alias("_median"))
 
 
 def rank_counties(stats: DataFrame, k: int = 10, bottom: bool = False) -> DataFrame:
@@ -180,48 +161,25 @@ def rank_counties(stats: DataFrame, k: int = 10, bottom: bool = False) -> DataFr
             .orderBy("feed", "rank"))
 
 
-SEGMENT_MEASURES = ("record_count", "median_close_price", "median_price_per_sqft", "avg_days_on_market",
-                    "avg_price_ratio")
-
-
-def _segment_aggs() -> list[Column]:
-    return [F.count("ClosePrice").alias("record_count"), F.avg("DaysOnMarket").alias("avg_days_on_market"),
-            F.avg("price_ratio").alias("avg_price_ratio")]
-
-
-def _segment_medians(df: DataFrame, key: str) -> DataFrame:
-    """Exact medians of close price and price per square foot per ``key`` (null key kept)."""
-    items = F.array(F.struct(F.lit("c").alias("m"), F.col("ClosePrice").alias("value")),
-                    F.struct(F.lit("s").alias("m"), F.col("price_per_sqft").alias("value")))
-    values = df.select(F.col(quote(key)), F.inline(items)).where(F.col("value").isNotNull())
-    q = stats.exact_quantiles(values.withColumnRenamed(key, "_k"), ["_k", "m"], [0.5], ["q"])
-    return q.groupBy("_k").agg(F.max(F.when(F.col("m") == "c", F.col("q"))).alias("median_close_price"),
-                               F.max(F.when(F.col("m") == "s", F.col("q"))).alias("median_price_per_sqft"))
-
-
-def _with_medians(per_key: DataFrame, df: DataFrame, key: str) -> DataFrame:
-    medians = _segment_medians(df, key)
-    joined = per_key.join(medians, per_key[quote(key)].eqNullSafe(medians["_k"]), "left")
-    return joined.select(per_key[quote(key)].alias(key), *SEGMENT_MEASURES)
+def _segments(df: DataFrame, key: str) -> DataFrame:
+    """Measures of :func:`segment_summary` per value of ``key``, and ``_rows``, the rows of each."""
+    found = stats.summarise(df, [key], [F.count(F.lit(1)).alias("_rows"), F.count("ClosePrice").alias("record_count"),
+                                        F.avg("DaysOnMarket").alias("avg_days_on_market"),
+                                        F.avg("price_ratio").alias("avg_price_ratio")],
+                            {"_price": F.col("ClosePrice"), "_sqft": F.col("price_per_sqft")}, [0.5])
+    return found.select(quote(key), "record_count", F.col("_price")[0].alias("median_close_price"),
+                        F.col("_sqft")[0].alias("median_price_per_sqft"), "avg_days_on_market", "avg_price_ratio", "_rows")
 
 
 def segment_summary(df: DataFrame, key: str) -> DataFrame:
     """Per value of ``key`` (null forms its own group): priced rows, medians and means."""
-    per_key = df.groupBy(F.col(quote(key))).agg(*_segment_aggs())
-    return _with_medians(per_key, df, key).orderBy(F.desc("record_count"), F.asc_nulls_last(quote(key)))
+    return _segments(df, key).drop("_rows").orderBy(F.desc("record_count"), F.asc_nulls_last(quote(key)))
 
 
 def top_segments(df: DataFrame, key: str, n: int = 15) -> DataFrame:
-    """Summaries of the ``n`` non-null ``key`` values with most rows, by median price.
-
-    Ranking and summary come from one aggregate (row count rides along), then a top-k
-    over the small per-key result.
-    """
-    k = F.col(quote(key))
-    per_key = df.where(k.isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias("_rows"), *_segment_aggs())
-    top = per_key.orderBy(F.desc("_rows"), F.asc(quote(key))).limit(n).drop("_rows")
-    chosen = df.join(F.broadcast(top.select(quote(key))), key, "left_semi")
-    return (_with_medians(top, chosen, key)
+    """Summaries of the ``n`` non-null ``key`` values with most rows, by median price."""
+    found = _segments(df.where(F.col(quote(key)).isNotNull()), key)
+    return (top_k(found, [F.desc("_rows"), F.asc(quote(key))], n).drop("_rows")
             .orderBy(F.desc_nulls_last("median_close_price"), F.asc(quote(key))))
 
 

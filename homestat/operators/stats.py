@@ -1,8 +1,8 @@
 """Distribution statistics: summaries, quantile trims, equal-width histograms, box plots.
 
 Exact quantiles interpolate linearly at rank (n-1)p (the rule of NumPy and DuckDB's
-``quantile_cont``) and are computed by ``exact_quantiles`` with bounded memory per task,
-so a group holding a large share of the rows is never gathered whole into one task.
+``quantile_cont``) and are computed by ``summarise`` in two passes with bounded memory per
+task, so a group holding a large share of the rows is never gathered whole into one task.
 ``approx_quantiles`` uses mergeable sketches (``percentile_approx``) whose size does not
 depend on the data, for dashboards at scale.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from homestat.functions.flags import quote
 from homestat.functions.numeric import repaired_double, round_half_even
+from homestat.sources.files import saved
 
 
 def long_values(df: DataFrame, columns, keys: dict[str, str] | None = None) -> DataFrame:
@@ -47,33 +48,26 @@ SUMMARY_PROBS = (0.5, 0.25, 0.75, 0.95)
 
 
 def numeric_summary(df: DataFrame, columns, feed: str) -> DataFrame:
-    """Count, mean, median, sample std, min, p25, p75, p95, max (2 dp) and skewness (4 dp).
-
-    One wide aggregate over the table: every statistic of every column in a single scan.
-    """
+    """Count, mean, median, sample std, min, p25, p75, p95, max (2 dp) and skewness (4 dp) of each column."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     present = [c for c in columns if c in types]
+    values = df.select(*[repaired_double(quote(c), types[c]).alias(f"v{i}") for i, c in enumerate(present)])
     aggs = []
-    for i, c in enumerate(present):
-        v = repaired_double(quote(c), types[c])
-        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"), F.stddev_samp(v).alias(f"_sd{i}"),
-                 F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"), F.skewness(v).alias(f"_sk{i}")]
-    agg = df.agg(*aggs)
+    for i in range(len(present)):
+        v = F.col(f"v{i}")
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}"),
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"), F.skewness(v).alias(f"sk{i}")]
+    row = summarise(values, [], aggs, {f"q{i}": F.col(f"v{i}") for i in range(len(present))}, SUMMARY_PROBS)
     r2 = lambda x: round_half_even(x, 2)
     structs = []
     for i, c in enumerate(present):
+        n, q, lo, hi = (F.col(f"{name}{i}") for name in ("n", "q", "lo", "hi"))
         structs.append(F.struct(
-            F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
-            r2(F.col(f"_mean{i}")).alias("mean"), r2(F.col(f"_sd{i}")).alias("std"),
-            r2(F.col(f"_lo{i}")).alias("min"), r2(F.col(f"_hi{i}")).alias("max"),
-            round_half_even(adjusted_skewness(F.col(f"_n{i}"), F.col(f"_sk{i}"), F.col(f"_lo{i}"),
-                                              F.col(f"_hi{i}")), 4).alias("skewness")))
-    moments = agg.select(F.inline(F.array(*structs)))
-    quants = exact_quantiles(long_values(df, present), ["column_name"], SUMMARY_PROBS, ["_q50", "_q25", "_q75", "_q95"])
-    out = moments.join(quants, "column_name", "left")
-    return out.select(F.lit(feed).alias("feed"), "column_name", "count", "mean", r2(F.col("_q50")).alias("median"),
-                      "std", "min", r2(F.col("_q25")).alias("p25"), r2(F.col("_q75")).alias("p75"),
-                      r2(F.col("_q95")).alias("p95"), "max", "skewness")
+            F.lit(feed).alias("feed"), F.lit(c).alias("column_name"), n.alias("count"),
+            r2(F.col(f"mean{i}")).alias("mean"), r2(q[0]).alias("median"), r2(F.col(f"sd{i}")).alias("std"),
+            r2(lo).alias("min"), r2(q[1]).alias("p25"), r2(q[2]).alias("p75"), r2(q[3]).alias("p95"), r2(hi).alias("max"),
+            round_half_even(adjusted_skewness(n, F.col(f"sk{i}"), lo, hi), 4).alias("skewness")))
+    return row.select(F.inline(F.array(*structs)))
 
 
 def trim_upper_quantile(values: DataFrame, keys: list[str], q: float) -> DataFrame:
@@ -145,81 +139,73 @@ def approx_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy:
     return agg.select(*keys, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-DIRECT_LIMIT = 100_000
+def _sketch(value: Column, probs, accuracy: int) -> Column:
+    """Count of the values and, from a mergeable sketch, a value below and one above each quantile."""
+    margin = 3.0 / accuracy
+    edges = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    return F.struct(F.count(value).alias("n"), F.percentile_approx(value, edges, accuracy).alias("edges"))
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy: int | None = None) -> DataFrame:
-    """Exact quantiles (linear interpolation at rank (n-1)p) with bounded memory per task.
+def summarise(df: DataFrame, keys: list[str], aggs: list[Column], measures: dict[str, Column], probs,
+              accuracy: int = 20_000) -> DataFrame:
+    """Aggregates and exact quantiles per group, reading ``df`` twice at any size.
 
-    The size of the largest group picks the plan.  When no group holds more than
-    ``accuracy`` values (100,000 when not given), one ``percentile`` aggregate finishes the
-    job.  Otherwise, when not given, ``accuracy`` is chosen from the largest group so a
-    bracket holds about two million values (between 10,000 and 100,000).  Otherwise one pass
-    counts each group and builds a mergeable sketch of it, and then:
+    One row per group with ``keys``, ``aggs`` and, under each name of ``measures``, an array of that
+    measure's quantiles at ``probs`` (linear interpolation at rank (n-1)p; null without values).
+    Null keys form their own group; without keys the whole table is one group.
 
-    * a group of at most ``accuracy`` values is finished by Spark's ``percentile``, whose
-      buffer is bounded by that size;
-    * a larger group takes, per quantile, the sketch's value bracket ``[lo, hi]`` (which
-      holds the target ranks, since the sketch is off by at most ``n / accuracy`` ranks and
-      the bracket is widened by three times that); values are counted below the bracket or
-      grouped by value inside it, so only about ``6 n / accuracy`` distinct values per
-      bracket survive the map-side combine, and a window over that slice picks the order
-      statistics around the target rank.
+    The first pass computes ``aggs`` and a sketch of each measure.  The sketch is off by at most
+    ``n / accuracy`` ranks, so it gives a narrow range of values around each quantile.  The second pass
+    counts the values below and above that range and the distinct values inside it, about
+    ``6 n / accuracy`` of them, whose running counts lead to the wanted ranks.  No task ever holds
+    the values of a large group.  A range that misses its rank fails the job instead of
+    returning a wrong value.
 
-    A group holding a large share of all rows is therefore never gathered whole into one
-    task.  ``keys`` should have modest cardinality (the per-group tables are broadcast);
-    null keys form their own group.  A bracket that misses its target rank fails the job
-    instead of returning a wrong value.
+    The result of the first pass is written, so Spark knows its size and broadcasts it only
+    when it is small.
     """
     probs = list(probs)
-    values = values.select(F.struct(*[F.col(k) for k in keys]).alias("_key"), "value")
-    out_keys, keys = keys, ["_key"]
-    largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= (accuracy or DIRECT_LIMIT):
-        # Every group fits the bounded buffer: one aggregate finishes the job.
-        direct = (values.groupBy(*keys).agg(F.percentile("value", probs).alias("_p"))
-                  .select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]))
-        return direct.select(*[F.col("_key")[k].alias(k) for k in out_keys], *names)
-    if accuracy is None:
-        # Keep each bracket near two million values while sketches stay small.
-        accuracy = int(min(DIRECT_LIMIT, max(10_000, 3 * largest // 1_000_000)))
-    eps = 3.0 / accuracy
-    lo_p = [max(0.0, p - eps) for p in probs]
-    hi_p = [min(1.0, p + eps) for p in probs]
-    sketch = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                       F.percentile_approx("value", lo_p + hi_p, accuracy).alias("_q"))
-    small = sketch.where(F.col("_n") <= accuracy).select(*keys)
-    direct = (values.join(F.broadcast(small), keys, "left_semi")
-              .groupBy(*keys).agg(F.percentile("value", probs).alias("_p"))
-              .select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]))
-
-    k = len(probs)
-    brackets = sketch.where(F.col("_n") > accuracy).select(*keys, "_n", F.inline(F.array(*[F.struct(
-        F.lit(i).alias("_qi"), F.col("_q")[i].alias("_lo"), F.col("_q")[k + i].alias("_hi"),
-        ((F.col("_n") - 1) * F.lit(p)).alias("_pos")) for i, p in enumerate(probs)])))
-    brackets = brackets.withColumn("_r0", F.floor("_pos")).withColumn("_r1", F.ceil("_pos"))
-    x = F.col("value")
-    tagged = values.join(F.broadcast(brackets), keys).where(x <= F.col("_hi"))
-    inside = F.when(x >= F.col("_lo"), x)
-    grouped = (tagged.groupBy(*keys, "_qi", "_n", "_pos", "_r0", "_r1", inside.alias("_v"))
-               .agg(F.count(F.lit(1)).alias("_c")))
-    below = (grouped.where(F.col("_v").isNull())
-             .select(*keys, "_qi", F.col("_c").alias("_below")))
-    part = grouped.where(F.col("_v").isNotNull()).join(below, keys + ["_qi"], "left") \
-        .withColumn("_below", F.coalesce("_below", F.lit(0)))
-    w = Window.partitionBy(*keys, "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = part.withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1)
-    picked = (ranked.groupBy(*keys, "_qi", "_pos", "_r0", "_r1")
-              .agg(F.min(F.when(F.col("_end") >= F.col("_r0"), F.col("_v"))).alias("_v0"),
-                   F.min(F.when(F.col("_end") >= F.col("_r1"), F.col("_v"))).alias("_v1"),
-                   F.min("_below").alias("_b")))
-    checked = F.when((F.col("_b") > F.col("_r0")) | F.col("_v1").isNull(),
-                     F.raise_error(F.lit("quantile bracket missed its target rank")).cast("double"))
-    frac = F.col("_pos") - F.col("_r0")
-    result = F.coalesce(checked, F.when(F.col("_r0") == F.col("_r1"), F.col("_v0"))
-                        .otherwise((F.col("_r1") - F.col("_pos")) * F.col("_v0") + frac * F.col("_v1")))
-    out = picked.select(*keys, "_qi", result.alias("_res"))
-    bracketed = out.groupBy(*keys).agg(*[F.max(F.when(F.col("_qi") == i, F.col("_res"))).alias(n)
-                                         for i, n in enumerate(names)])
-    both = direct.unionByName(bracketed)
-    return both.select(*[F.col("_key")[k].alias(k) for k in out_keys], *names)
+    key = F.struct(F.lit(0).alias("_all"), *[F.col(quote(k)) for k in keys]).alias("_key")
+    aggs = [*aggs, *[_sketch(v, probs, accuracy).alias(m) for m, v in measures.items()]]
+    # Without keys even an empty table gives one row.
+    first = saved(df.groupBy(key).agg(*aggs) if keys else df.agg(*aggs).select(key, "*"), "group-sketches")
+    ranges = [F.struct(F.lit(m).alias("_m"), F.lit(i).alias("_i"), F.col(m)["edges"][i].alias("_lo"),
+                       F.col(m)["edges"][i + len(probs)].alias("_hi"), ((F.col(m)["n"] - 1) * F.lit(p)).alias("_pos"))
+              for m in measures for i, p in enumerate(probs)]
+    stacked = F.array(*[F.struct(F.lit(m).alias("_m"), v.cast("double").alias("_x")) for m, v in measures.items()])
+    values = df.select(key, F.inline(stacked)).where(F.col("_x").isNotNull())
+    ranges = first.select("_key", F.inline(F.array(*ranges))).groupBy("_key", "_m").agg(
+        F.collect_list(F.struct("_i", "_lo", "_hi", "_pos")).alias("_ranges"))
+
+    x, end = F.col("_x"), F.col("_end")
+    side = F.when(x < F.col("_lo"), -1).when(x > F.col("_hi"), 1).otherwise(0)
+    counted = (ranges.join(values, ["_key", "_m"]).select("_key", "_m", "_x", F.inline("_ranges"))
+               .groupBy("_key", "_m", "_i", "_pos", side.alias("_side"), F.when(side == 0, x).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_min"), F.max("_x").alias("_max")))
+    order = Window.partitionBy("_key", "_m", "_i").orderBy("_side", "_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_end", F.sum("_c").over(order) - 1)
+
+    def value_at(rank: Column) -> Column:
+        begin = end - F.col("_c") + 1
+        return F.max(F.when(rank.between(begin, end), F.when(F.col("_side") == 0, F.col("_v"))
+                            .when(rank == end, F.col("_max")).when(rank == begin, F.col("_min"))))
+
+    pos = F.col("_pos")
+    low, high = F.floor(pos), F.ceil(pos)
+    found = ranked.groupBy("_key", "_m", "_i", "_pos").agg(value_at(low).alias("_v0"), value_at(high).alias("_v1"))
+    missed = F.raise_error(F.lit("quantile range missed its rank")).cast("double")
+    quantile = (F.when(F.col("_v0").isNull() | F.col("_v1").isNull(), missed).when(low == high, F.col("_v0"))
+                .otherwise((high - pos) * F.col("_v0") + (pos - low) * F.col("_v1")))
+    named = F.struct(F.concat_ws(" ", "_m", "_i").alias("name"), quantile.alias("quantile"))
+    exact = found.groupBy("_key").agg(F.map_from_entries(F.collect_list(named)).alias("_exact"))
+    arrays = [F.when(F.col("_exact")[f"{m} 0"].isNotNull(), F.array(*[F.col("_exact")[f"{m} {i}"] for i in range(len(probs))]))
+              .alias(m) for m in measures]
+    others = [c for c in first.columns if c not in measures and c != "_key"]
+    return (first.drop(*measures).join(exact, "_key", "left")
+            .select(*[F.col("_key")[k].alias(k) for k in keys], *others, *arrays))
+
+
+def exact_quantiles(values: DataFrame, keys: list[str], probs, names, accuracy: int = 20_000) -> DataFrame:
+    """Exact quantiles of ``value`` per group, one column per name; see :func:`summarise`."""
+    found = summarise(values, keys, [], {"_q": F.col("value")}, probs, accuracy)
+    return found.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])

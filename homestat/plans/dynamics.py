@@ -11,6 +11,7 @@ from homestat.functions.dates import days_between, month_key
 from homestat.functions.numeric import pct, round_half_even
 from homestat.operators import stats
 from homestat.plans.common import CLEANED_LISTINGS_SQL, CLEANED_SOLD_SQL, cleaned, pct_sql, round_sql
+from homestat.sources.files import saved
 from homestat.sources.monthly import INGEST_START, last_complete_month, month_of_file
 from homestat.sources.tables import LISTING, SOLD
 
@@ -93,13 +94,12 @@ def listing_days_to_contract(spark: SparkSession, base_dir: str, as_of=None) ->
                      days_between("ListingContractDate", "PurchaseContractDate").alias("value"))
              .where(F.col("value") >= 0))
     keys = ["CountyOrParish", "year_month"]
-    per_group = spans.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"), F.avg("value").alias("_mean"),
-                                         F.count_if(F.col("value") <= 30).alias("_fast"))
-    medians = stats.exact_quantiles(spans.withColumn("value", F.col("value").cast("double")), keys, [0.5],
-                                    ["median_days"])
-    return (per_group.join(medians, keys, "left")
-            .select(*keys, "listings", "median_days", round_half_even(F.col("_mean"), 1).alias("mean_days"),
-                    pct(F.col("_fast"), F.col("listings")).alias("within_30_days_pct"))
+    found = stats.summarise(saved(spans, "contract-spans"), keys,
+                            [F.count(F.lit(1)).alias("listings"), F.avg("value").alias("_mean"),
+                             F.count_if(F.col("value") <= 30).alias("_fast")], {"_q": F.col("value")}, [0.5])
+    return (found.select(*keys, "listings", F.col("_q")[0].alias("median_days"),
+                         round_half_even(F.col("_mean"), 1).alias("mean_days"),
+                         pct(F.col("_fast"), F.col("listings")).alias("within_30_days_pct"))
             .orderBy(*keys))
 
 
@@ -141,13 +141,12 @@ def listing_price_cuts(spark: SparkSession, base_dir: str, as_of=None) -> DataFr
                                F.col("c.depth").alias("value"),
                                F.months_between(cut_day, first_day).cast("int").alias("months"))
     keys = ["CountyOrParish", "year_month"]
-    per_group = spans.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings_cut"), F.avg("value").alias("_mean"),
-                                         F.avg("months").alias("_months"))
-    medians = stats.exact_quantiles(spans, keys, [0.5], ["_median"])
-    return (per_group.join(medians, keys, "left")
-            .select(*keys, "listings_cut", round_half_even(F.col("_median"), 4).alias("median_cut_pct"),
-                    round_half_even(F.col("_mean"), 2).alias("mean_cut_pct"),
-                    round_half_even(F.col("_months"), 1).alias("mean_months_to_cut"))
+    found = stats.summarise(saved(spans, "price-cuts"), keys,
+                            [F.count(F.lit(1)).alias("listings_cut"), F.avg("value").alias("_mean"),
+                             F.avg("months").alias("_months")], {"_q": F.col("value")}, [0.5])
+    return (found.select(*keys, "listings_cut", round_half_even(F.col("_q")[0], 4).alias("median_cut_pct"),
+                         round_half_even(F.col("_mean"), 2).alias("mean_cut_pct"),
+                         round_half_even(F.col("_months"), 1).alias("mean_months_to_cut"))
             .orderBy(*keys))
 
 

@@ -35,19 +35,13 @@ def sold_feature_engineering(spark: SparkSession, base_dir: str, as_of=None,
 
 
 def feature_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Minimum, maximum, mean and exact median of each engineered sold feature (one scan)."""
-    df = engineered(spark, base_dir, as_of)
-    aggs = []
-    for i, c in enumerate(FEATURE_COLUMNS):
-        v = F.col(c).cast("double")
-        aggs += [F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"), F.avg(v).alias(f"_mean{i}")]
-    structs = [F.struct(F.lit(c).alias("feature"), F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"),
-                        F.col(f"_mean{i}").alias("mean"))
-               for i, c in enumerate(FEATURE_COLUMNS)]
-    moments = df.agg(*aggs).select(F.inline(F.array(*structs)))
-    values = stats.long_values(df, FEATURE_COLUMNS).withColumnRenamed("column_name", "feature")
-    medians = stats.exact_quantiles(values, ["feature"], [0.5], ["median"])
-    return moments.join(medians, "feature", "left").select("feature", "min", "max", "mean", "median")
+    """Minimum, maximum, mean and exact median of each engineered sold feature."""
+    df = engineered(spark, base_dir, as_of).select(*[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS])
+    aggs = [f(c).alias(f"{name}_{c}") for c in FEATURE_COLUMNS for name, f in (("lo", F.min), ("hi", F.max), ("mean", F.avg))]
+    row = stats.summarise(df, [], aggs, {f"q_{c}": F.col(c) for c in FEATURE_COLUMNS}, [0.5])
+    return row.select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("feature"), F.col(f"lo_{c}").alias("min"), F.col(f"hi_{c}").alias("max"),
+        F.col(f"mean_{c}").alias("mean"), F.col(f"q_{c}")[0].alias("median")) for c in FEATURE_COLUMNS])))
 
 
 ENGINEERED_FLAGS = ("invalid_original_list_price_flag", "invalid_listing_to_contract_flag", "invalid_contract_to_close_flag")

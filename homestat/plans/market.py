@@ -9,6 +9,7 @@ from homestat.functions.numeric import repaired_double
 from homestat.operators import market, stats
 from homestat.plans.common import CLEANED_LISTINGS_SQL, CLEANED_SOLD_SQL, FEED_PRICE, cleaned, pct_sql, round_sql
 from homestat.plans.ingest import union_all
+from homestat.sources.files import saved
 from homestat.sources.tables import FEEDS, LISTING, SOLD
 
 # Fields whose distributions drive trims, histograms and box plots.
@@ -108,7 +109,7 @@ LISTING_ANSWERS = (
 
 
 def sold_market_answers(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Headline sold-market results as (metric, value), computed in one fused aggregate."""
+    """Headline sold-market results as (metric, value), computed together."""
     parts = {"cf": market.conformance_part(), "pc": market.price_center_part("ClosePrice", False),
              "dom": market.days_on_market_part(False), "stl": market.sale_to_list_part(),
              "inv": market.inverted_dates_part()}
@@ -116,7 +117,7 @@ def sold_market_answers(spark: SparkSession, base_dir: str, as_of=None) -> DataF
 
 
 def listings_market_answers(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Headline listing-market results as (metric, value), computed in one fused aggregate."""
+    """Headline listing-market results as (metric, value), computed together."""
     parts = {"cf": market.conformance_part(), "pc": market.price_center_part("ListPrice", True),
              "dom": market.days_on_market_part(True), "chg": market.price_change_part()}
     return market.metric_table(market.fuse(cleaned(spark, base_dir, LISTING, as_of), parts), list(LISTING_ANSWERS))
@@ -129,8 +130,9 @@ def numeric_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
 
 
 def _key_values(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return union_all([stats.long_values(cleaned(spark, base_dir, f, as_of), KEY_FIELDS, {"feed": f})
-                      for f in FEEDS])
+    """Values of the key fields of both feeds, written once since trims and reports read them several times."""
+    return saved(union_all([stats.long_values(cleaned(spark, base_dir, f, as_of), KEY_FIELDS, {"feed": f})
+                            for f in FEEDS]), "key-values")
 
 
 def key_field_histograms(spark: SparkSession, base_dir: str, as_of=None, bins: int = 60) -> DataFrame:
@@ -153,7 +155,7 @@ def _single(values: DataFrame, bins: int) -> DataFrame:
 
 def days_on_market_histogram(spark: SparkSession, base_dir: str, as_of=None, bins: int = 60) -> DataFrame:
     """Sixty-bin histogram of sold days on market after removing values above p98."""
-    values = stats.long_values(cleaned(spark, base_dir, SOLD, as_of), ["DaysOnMarket"])
+    values = saved(stats.long_values(cleaned(spark, base_dir, SOLD, as_of), ["DaysOnMarket"]), "days-on-market")
     return _single(stats.trim_upper_quantile(values, ["column_name"], 0.98), bins)
 
 

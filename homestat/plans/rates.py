@@ -69,12 +69,9 @@ def price_rate_trend(enriched_sold: DataFrame) -> DataFrame:
     price = F.col("ClosePrice")
     positive = F.when(price > 0, price)
     rows = enriched_sold.where(F.col("year_month").isNotNull())
-    per_month = rows.groupBy("year_month").agg(F.count(F.lit(1)).alias("sales"), F.count(positive).alias("priced"),
-                                               F.max("rate_30yr_fixed").alias("rate_30yr_fixed"))
-    values = rows.select("year_month", positive.alias("value")).where(F.col("value").isNotNull())
-    medians = stats.exact_quantiles(values, ["year_month"], [0.5], ["median_close_price"])
-    return (per_month.join(medians, "year_month", "left")
-            .select("year_month", "sales", "priced", "median_close_price", "rate_30yr_fixed")
+    found = stats.summarise(rows, ["year_month"], [F.count(F.lit(1)).alias("sales"), F.count(positive).alias("priced"),
+                                                   F.max("rate_30yr_fixed").alias("rate_30yr_fixed")], {"_q": positive}, [0.5])
+    return (found.select("year_month", "sales", "priced", F.col("_q")[0].alias("median_close_price"), "rate_30yr_fixed")
             .orderBy("year_month"))
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homestat.session import new_run_dir
+
 POLYGON_COORDS = "array<array<array<double>>>"
 MULTIPOLYGON_COORDS = "array<array<array<array<double>>>>"
 
@@ -73,6 +75,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the session's shared work folder and read it back, which cuts its lineage."""
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV folder at ``path`` (one part file per task, no index column)."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from homestat.operators import stats
 
@@ -92,9 +93,15 @@ def test_exact_quantiles_null_key_and_hot_group(spark):
     assert np.isclose(out["hot"].p90, np.quantile(hot, 0.9), rtol=0, atol=1e-12)
 
 
-def test_exact_quantiles_choose_accuracy_for_large_groups(spark):
-    rng = np.random.default_rng(5)
-    xs = rng.normal(50, 10, 120_000)
-    df = spark.createDataFrame([("g", float(v)) for v in xs], "k string, value double")
-    out = stats.exact_quantiles(df, ["k"], [0.5, 0.99], ["m", "p99"]).collect()[0]
-    assert np.allclose([out.m, out.p99], np.quantile(xs, [0.5, 0.99]), rtol=0, atol=1e-12)
+def test_summarise_gives_aggregates_and_quantiles_per_group(spark):
+    rows = [("a", 1.0, None), ("a", 2.0, None), ("a", 6.0, None), (None, 4.0, 8.0), (None, None, 9.0), ("b", None, None)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    found = stats.summarise(df, ["g"], [F.count(F.lit(1)).alias("rows")], {"qx": F.col("x"), "qy": F.col("y")}, [0.5, 0.75])
+    assert {r.g: (r["rows"], r.qx, r.qy) for r in found.collect()} == {
+        "a": (3, [2.0, 4.0], None), None: (2, [4.0, 4.0], [8.5, 8.75]), "b": (1, None, None)}
+
+
+def test_summarise_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "x double")
+    whole = stats.summarise(df, [], [F.count("x").alias("n")], {"q": F.col("x")}, [0.5]).collect()
+    assert [tuple(r) for r in whole] == [(0, None)]
