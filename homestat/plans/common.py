@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from homestat.operators.cleaning import clean, drop_repeated_headers, quality_flags, residential
 from homestat.operators.enrichment import clean_rate_series, resample_monthly
@@ -14,8 +18,19 @@ from homestat.operators.spatial import (
     sized_index,
     unified_districts,
 )
-from homestat.sources.monthly import monthly_rows
-from homestat.sources.tables import DISTRICT_TABLE, LISTING, RATE_TABLE, SOLD, read_table
+from homestat.sources.files import saved
+from homestat.sources.monthly import eligible_files, monthly_rows
+from homestat.sources.tables import (
+    DISTRICT_TABLE,
+    FEED_TABLES,
+    LISTING,
+    MANIFEST_TABLE,
+    RATE_TABLE,
+    SOLD,
+    read_table,
+)
+
+log = logging.getLogger(__name__)
 
 # Price column each feed's price reports use: what a home sold for, or what is asked.
 FEED_PRICE = {SOLD: ("ClosePrice", False), LISTING: ("ListPrice", True)}
@@ -23,6 +38,37 @@ FEED_PRICE = {SOLD: ("ClosePrice", False), LISTING: ("ListPrice", True)}
 FEED_RATE_DATE = {SOLD: "CloseDate", LISTING: "ListingContractDate"}
 
 
+class ConservationError(RuntimeError):
+    """A stage that must keep every row changed the row count."""
+
+
+def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df``, and an observation that holds the count of its ``rows`` once they have been written."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def written(rows: DataFrame, step: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
+    """Apply ``step`` to ``rows``, write the resulting table and return it as written.
+
+    The step must keep every row; rows are counted before and after it in the pass that writes.
+    """
+    rows, before = observed(rows)
+    result, after = observed(step(rows))
+    table = saved(result, job)
+    if before.get["rows"] != after.get["rows"]:
+        raise ConservationError(f"{job}: {before.get['rows']} rows became {after.get['rows']}")
+    log.info("%s: wrote %d rows", job, after.get["rows"])
+    return table
+
+
+def landed_rows(spark: SparkSession, base_dir: str, feed: str, as_of=None) -> int:
+    """Lines in all eligible export files of a feed, counted by file name."""
+    files = eligible_files(read_table(spark, base_dir, MANIFEST_TABLE), feed, as_of).select("file_name").collect()
+    table = read_table(spark, base_dir, FEED_TABLES[feed])
+    return table.where(F.col("source_file").isin([f["file_name"] for f in files])).count()
+
+
 def combined(spark: SparkSession, base_dir: str, feed: str, as_of=None) -> DataFrame:
     """The combined Residential table of a feed: eligible monthly rows, Residential only,
     repeated-header columns dropped from listings."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.operators import spatial, stats
-from homestat.operators.features import FEATURE_COLUMNS
+from homestat.operators.features import FEATURE_COLUMNS, engineer_features
 from homestat.operators.market import representative_sample, segment_summary, top_segments
 from homestat.operators.profiling import flag_summary, value_counts
 from homestat.plans.common import (
@@ -18,9 +18,12 @@ from homestat.plans.common import (
     district_index,
     engineered,
     engineered_with_district,
+    flagged,
     pct_sql,
     with_district_sql,
+    written,
 )
+from homestat.sources.files import saved
 from homestat.sources.tables import DISTRICT_TABLE, SOLD, read_table
 
 SAMPLE_COLUMNS = ("CloseDate", "ClosePrice", "OriginalListPrice", "LivingArea", "price_ratio", "price_per_sqft",
@@ -31,7 +34,9 @@ SAMPLE_COLUMNS = ("CloseDate", "ClosePrice", "OriginalListPrice", "LivingArea",
 def sold_feature_engineering(spark: SparkSession, base_dir: str, as_of=None,
                              cell: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
     """Flagged sold rows with ratios, price per square foot, close month, durations and district."""
-    return engineered_with_district(spark, base_dir, as_of, cell)
+    index = district_index(spark, base_dir, cell)
+    return written(flagged(spark, base_dir, SOLD, as_of),
+                   lambda rows: spatial.assign_district(engineer_features(rows), index, cell=cell), "sold-features")
 
 
 def feature_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -65,18 +70,21 @@ def close_month_counts(spark: SparkSession, base_dir: str, as_of=None) -> DataFr
 
 def segment_summary_by_property_type(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Sold price, price per square foot, days on market and price ratio per property type."""
-    return segment_summary(engineered(spark, base_dir, as_of), "PropertyType")
+    found = saved(segment_summary(engineered(spark, base_dir, as_of), "PropertyType"), "property-type-summary")
+    return found.orderBy(F.desc("record_count"), F.asc_nulls_last("PropertyType"))
 
 
 def segment_summary_top_counties(spark: SparkSession, base_dir: str, as_of=None, n: int = 15) -> DataFrame:
     """The same measures for the ``n`` counties with most sold rows, by median price."""
-    return top_segments(engineered(spark, base_dir, as_of), "CountyOrParish", n)
+    found = saved(top_segments(engineered(spark, base_dir, as_of), "CountyOrParish", n), "county-summary")
+    return found.orderBy(F.desc_nulls_last("median_close_price"), "CountyOrParish")
 
 
 def sold_representative_sample(spark: SparkSession, base_dir: str, as_of=None, n: int = 15, seed: int = 42,
                                cell: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
     """Fifteen repeatable sold rows, drawn from district-matched rows when enough exist."""
-    return representative_sample(engineered_with_district(spark, base_dir, as_of, cell), SAMPLE_COLUMNS, n, seed)
+    rows = engineered_with_district(spark, base_dir, as_of, cell)
+    return saved(representative_sample(rows, SAMPLE_COLUMNS, n, seed), "sold-sample")
 
 
 def district_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,14 +107,16 @@ def district_point_matches(spark: SparkSession, base_dir: str, as_of=None,
 def sold_district_assignment(spark: SparkSession, base_dir: str, as_of=None,
                              cell: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
     """One Unified district name per cleaned sold row (null without coordinates or match)."""
-    rows = cleaned(spark, base_dir, SOLD, as_of)
-    return spatial.assign_district(rows, district_index(spark, base_dir, cell), cell=cell)
+    index = district_index(spark, base_dir, cell)
+    return written(cleaned(spark, base_dir, SOLD, as_of), lambda rows: spatial.assign_district(rows, index, cell=cell),
+                   "sold-districts")
 
 
 def spatial_match_report(spark: SparkSession, base_dir: str, as_of=None,
                          cell: float = spatial.DEFAULT_CELL_DEGREES) -> DataFrame:
     """Sold rows matched, unmatched, lacking coordinates and outside every district."""
-    return spatial.spatial_match_report(sold_district_assignment(spark, base_dir, as_of, cell))
+    return spatial.spatial_match_report(spatial.assign_district(
+        cleaned(spark, base_dir, SOLD, as_of), district_index(spark, base_dir, cell), cell=cell))
 
 
 # Reference SQL (DuckDB) for the jobs above, at the default as_of.

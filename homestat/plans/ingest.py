@@ -3,9 +3,10 @@ before the Residential filter, and the row-conservation audit of every stage."""
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.operators.cleaning import clean, drop_repeated_headers, quality_flags, residential
@@ -13,25 +14,50 @@ from homestat.operators.features import engineer_features
 from homestat.operators.market import conformance_part
 from homestat.operators.profiling import value_counts
 from homestat.operators.spatial import DEFAULT_CELL_DEGREES, assign_district
-from homestat.plans.common import COMBINED_LISTINGS_SQL, COMBINED_SOLD_SQL, combined, district_index, pct_sql
+from homestat.plans.common import (
+    COMBINED_LISTINGS_SQL,
+    COMBINED_SOLD_SQL,
+    ConservationError,
+    combined,
+    district_index,
+    landed_rows,
+    observed,
+    pct_sql,
+)
+from homestat.sources.files import saved
 from homestat.sources.monthly import file_name_col, monthly_rows, window_months
 from homestat.sources.tables import FEED_TABLES, FEEDS, LISTING, MANIFEST_TABLE, SOLD, read_table
 from homestat.streaming.state import latest_snapshots
 
 
+log = logging.getLogger(__name__)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _write_combined(spark: SparkSession, base_dir: str, feed: str, as_of) -> DataFrame:
+    """Write the combined table of a feed, check that the union holds each file's rows, and return it as written."""
+    union, seen = observed(monthly_rows(spark, base_dir, feed, as_of))
+    rows, kept = observed(residential(union))
+    table = saved(drop_repeated_headers(rows) if feed == LISTING else rows, f"{feed.lower()}-combined")
+    landed = landed_rows(spark, base_dir, feed, as_of)
+    if seen.get["rows"] != landed:
+        raise ConservationError(f"{feed}: files hold {landed} rows, their union {seen.get['rows']}")
+    log.info("%s: %d of %d rows are Residential", feed, kept.get["rows"], landed)
+    return table
+
+
 def sold_monthly_ingest(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Every sold export from the first ingest month through the last completed month,
     Residential rows only, repeats kept, values untouched."""
-    return combined(spark, base_dir, SOLD, as_of)
+    return _write_combined(spark, base_dir, SOLD, as_of)
 
 
 def listings_monthly_ingest(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Every listing export in the ingest window, Residential only, repeated headers dropped."""
-    return combined(spark, base_dir, LISTING, as_of)
+    return _write_combined(spark, base_dir, LISTING, as_of)
 
 
 def monthly_load_audit(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -74,11 +100,6 @@ def listings_status_counts(spark: SparkSession, base_dir: str, as_of=None) -> Da
     return value_counts(combined(spark, base_dir, LISTING, as_of), "MlsStatus")
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def row_count_audit(spark: SparkSession, base_dir: str, as_of=None,
                     cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Rows entering and leaving every stage of each feed; only the Residential filter may remove rows.
@@ -90,23 +111,22 @@ def row_count_audit(spark: SparkSession, base_dir: str, as_of=None,
     audit = []
     for feed in FEEDS:
         eligible = monthly_rows(spark, base_dir, feed, as_of)
-        per_file = eligible.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n")).first()[0] or 0
-        union_df, o_union = _observed(eligible, f"{feed}_union")
+        per_file = landed_rows(spark, base_dir, feed, as_of)
+        union_df, o_union = observed(eligible)
         res = residential(union_df)
         res = drop_repeated_headers(res) if feed == LISTING else res
-        res, o_res = _observed(res, f"{feed}_residential")
-        cleaned_df, o_clean = _observed(clean(res), f"{feed}_cleaning")
-        last, o_flags = _observed(quality_flags(cleaned_df), f"{feed}_flags")
-        observed = [o_union, o_res, o_clean, o_flags]
+        res, o_res = observed(res)
+        cleaned_df, o_clean = observed(clean(res))
+        last, o_flags = observed(quality_flags(cleaned_df))
+        watched = [o_union, o_res, o_clean, o_flags]
         if feed == SOLD:
-            featured, o_feat = _observed(engineer_features(last), f"{feed}_features")
-            last, o_dist = _observed(assign_district(featured, district_index(spark, base_dir, cell), cell=cell),
-                                     f"{feed}_district")
-            observed += [o_feat, o_dist]
+            featured, o_feat = observed(engineer_features(last))
+            last, o_dist = observed(assign_district(featured, district_index(spark, base_dir, cell), cell=cell))
+            watched += [o_feat, o_dist]
         last.select(F.lit(1).alias("one")).write.format("noop").mode("overwrite").save()
-        n = [o.get["rows"] for o in observed]
+        n = [o.get["rows"] for o in watched]
         names = ["residential_filter", "cleaning", "quality_flags", "features", "district_join"]
-        audit.append((feed, "union", int(per_file), n[0]))
+        audit.append((feed, "union", per_file, n[0]))
         audit += [(feed, stage, n[i], n[i + 1]) for i, stage in enumerate(names[:len(n) - 1])]
     table = spark.createDataFrame(audit, "feed string, stage string, rows_in bigint, rows_out bigint")
     removed = F.col("rows_in") - F.col("rows_out")
@@ -115,8 +135,8 @@ def row_count_audit(spark: SparkSession, base_dir: str, as_of=None,
 
 
 def listings_current_state_upsert(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Latest snapshot of every listing across the combined monthly listing exports."""
-    return latest_snapshots(combined(spark, base_dir, LISTING, as_of))
+    """Latest snapshot of every listing across the combined monthly listing exports, as written."""
+    return saved(latest_snapshots(combined(spark, base_dir, LISTING, as_of)), "listings-current-state")
 
 
 # Reference SQL (DuckDB) for the jobs above, at the default as_of.

@@ -113,14 +113,16 @@ def sold_market_answers(spark: SparkSession, base_dir: str, as_of=None) -> DataF
     parts = {"cf": market.conformance_part(), "pc": market.price_center_part("ClosePrice", False),
              "dom": market.days_on_market_part(False), "stl": market.sale_to_list_part(),
              "inv": market.inverted_dates_part()}
-    return market.metric_table(market.fuse(cleaned(spark, base_dir, SOLD, as_of), parts), list(SOLD_ANSWERS))
+    answers = market.metric_table(market.fuse(cleaned(spark, base_dir, SOLD, as_of), parts), list(SOLD_ANSWERS))
+    return saved(answers, "sold-answers")
 
 
 def listings_market_answers(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Headline listing-market results as (metric, value), computed together."""
     parts = {"cf": market.conformance_part(), "pc": market.price_center_part("ListPrice", True),
              "dom": market.days_on_market_part(True), "chg": market.price_change_part()}
-    return market.metric_table(market.fuse(cleaned(spark, base_dir, LISTING, as_of), parts), list(LISTING_ANSWERS))
+    answers = market.metric_table(market.fuse(cleaned(spark, base_dir, LISTING, as_of), parts), list(LISTING_ANSWERS))
+    return saved(answers, "listings-answers")
 
 
 def numeric_summary(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

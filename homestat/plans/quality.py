@@ -12,6 +12,8 @@ from homestat.operators.cleaning import (
     INVALID_VALUE_FLAGS,
     MEASURE_COLUMNS,
     TIMELINE_FLAGS,
+    clean,
+    quality_flags,
 )
 from homestat.operators.market import inverted_dates_part
 from homestat.operators.profiling import OVERLAP_GROUPS
@@ -29,6 +31,7 @@ from homestat.plans.common import (
     combined,
     flagged,
     pct_sql,
+    written,
 )
 from homestat.plans.ingest import union_all
 from homestat.sources.monthly import as_date, eligible_files
@@ -37,22 +40,22 @@ from homestat.sources.tables import FEEDS, LISTING, MANIFEST_TABLE, SOLD, read_t
 
 def sold_cleaning(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Combined sold rows with repaired dates and measures and invalid-value flags."""
-    return cleaned(spark, base_dir, SOLD, as_of)
+    return written(combined(spark, base_dir, SOLD, as_of), clean, "sold-cleaning")
 
 
 def listings_cleaning(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Combined listing rows with repaired dates and measures and invalid-value flags."""
-    return cleaned(spark, base_dir, LISTING, as_of)
+    return written(combined(spark, base_dir, LISTING, as_of), clean, "listings-cleaning")
 
 
 def sold_quality_flags(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Cleaned sold rows with timeline-order and coordinate-quality flags."""
-    return flagged(spark, base_dir, SOLD, as_of)
+    return written(cleaned(spark, base_dir, SOLD, as_of), quality_flags, "sold-quality-flags")
 
 
 def listings_quality_flags(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Cleaned listing rows with timeline-order and coordinate-quality flags."""
-    return flagged(spark, base_dir, LISTING, as_of)
+    return written(cleaned(spark, base_dir, LISTING, as_of), quality_flags, "listings-quality-flags")
 
 
 def date_coercion_audit(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -18,14 +18,16 @@ from homestat.plans.common import (
     combined,
     enriched_sql,
     monthly_rates,
+    written,
 )
 from homestat.plans.ingest import union_all
+from homestat.sources.files import saved
 from homestat.sources.tables import FEEDS, LISTING, SOLD
 
 
 def weekly_rate_to_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar-month mean 30-year rate (4 dp), gap months kept with a null rate."""
-    return monthly_rates(spark, base_dir)
+    return saved(monthly_rates(spark, base_dir), "monthly-rates").orderBy("year_month")
 
 
 def rate_series_extent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,14 +46,20 @@ def enriched(spark: SparkSession, base_dir: str, feed: str, as_of=None) -> DataF
                                           monthly_rates(spark, base_dir))
 
 
+def _write_enriched(spark: SparkSession, base_dir: str, feed: str, as_of) -> DataFrame:
+    rates = monthly_rates(spark, base_dir)
+    return written(combined(spark, base_dir, feed, as_of),
+                   lambda rows: enrichment.enrich_monthly_rate(rows, FEED_RATE_DATE[feed], rates), f"{feed.lower()}-rates")
+
+
 def sold_rate_enrichment(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Every Residential sold row with the mortgage rate of its close month."""
-    return enriched(spark, base_dir, SOLD, as_of)
+    return _write_enriched(spark, base_dir, SOLD, as_of)
 
 
 def listings_rate_enrichment(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Every Residential listing row with the mortgage rate of its contract month."""
-    return enriched(spark, base_dir, LISTING, as_of)
+    return _write_enriched(spark, base_dir, LISTING, as_of)
 
 
 def rate_join_coverage(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

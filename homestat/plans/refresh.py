@@ -23,7 +23,9 @@ from homestat.plans.common import (
     FEED_RATE_DATE,
     FLAGGED_LISTINGS_SQL,
     MONTHLY_RATES_SQL,
+    ConservationError,
     district_index,
+    landed_rows,
     monthly_rates,
     with_district_sql,
 )
@@ -34,10 +36,6 @@ from homestat.sources.monthly import monthly_rows
 from homestat.sources.tables import LISTING, SOLD
 
 
-class ConservationError(RuntimeError):
-    """A stage that must keep every row changed the row count."""
-
-
 def _count_obs(df: DataFrame, name: str, *extra) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra), obs
@@ -46,7 +44,7 @@ def _count_obs(df: DataFrame, name: str, *extra) -> tuple[DataFrame, Observation
 def _ingest(spark: SparkSession, base_dir: str, feed: str, out: str, as_of) -> tuple[DataFrame, list]:
     """Write the combined table of ``feed``; return it read back and the ingest stage counts."""
     eligible = monthly_rows(spark, base_dir, feed, as_of)
-    per_file = eligible.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n")).first()[0] or 0
+    per_file = landed_rows(spark, base_dir, feed, as_of)
     watched, obs = _count_obs(eligible, f"{feed}_union",
                               F.count_if(F.col("PropertyType") == "Residential").alias("residential"))
     rows = residential(watched)

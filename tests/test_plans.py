@@ -6,8 +6,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from homestat.plans import features, ingest, market, rates
-from homestat.plans.common import combined
+from homestat.plans.common import ConservationError, combined, engineered_with_district, flagged, written
+from homestat.streaming import latest_snapshots
 from tests.conftest import data_dir
 
 BAD = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -29,13 +32,13 @@ def test_ingest_prunes_columns_and_pushes_the_category_filter(spark):
 
 
 def test_district_assignment_broadcasts_the_grid_index(spark):
-    text = plan(features.sold_district_assignment(spark, data_dir("sf0.01")))
+    text = plan(engineered_with_district(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in text
     assert not any(b in text for b in BAD)
 
 
 def test_rate_enrichment_is_a_broadcast_equi_join(spark):
-    text = plan(rates.sold_rate_enrichment(spark, data_dir("sf0.01")))
+    text = plan(rates.enriched(spark, data_dir("sf0.01"), "Sold"))
     assert "BroadcastHashJoin" in text and "LeftOuter" in text
     assert not any(b in text for b in BAD)
 
@@ -43,7 +46,7 @@ def test_rate_enrichment_is_a_broadcast_equi_join(spark):
 def test_reports_stay_in_the_jvm(spark):
     base = data_dir("sf0.01")
     for df in (market.numeric_summary(spark, base), market.key_field_histograms(spark, base),
-               ingest.row_count_audit(spark, base), ingest.listings_current_state_upsert(spark, base),
+               ingest.row_count_audit(spark, base), latest_snapshots(combined(spark, base, "Listing")),
                features.segment_summary_top_counties(spark, base)):
         text = plan(df)
         assert not any(b in text for b in BAD), text
@@ -68,9 +71,7 @@ def test_bottom_counties_rank_last_row_tenth(spark):
 
 def test_row_level_jobs_do_not_shuffle_fact_rows(spark):
     base = data_dir("sf0.01")
-    from homestat.plans import quality
-    for df in (quality.listings_quality_flags(spark, base), ingest.sold_monthly_ingest(spark, base),
-               rates.listings_rate_enrichment(spark, base)):
+    for df in (flagged(spark, base, "Listing"), combined(spark, base, "Sold"), rates.enriched(spark, base, "Listing")):
         exchanges = [line for line in plan(df, "simple").splitlines() if "Exchange hashpartitioning" in line]
         if "rate_30yr_fixed" not in df.columns:
             assert exchanges == [], exchanges
@@ -78,6 +79,13 @@ def test_row_level_jobs_do_not_shuffle_fact_rows(spark):
             # Only the weekly rate series is aggregated by month before its broadcast.
             assert exchanges and all("_cx" not in line for line in exchanges)
     # Feature engineering shuffles only the polygon side, keyed by grid cell.
-    text = plan(features.sold_feature_engineering(spark, base), "simple")
+    text = plan(engineered_with_district(spark, base), "simple")
     keys = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert keys and all("_cx" in line and "_cy" in line for line in keys), keys
+
+
+def test_a_written_stage_may_not_lose_rows(spark):
+    rows = spark.range(5)
+    assert written(rows, lambda df: df.selectExpr("id", "id * 2 AS twice"), "kept").count() == 5
+    with pytest.raises(ConservationError):
+        written(rows, lambda df: df.where("id > 1"), "lost")
