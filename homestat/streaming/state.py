@@ -2,7 +2,7 @@
 
 The merge is a per-key maximum under a total order on snapshots, so it is associative,
 commutative and idempotent: applying months one at a time in any order, re-applying a
-month, or merging everything at once give the same table.  It runs as a hash aggregate
+month, or merging everything at once give the same table.  It runs as an aggregate
 with map-side partial merging, so a listing with very many snapshots is reduced on every
 task before the shuffle and never gathered whole into one task.
 """
