@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source has a target number of words.  Its documents first get the whole copies that are certain;
-the rest of the target is filled by sampling: documents are ranked by their random odds divided by
-their odds of inclusion, and taken in that order until the target is met.
+Every source has a target number of words.  Its documents first get the whole number of copies nearest to
+it; the difference is sampled: documents are ranked by their random odds divided by their odds of
+inclusion, and in that order each that still fits gets one copy more, or one less.
 """
 
 from __future__ import annotations
@@ -55,42 +55,70 @@ def rank(share: Column, inclusion: Column) -> Column:
     return F.coalesce(F.try_divide(share * (1 - inclusion), share * (1 - inclusion) + (1 - share) * inclusion), F.lit(1.0))
 
 
-def sampling_plan(docs: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """One row per source: ``whole`` copies of each document, and the ranks that get one copy more.
+def picked(rank: Column, size: Column, passes: Column) -> Column:
+    """Whether a document is in the sample: it lies within a pass and is no longer than what the pass had to fill."""
+    return (size > 0) & F.exists(passes, lambda p: (rank > p["after"]) & (rank < p["before"]) & (size <= p["missing"]))
 
-    These are all ranks up to ``cut``, the last document that still fits the target, and ``closing``, that
-    of the document whose size comes nearest to the words then missing.  Sizes are first summed over small
-    steps of the rank, so only the documents of one step per source are put in order together.
+
+def ranked(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The documents with words of the sources in ``plan``, with their ``rank`` and the plan's columns."""
+    return (docs.where("size > 0").withColumnRenamed("source", "from")
+            .join(plan, F.col("from").eqNullSafe(F.col("source"))).drop("from")
+            .withColumn("rank", rank(F.col("share"), F.col("inclusion"))))
+
+
+def next_pass(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Fill what each source is ``missing`` with documents ranked ``after`` its last pass that are no longer than that.
+
+    The pass ends before the first document that no longer fits, and the next one starts behind it.  Without
+    such a document the source is done, and ``after`` is null.  Sizes are first summed over small steps of
+    the rank, so only the documents of one step per source are put in order together.  Rows of equal rank
+    are the same document repeated; they are taken together.
+    """
+    fitting = (ranked(docs, plan.where("after is not null")).where("rank > after and size <= missing")
+               .select("source", "size", "missing", "rank", F.floor(F.col("rank") * STEPS).alias("step")))
+    steps = fitting.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+    steps = steps.withColumn("so_far", F.sum("words").over(Window.partitionBy("source").orderBy("step")))
+    edge = F.struct("step", (F.col("so_far") - F.col("words")).alias("words"))
+    edges = saved(steps.groupBy(F.col("source").alias("of")).agg(
+        F.min(F.when(F.col("so_far") > F.col("missing"), edge)).alias("edge"), F.sum("words").alias("all")), "mixing-edges")
+
+    at_edge = fitting.join(edges, F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("edge.step")))
+    so_far = F.col("edge.words") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
+    ends = (at_edge.withColumn("so_far", so_far).withColumn("fits", F.col("so_far") <= F.col("missing"))
+            .groupBy(F.col("source").alias("at"))
+            .agg(F.min(F.when(~F.col("fits"), F.col("rank"))).alias("before"),
+                 F.coalesce(F.max(F.when(F.col("fits"), F.col("so_far"))), F.min("edge.words")).alias("taken")))
+    done = F.struct("after", F.coalesce("before", F.lit(2.0)).alias("before"), "missing")
+    return (plan.join(edges, F.col("source").eqNullSafe(F.col("of")), "left")
+            .join(ends, F.col("source").eqNullSafe(F.col("at")), "left")
+            .select("source", "source_size", "target", "whole", "change", "inclusion",
+                    (F.col("missing") - F.coalesce("taken", "all", F.lit(0))).alias("missing"), F.col("before").alias("after"),
+                    F.when(F.col("all").isNull(), F.col("passes")).otherwise(F.concat("passes", F.array(done))).alias("passes")))
+
+
+def sampling_plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per source: ``whole`` copies of each document, and the sample that gets ``change`` (1 or -1) more.
+
+    The whole copies are those nearest to the target, so at most half of a source is sampled and its other
+    documents can make up for a long one that does not fit.  The sample is filled in ``passes`` until no
+    document fits; ``closing`` is the rank of one more, if a document's size comes nearer to the words then missing.
     """
-    whole = F.floor(F.try_divide(F.col("target"), F.col("source_size")))
-    plan = targets.withColumn("whole", F.coalesce(whole, F.lit(0)).cast("int")).withColumn(
-        "rest", F.col("target") - F.col("whole") * F.col("source_size")).withColumn(
-        "inclusion", F.coalesce(F.try_divide("rest", "source_size"), F.lit(0.0)))
-    ranked = docs.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
-        "source", "size", "rest", rank(F.col("share"), F.col("inclusion")).alias("rank"))
-    ranked = ranked.where("size > 0 and rest > 0").withColumn("step", F.floor(F.col("rank") * STEPS))
-
-    steps = ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-    so_far = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
-    edges = (steps.withColumn("so_far", so_far).where("so_far > rest").groupBy(F.col("source").alias("of"))
-             .agg(F.min(F.struct("step", (F.col("so_far") - F.col("words")).alias("words"))).alias("edge")))
-    in_step = Window.partitionBy("source").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, 0)
-    at_edge = ranked.join(edges, F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("edge.step")))
-    cuts = (at_edge.withColumn("so_far", F.col("edge.words") + F.sum("size").over(in_step))
-            .withColumn("fits", F.col("so_far") <= F.col("rest"))
-            .groupBy(F.col("source").alias("of"))
-            .agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("rank"))), F.min(F.col("step") / STEPS)).alias("cut"),
-                 F.coalesce(F.min(F.when(F.col("fits"), F.col("rest") - F.col("so_far"))),
-                            F.min(F.col("rest") - F.col("edge.words"))).alias("missing")))
-    cuts = saved(cuts, "mixing-cuts")
+    whole = F.coalesce(F.round(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)).cast("int")
+    rest = F.col("target") - F.col("whole") * F.col("source_size")
+    plan = targets.withColumn("whole", whole).select(
+        "source", "source_size", "target", "whole", F.when(rest < 0, -1).otherwise(1).alias("change"),
+        F.coalesce(F.try_divide(F.abs(rest), F.col("source_size")), F.lit(0.0)).alias("inclusion"), F.abs(rest).alias("missing"),
+        F.lit(-1.0).alias("after"), F.array().cast("array<struct<after:double,before:double,missing:double>>").alias("passes"))
+    plan = saved(plan, "mixing-pass")
+    while not plan.where("after is not null").isEmpty():
+        plan = saved(next_pass(docs, plan), "mixing-pass")
+
     off = F.abs(F.col("size") - F.col("missing"))
-    closing = (ranked.join(cuts, F.col("source").eqNullSafe(F.col("of")) & (F.col("rank") > F.col("cut")))
+    near = ranked(docs, plan).where((off < F.col("missing")) & ~picked(F.col("rank"), F.col("size"), F.col("passes")))
+    closing = (near.groupBy("source", "rank").agg(F.sum("size").alias("size"), F.first("missing").alias("missing"))
                .where(off < F.col("missing")).groupBy(F.col("source").alias("at")).agg(F.min_by("rank", F.struct(off, "rank")).alias("closing")))
-    return (plan.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
-            .join(closing, F.col("source").eqNullSafe(F.col("at")), "left")
-            .select("source", "source_size", "target", "whole", "inclusion",
-                    # No edge: the rest takes every document, or there is none.
-                    F.coalesce("cut", F.when(F.col("rest") > 0, 1.0).otherwise(-1.0)).alias("cut"), "closing"))
+    return plan.join(closing, F.col("source").eqNullSafe(F.col("at")), "left").drop("at", "after", "missing")
 
 
 def with_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
@@ -104,11 +132,12 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sizes = saved(docs.select("source", text_words(F.col("text")).alias("size"), random_share(seed).alias("share")), "mixing")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(cycled_weights(sources, weights), share, most), "mixing-targets")
-    plan = saved(sampling_plan(sizes, targets, seed), "mixing-plan").select(F.struct("*").alias("plan"))
+    plan = saved(sampling_plan(sizes, targets), "mixing-plan").select(F.struct("*").alias("plan"))
     at = rank(random_share(seed), F.col("plan.inclusion"))
-    more = (at <= F.col("plan.cut")) | F.coalesce(at == F.col("plan.closing"), F.lit(False))
-    mix = F.struct(text_words(F.col("text")).alias("size"), F.col("plan.source_size"), F.col("plan.target"),
-                   (F.col("plan.whole") + more.cast("int")).alias("copies"))
+    size = text_words(F.col("text"))
+    sampled = picked(at, size, F.col("plan.passes")) | F.coalesce((at == F.col("plan.closing")) & (size > 0), F.lit(False))
+    mix = F.struct(size.alias("size"), F.col("plan.source_size"), F.col("plan.target"),
+                   (F.col("plan.whole") + F.col("plan.change") * sampled.cast("int")).alias("copies"))
     own = docs.select(F.struct("*").alias("doc"), "source", "doc_id", "text")
     return own.join(plan, F.col("source").eqNullSafe(F.col("plan.source"))).select("doc", mix.alias("mix"))
 

@@ -62,6 +62,21 @@ def test_mix_meets_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == found["copies"].sum()
 
 
+def test_long_documents_leave_no_gap(spark):
+    """Made-up sources of 60 one- to nine-word documents and one that holds 40% of the words."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for source in range(60):
+        sizes = rng.integers(1, 10, 60).tolist()
+        rows += [(len(rows) + i, "w " * n, f"{source:02}", "x") for i, n in enumerate([*sizes, sum(sizes) * 2 // 3])]
+    docs = spark.createDataFrame(rows, DOCS)
+    for share in (0.3, 1.5):
+        found = with_copies(docs, weights=(1,), share=share).selectExpr("doc.source", "mix.*").toPandas()
+        found["taken"] = found["size"] * found["copies"]
+        by_source = found.groupby("source").agg({"taken": "sum", "target": "first"})
+        assert (by_source["taken"] - by_source["target"]).abs().max() <= 9
+
+
 def test_nothing_to_mix_or_pack(spark):
     none = spark.createDataFrame([], DOCS)
     assert mix_sources(none).count() == 0
