@@ -21,7 +21,7 @@ from homestat.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is not recognised."""
+    """Drop documents that have no language, as they hold no letters."""
     return keep_identified(docs, learn_languages(docs))
 
 

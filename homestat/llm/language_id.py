@@ -187,10 +187,9 @@ def language(text: Column, net: Labeller) -> Column:
     return F.when(found["score"] > 0, found).otherwise(F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
 
 
-def keep_identified(docs: DataFrame, net: Labeller, min_score: float = 0.4) -> DataFrame:
-    """The documents whose language is recognised with at least ``min_score``, with their columns as they are."""
-    found = language(F.col("text"), net)
-    return docs.where(found["score"] >= min_score)
+def keep_identified(docs: DataFrame, net: Labeller) -> DataFrame:
+    """The documents that are given a language, however mixed or short, with their columns as they are."""
+    return docs.where(language(F.col("text"), net)["lang"] != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,6 +48,14 @@ def test_languages(spark, tables):
     assert wrong <= 3
 
 
+def test_texts_between_languages_are_kept(spark):
+    undecided = language_id.train([b"a", b"b", b"c"], ["aa", "bb", "cc"], rounds=0)
+    docs = spark.createDataFrame([(1, "one zwei trois", None, "x"), (2, "ja", "aa", "x"), (3, "12 !", None, "x"), (4, None, None, "x")], DOCS)
+    assert docs.select(language_id.language(docs["text"], undecided)["score"].alias("s")).where("s >= 0.4").isEmpty()
+    kept = language_id.keep_identified(docs, undecided)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 @pytest.mark.parametrize("job, label", [(quality_classifier.document_quality, 1), (toxicity.document_toxicity, 2)])
 def test_scores(spark, tables, job, label):
     base, _, labels, n = tables
