@@ -109,11 +109,13 @@ def blocks(rows: DataFrame, group: Column, size: int, counts: dict[int, int]) ->
             .agg(F.collect_list("row").alias("rows")).select("group", F.col("rows.vec_id").alias("ids"), F.col("rows.x").alias("xs")))
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
+          data_block: int = DATA_BLOCK) -> DataFrame:
     """The k highest inner products of every query with all other vectors: query_id, rank, vec_id, score.
 
     ``is_query`` is a condition on ``vec_id``.  Ties go to the smaller vec_id.  Repeated rows of a vec_id
     count as one vector.  Vectors of different lengths are compared as if the shorter ended in zeros.
+    The tree gets one leaf for every ``data_block`` vectors, and they are scored in blocks of about that size.
     """
     data = saved(whole_vectors(vectors, scale).dropDuplicates(["vec_id"]).withColumn("query", is_query), "vectors")
     width, count = data.agg(F.max(F.size("x")), F.count("*")).first()
@@ -122,7 +124,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
         return data.sparkSession.createDataFrame([], result).selectExpr("query_id", "1 AS rank", "vec_id", "score")
     sample = bounded_sample(data, "vec_id", 4 * MAX_LEAVES).orderBy("vec_id").toPandas()
     known, ids = matrix(sample["x"], width), sample["vec_id"].to_numpy()
-    tree = CoverTree.build(known if len(known) else np.zeros((1, width)), min(MAX_LEAVES, -(-count // DATA_BLOCK)))
+    tree = CoverTree.build(known if len(known) else np.zeros((1, width)), min(MAX_LEAVES, -(-count // data_block)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,7 +150,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
     of_leaf = F.element_at(F.array(*map(F.lit, shared.tolist())), (F.col("leaf") + 1).cast("int")).cast("long")
     wanted = pd.DataFrame({"group": shared.to_numpy()[pairs[:, 0]], "leaf": pairs[:, 1]}, dtype="int64").drop_duplicates()
     asked = blocks(placed.where("query"), of_leaf, QUERY_BLOCK, queries.groupby(shared).sum().to_dict())
-    stored = blocks(placed, F.col("leaf"), DATA_BLOCK, {leaf: int(n) for leaf, n in nodes["n"].dropna().items()})
+    stored = blocks(placed, F.col("leaf"), data_block, {leaf: int(n) for leaf, n in nodes["n"].dropna().items()})
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -101,6 +101,19 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_top_k_over_many_leaves_equals_brute_force(spark):
+    rows = vector_rows(900, 6, 8)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    found = top_k(vectors, F.col("vec_id") % 9 == 0, k=5, data_block=20).collect()
+    whole = np.array([np.floor(1024 * np.array(v)) for _, v in rows]).astype(int)
+    want = {}
+    for q in range(0, 900, 9):
+        scores = whole @ whole[q]
+        best = [i for i in np.lexsort((np.arange(900), -scores)) if i != q][:5]
+        want |= {(q, rank): (i, scores[i]) for rank, i in enumerate(best, 1)}
+    assert {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found} == want and len(found) == len(want)
+
+
 def test_top_k_with_few_or_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert top_k(spark.createDataFrame([], schema), F.lit(True)).count() == 0
