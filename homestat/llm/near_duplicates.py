@@ -98,13 +98,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One document of each group, that with the smallest doc_id, with its columns as they are.
+    """One row of each group, that with the smallest doc_id, with its columns as they are.
 
-    Of repeated rows with one doc_id a single row stays; rows without a doc_id are dropped.
+    Rows are told apart by doc_id and text together, so ids may be missing or shared by different texts.
+    A row without a doc_id stays only where its whole group has none.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("key"))
+    prints = saved(docs.select(row.alias("row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    nodes = saved(prints.groupBy("fingerprint").agg(F.min("row").alias("row")), "distinct-fingerprints")
+    links = connected_components(close_pairs(nodes.select("fingerprint", F.col("fingerprint").alias("node")), max_distance))
+    first = (nodes.join(links, F.col("fingerprint") == F.col("node"), "left")
+             .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("row").alias("row")).select("row.key"))
+    return (docs.select(key.alias("key"), "doc_id", F.struct("*").alias("doc")).join(first, "key", "left_semi")
+            .dropDuplicates(["key", "doc_id"]).select("doc.*"))
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

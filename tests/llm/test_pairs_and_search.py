@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -79,7 +80,18 @@ def test_fingerprints_and_groups(spark):
     assert by_id[None]["component_id"] is None
     kept = drop_near_duplicates(spark.createDataFrame(rows, DOCS))
     assert kept.columns == ["doc_id", "text", "fingerprint"]
-    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({r["component_id"] for r in got} - {None})
+    # The one text without an id is a group of its own.
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter({r["component_id"] for r in got})
+
+
+def test_one_row_stays_of_every_group_whatever_its_ids(spark):
+    rows = [(None, "no id at all", "a"), (None, "NO id at all", "b"), (None, "another text without one", "c"),
+            (5, "first text of a shared id", "d"), (5, "something else entirely under it", "e"),
+            (None, "found with and without", "f"), (8, "found with and without", "g"), (8, "found with and without", "h")]
+    kept = [tuple(r) for r in drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()]
+    assert set(kept) <= set(rows)
+    assert Counter((i, text.lower()) for i, text, _ in kept) == Counter(
+        [(None, rows[0][1]), (None, rows[2][1]), (5, rows[3][1]), (5, rows[4][1]), (8, rows[6][1])])
 
 
 def vector_rows(n, size, seed):
