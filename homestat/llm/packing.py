@@ -23,35 +23,63 @@ from homestat.llm.learning import saved
 from homestat.sources.tables import read_table
 
 DIMENSIONS, BITS = 4, 15
-MAX_CACHED_WORDS = 1_000_000
+CACHED_BYTES = 96 << 20
+MARK = b"\x01"
 
 
 class WordEncoder:
-    """Encodes texts word by word; the ids of words seen before come from a bounded cache.
+    """Encodes texts word by word; the ids of words met lately come from a cache of bounded size.
 
     Exact for tokenizers that split at white space and drop it.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, cached_bytes: int = CACHED_BYTES):
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
-        self.known: dict[bytes, bytes] = {}
+        (self.mark,) = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
+        # Words move to ``known`` when met. Once it is half of what may be held, it replaces ``older``.
+        self.known, self.older, self.held, self.most = {}, {}, 0, cached_bytes // 2
         # Token ids are hashed to buckets, and buckets projected to a point each.
         random = np.random.default_rng(5)
         buckets = random.normal(size=(4096, DIMENSIONS)).astype(np.float32)
         self.points = buckets[random.integers(0, len(buckets), 1 << (8 * self.kind.itemsize if self.kind.itemsize == 2 else 20))]
 
-    def encode(self, raw: bytes) -> np.ndarray:
-        """Ids of a text and the end id."""
-        words = raw.split()
-        new = [word for word in set(words) if word not in self.known]
-        if new:
-            if len(self.known) > MAX_CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.known.update((word, np.array(e.ids, self.kind).tobytes()) for word, e in zip(new, found))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, self.kind)
+    def encode(self, raws: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text and the end id. New words are encoded together, for about a megabyte of text at a time."""
+        out, part, size = [], [], 0
+        for at, raw in enumerate(raws, 1):
+            part.append(raw.split())
+            size += len(raw)
+            if size > 1 << 20 or at == len(raws):
+                self.learn(set().union(*part))
+                out += [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, self.kind) for words in part]
+                part, size = [], 0
+        return out
+
+    def learn(self, words: set[bytes]) -> None:
+        """Put all ``words`` into ``known``."""
+        if self.held > self.most:
+            self.known, self.older, self.held = {}, self.known, 0
+        new = words - self.known.keys()
+        again = new & self.older.keys()
+        found = {word: self.older.pop(word) for word in again}
+        found.update(self.encoded_words(new - again))
+        self.known.update(found)
+        self.held += sum(map(len, found)) + sum(map(len, found.values())) + 150 * len(found)  # an entry's own size
+
+    def encoded_words(self, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids. Words are encoded as one text, with a control character between any two."""
+        odd = [word for word in words if MARK in word]
+        for word in odd:
+            yield word, np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        plain = list(words.difference(odd))
+        text = b"".join(word + b" " + MARK + b" " for word in plain).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+        ends, width, raw, start = np.flatnonzero(ids == self.mark) * self.kind.itemsize, self.kind.itemsize, ids.tobytes(), 0
+        for word, end in zip(plain, ends.tolist(), strict=True):
+            yield word, raw[start:end]
+            start = end + width
 
     def place(self, ids: np.ndarray) -> np.ndarray:
         """A document's point, each coordinate from 0 to 1."""
@@ -97,7 +125,7 @@ def encoded(text: Column, tokenizer: str, end_id: int) -> Column:
     @F.arrow_udf("ids binary, tokens long, place long")
     def encode(texts: pa.Array) -> pa.Array:
         with_ids = encoder(tokenizer, end_id)
-        ids = [with_ids.encode(raw or b"") for raw in texts.to_pylist()]
+        ids = with_ids.encode([raw or b"" for raw in texts.to_pylist()])
         places = hilbert_place(np.array([with_ids.place(i) for i in ids]).reshape(-1, DIMENSIONS))
         return pa.StructArray.from_arrays([pa.array([i.tobytes() for i in ids], pa.binary()), pa.array(map(len, ids), pa.int64()),
                                            pa.array(places)], ["ids", "tokens", "place"])
