@@ -65,26 +65,36 @@ def sketch(shingles: np.ndarray, bins: int = BINS) -> np.ndarray:
     return out
 
 
-SKETCH = "n_shingles long, shingles array<long>, set binary, bands array<long>"
+def named_set(raw: bytes | None, words: int) -> tuple[np.ndarray, bytes | None]:
+    """A text's shingle set and a digest that names it."""
+    shingles = shingle_set(raw or b"", words)
+    return shingles, xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
 
 
 def sketched(text: Column, words: int) -> Column:
-    """Struct of a text's shingle set, a digest that names it, and its bands."""
-    @F.arrow_udf(SKETCH)
+    """Struct of the size and name of a text's shingle set and the bands of its sketch."""
+    @F.arrow_udf("n_shingles long, set binary, bands array<long>")
     def work(texts: pa.Array) -> pa.Array:
-        rows = []
+        sizes, names, bands = [], [], []
         for raw in texts.to_pylist():
-            shingles = shingle_set(raw or b"", words)
-            if not len(shingles):
-                rows.append((0, [], None, []))
-                continue
-            bins = sketch(shingles)
-            bands = mixed(sum(bins[i::BAND] * WORD_SEEDS[i] for i in range(BAND)) + SEEDS[:BINS // BAND])
-            rows.append((len(shingles), shingles.view(np.int64), xxhash.xxh3_128_digest(shingles.tobytes()), bands.view(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(column, kind.type) for column, kind in zip(zip(*rows) if rows else [[]] * 4, fields)], fields=fields)
-
-    numbers = pa.list_(pa.int64())
-    fields = [pa.field(f.split()[0], kind) for f, kind in zip(SKETCH.split(", "), (pa.int64(), numbers, pa.binary(), numbers))]
+            shingles, name = named_set(raw, words)
+            bins = sketch(shingles) if name else np.zeros(0, np.uint64)
+            band = mixed(sum(bins[i::BAND] * WORD_SEEDS[i] for i in range(BAND)) + SEEDS[:len(bins) // BAND])
+            sizes.append(len(shingles)), names.append(name), bands.append(band.view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                                          ["n_shingles", "set", "bands"])
+
+    return work(text.cast("binary"))
+
+
+def shingled(text: Column, words: int) -> Column:
+    """Struct of the name and the hashes of a text's shingle set."""
+    @F.arrow_udf("set binary, shingles array<long>")
+    def work(texts: pa.Array) -> pa.Array:
+        sets = [named_set(raw, words) for raw in texts.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array([name for _, name in sets], pa.binary()),
+                                           pa.array([shingles.view(np.int64) for shingles, _ in sets], pa.list_(pa.int64()))], ["set", "shingles"])
+
     return work(text.cast("binary"))
 
 
@@ -114,7 +124,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def bucket_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect what is similar enough within each group of ``members`` (key, part, set, shingles)."""
+    """Links (a, b) that connect what is similar enough within each group of ``members`` (key, part, node, shingles)."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, names, sets, out = None, [], [], []
 
@@ -135,8 +145,8 @@ def bucket_links(members: DataFrame, percent: int) -> DataFrame:
         yield pd.DataFrame(out, columns=["a", "b"])
 
     group = ["key", "part"]
-    return (members.select(*group, "set", "shingles").repartition(*group).sortWithinPartitions(*group)
-            .mapInPandas(compare, "a binary, b binary"))
+    return (members.select(*group, "node", "shingles").repartition(*group).sortWithinPartitions(*group)
+            .mapInPandas(compare, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -150,22 +160,27 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     parts, every two of which meet once, so memory is bounded and no pair is left out; its work grows with the square
     of the different sets in it.
     """
-    found = saved(docs.select("doc_id", sketched(F.col("text"), words).alias("found")).select("doc_id", "found.*"), "sketches")
-    sets = found.where("n_shingles > 0").groupBy("set").agg(F.min("n_shingles").alias("n"), F.min("bands").alias("bands"))
-    placed = saved(sets.select("set", "n", F.explode("bands").alias("key")), "bands")
+    # Texts are found again by a hash; the full sets of candidates are then made anew, which is less than keeping all.
+    source = F.xxhash64("text").alias("source")
+    found = saved(docs.select("doc_id", source, sketched(F.col("text"), words).alias("found")).select("doc_id", "source", "found.*"), "sketches")
+    sets = found.where("set is not null").groupBy("set").agg(F.min("source").alias("source"), F.min("n_shingles").alias("n"), F.min("bands").alias("bands"))
+    sets = saved(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+    placed = sets.select("node", "n", F.explode("bands").alias("key"))
     parts = F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum("n") / PART_SHINGLES))
-    buckets = placed.groupBy("key").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("set")).alias("members"), F.min("set").alias("first"),
+    buckets = placed.groupBy("key").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first"),
                                         parts.alias("parts")).where("held > 1")
-    buckets = buckets.groupBy("held", "members", "first").agg(F.min("key").alias("key"), F.min("parts").alias("parts"))
-    mine = F.pmod(F.xxhash64("set", F.lit("part")), F.col("parts"))
+    buckets = saved(buckets.groupBy("held", "members", "first").agg(F.min("key").alias("key"), F.min("parts").alias("parts")), "buckets")
+    mine = F.pmod(F.xxhash64("node", F.lit("part")), F.col("parts"))
     # Parts i < j meet in the group i * parts + j; a bucket of one part is a group by itself.
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != mine) | (F.col("parts") == 1))
     groups = F.transform(others, lambda other: F.least(other, mine) * F.col("parts") + F.greatest(other, mine))
-    members = saved(placed.join(buckets, "key").select("key", "set", F.explode(groups).alias("part")), "buckets")
-    full = (found.select("set", "shingles").join(members.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]))
-    links = connected_components(bucket_links(members.join(full, "set"), percent))
-    named = found.join(links.withColumnRenamed("node", "set"), "set", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set").alias("group"))
+    members = saved(placed.join(buckets, "key").select("key", "node", F.explode(groups).alias("part")), "members")
+    wanted = saved(sets.join(members, "node", "left_semi").select("node", "set", "source"), "candidates")
+    texts = docs.select(source, "text").join(wanted, "source", "left_semi").distinct()
+    full = texts.select("source", shingled(F.col("text"), words).alias("full")).select("source", "full.*").join(wanted, ["source", "set"])
+    links = connected_components(bucket_links(members.join(full, "node"), percent))
+    groups = sets.select("set", "node").join(links, "node", "left").select("set", F.coalesce("component", "node").alias("group"))
+    named = found.select("doc_id", "n_shingles", "set").join(groups, "set", "left")
     first = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return named.join(first, "group", "left").select(
         "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
