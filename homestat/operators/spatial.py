@@ -9,8 +9,8 @@ Spark has no containment predicate, so districts are turned into a grid index:
 * a point joins the one index row of its cell (an equi-join, no nested loop) and the
   even-odd ray test runs over the carried edges with ``aggregate``.
 
-Even-odd parity over all rings of a part handles holes; a point on any edge is not
-contained.  The index depends only on the district layer, never on the number of fact
+Each ring is judged by itself: a part contains a point that lies inside its outer ring
+and inside none of its holes, which may overlap; a point on any edge is not contained.  The index depends only on the district layer, never on the number of fact
 rows; it is broadcast when its measured edge count is under a limit, so fact rows stay
 where they are, and otherwise joined by cell with adaptive skew splitting.
 """
@@ -80,9 +80,9 @@ def polygon_index(districts: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> D
     outer = F.col("rings")[0]
     xs = F.transform(outer, lambda v: v[0])
     ys = F.transform(outer, lambda v: v[1])
-    parts = parts.where(F.size(rings) >= 1).select(
+    parts = parts.where(F.size(outer) >= 2).select(
         "feature_id", "DistrictName", "part",
-        F.flatten(F.transform(rings, _ring_edges)).alias("edges"),
+        F.transform(rings, _ring_edges).alias("rings"),
         F.floor((F.array_min(xs) - eps) / cell).alias("_x0"), F.floor((F.array_max(xs) + eps) / cell).alias("_x1"),
         F.floor((F.array_min(ys) - eps) / cell).alias("_y0"), F.floor((F.array_max(ys) + eps) / cell).alias("_y1"))
     cells = (parts.withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
@@ -90,16 +90,16 @@ def polygon_index(districts: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> D
     band_lo = F.col("_cy") * cell - eps
     band_hi = (F.col("_cy") + 1) * cell + eps
     west = F.col("_cx") * cell - eps
-    near = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= band_lo)
-                    & (F.least(e["y1"], e["y2"]) <= band_hi)
-                    & (F.greatest(e["x1"], e["x2"]) >= west))
-    cand = cells.select("_cx", "_cy", F.struct("feature_id", "DistrictName", "part", near.alias("edges")).alias("c"))
-    cand = cand.where(F.size("c.edges") > 0)
+    near = F.transform("rings", lambda ring: F.filter(ring, lambda e: (F.greatest(e["y1"], e["y2"]) >= band_lo)
+                                                      & (F.least(e["y1"], e["y2"]) <= band_hi)
+                                                      & (F.greatest(e["x1"], e["x2"]) >= west)))
+    cand = cells.select("_cx", "_cy", F.struct("feature_id", "DistrictName", "part", near.alias("rings")).alias("c"))
+    cand = cand.where(F.size(F.col("c.rings")[0]) > 0)
     return cand.groupBy("_cx", "_cy").agg(F.array_sort(F.collect_list("c")).alias("cands"))
 
 
-def _contains(edges: Column, px: Column, py: Column) -> Column:
-    """Even-odd ray test of ``(px, py)`` against ``edges``; False on any edge.
+def _position(edges: Column, px: Column, py: Column) -> Column:
+    """Where ``(px, py)`` lies, by an even-odd ray test against a ring's ``edges``: 1 inside, -1 outside, 0 on an edge.
 
     Uses only products of coordinate differences, so dyadic inputs compare exactly.
     """
@@ -115,13 +115,18 @@ def _contains(edges: Column, px: Column, py: Column) -> Column:
 
     start = F.struct(F.lit(0).alias("n"), F.lit(False).alias("on"))
     result = F.aggregate(edges, start, step)
-    return ((result["n"] % 2) == 1) & ~result["on"]
+    return F.when(result["on"], 0).when(result["n"] % 2 == 1, 1).otherwise(-1)
+
+
+def _contains(rings: Column, px: Column, py: Column) -> Column:
+    """Whether a point lies inside the first ring and outside all others, on the edge of none."""
+    return (_position(rings[0], px, py) == 1) & F.forall(F.slice(rings, F.lit(2), F.size(rings)), lambda hole: _position(hole, px, py) == -1)
 
 
 def sized_index(index: DataFrame, max_edges: int = BROADCAST_MAX_EDGES) -> DataFrame:
     """Broadcast the index only when its measured edge count is under ``max_edges``."""
     total = index.agg(F.sum(F.aggregate("cands", F.lit(0).cast("long"),
-                                        lambda acc, c: acc + F.size(c["edges"])))).first()[0] or 0
+                                        lambda acc, c: acc + F.size(F.flatten(c["rings"]))))).first()[0] or 0
     return F.broadcast(index) if total <= max_edges else index
 
 
@@ -137,7 +142,7 @@ def _with_candidates(df: DataFrame, index: DataFrame, lon: str, lat: str, cell:
 
 def matching_candidates(lon: str = "Longitude", lat: str = "Latitude") -> Column:
     px, py = F.col(lon), F.col(lat)
-    return F.filter("cands", lambda c: _contains(c["edges"], px, py))
+    return F.filter("cands", lambda c: _contains(c["rings"], px, py))
 
 
 def assign_district(df: DataFrame, index: DataFrame, lon: str = "Longitude", lat: str = "Latitude",

@@ -217,20 +217,20 @@ FROM school_districts WHERE DistrictType = 'Unified' AND (crs IS NULL OR crs IN
 POINT_MATCHES_SQL = f"""WITH d AS ({UNIFIED_DISTRICTS_SQL}),
 p AS (SELECT feature_id, DistrictName, unnest(coordinates) AS rings, unnest(range(1, len(coordinates) + 1)) AS part
       FROM d),
-r AS (SELECT feature_id, DistrictName, part, unnest(rings) AS ring FROM p),
-v AS (SELECT feature_id, DistrictName, part, ring, unnest(range(1, len(ring) + 1)) AS i FROM r),
-e AS (SELECT feature_id, DistrictName, part, ring[i][1] AS x1, ring[i][2] AS y1,
+r AS (SELECT feature_id, DistrictName, part, unnest(rings) AS ring, unnest(range(0, len(rings))) AS hole FROM p),
+v AS (SELECT feature_id, DistrictName, part, ring, hole, unnest(range(1, len(ring) + 1)) AS i FROM r),
+e AS (SELECT feature_id, DistrictName, part, hole, ring[i][1] AS x1, ring[i][2] AS y1,
              ring[i % len(ring) + 1][1] AS x2, ring[i % len(ring) + 1][2] AS y2 FROM v),
 pts AS (SELECT DISTINCT Longitude AS px, Latitude AS py FROM ({CLEANED_SOLD_SQL})
         WHERE Longitude IS NOT NULL AND Latitude IS NOT NULL),
-t AS (SELECT px, py, feature_id, DistrictName, part,
+t AS (SELECT px, py, feature_id, DistrictName, part, hole,
         sum(CASE WHEN ((y1 > py) <> (y2 > py)) AND (CASE WHEN y2 > y1 THEN (px - x1) * (y2 - y1) < (x2 - x1) * (py - y1)
                  ELSE (px - x1) * (y2 - y1) > (x2 - x1) * (py - y1) END) THEN 1 ELSE 0 END) AS crossings,
         bool_or(px BETWEEN least(x1, x2) AND greatest(x1, x2) AND py BETWEEN least(y1, y2) AND greatest(y1, y2)
                 AND (px - x1) * (y2 - y1) = (x2 - x1) * (py - y1)) AS on_edge
       FROM pts CROSS JOIN e GROUP BY ALL)
 SELECT DISTINCT px AS Longitude, py AS Latitude, feature_id, DistrictName FROM t
-WHERE crossings % 2 = 1 AND NOT on_edge"""
+GROUP BY px, py, feature_id, DistrictName, part HAVING bool_and((crossings % 2 = 1) = (hole = 0)) AND NOT bool_or(on_edge)"""
 
 
 def with_district_sql(rows_sql: str) -> str:

@@ -29,6 +29,9 @@ def _districts(spark):
         # Not a unified district.
         (4, "Elem", "Elementary", "Polygon", [[_square(20, 20, 21, 21)]], "t", None),
         # A diamond.
+        # Two holes that overlap, and a part that lies in a hole of another part.
+        (6, "Holes", "Unified", "MultiPolygon", [[_square(40, 0, 50, 4), _square(41, 1, 44, 3), _square(43, 2, 46, 3.5)],
+                                                 [_square(41.5, 1.5, 42, 2)]], "t", None),
         (5, "Diamond", "Unified", "Polygon", [[[[30.0, 0.0], [31.0, 1.0], [30.0, 2.0], [29.0, 1.0], [30.0, 0.0]]]], "t", None),
     ]
     return spark.createDataFrame(rows, POLY_SCHEMA)
@@ -41,7 +44,8 @@ def _points(spark, pts):
 CASES = [((0.5, 0.5), "Holey"), ((1.5, 1.5), None), ((1.0, 1.5), None), ((0.0, 2.0), None), ((4.0, 2.0), "Overlap"),
          ((3.5, 2.0), "Holey"), ((5.0, 2.0), "Overlap"), ((10.5, 10.5), "TwoParts"), ((12.5, 10.5), "TwoParts"),
          ((11.5, 10.5), None), ((20.5, 20.5), None), ((30.0, 1.0), "Diamond"), ((30.5, 0.5), None),
-         ((30.5, 1.0), "Diamond"), ((None, 1.0), None), ((6.0, 4.0), None), ((2.0, 0.0), None)]
+         ((30.5, 1.0), "Diamond"), ((43.5, 2.5), None), ((42.5, 2.5), None), ((45.5, 3.25), None),
+         ((46.5, 3.25), "Holes"), ((41.75, 1.75), "Holes"), ((40.5, 2.0), "Holes"), ((43.5, 2.0), None), ((None, 1.0), None), ((6.0, 4.0), None), ((2.0, 0.0), None)]
 
 
 @pytest.mark.parametrize("cell", [0.25, 1.0, 3.0])
@@ -65,21 +69,21 @@ def test_assignment_keeps_every_row(spark):
     assert spatial.assign_district(pts, index).count() == 9
 
 
+def _inside(ring, x, y):
+    """Whether a point lies strictly inside a ring; None on its edge."""
+    crossings, n = 0, len(ring)
+    for i in range(n):
+        (x1, y1), (x2, y2) = ring[i], ring[(i + 1) % n]
+        lhs, rhs = (x - x1) * (y2 - y1), (x2 - x1) * (y - y1)
+        if min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2) and lhs == rhs:
+            return None
+        if (y1 > y) != (y2 > y) and ((lhs < rhs) if y2 > y1 else (lhs > rhs)):
+            crossings += 1
+    return crossings % 2 == 1
+
+
 def _brute(poly_parts, x, y):
-    for part in poly_parts:
-        crossings, on_edge = 0, False
-        for ring in part:
-            n = len(ring)
-            for i in range(n):
-                (x1, y1), (x2, y2) = ring[i], ring[(i + 1) % n]
-                lhs, rhs = (x - x1) * (y2 - y1), (x2 - x1) * (y - y1)
-                if min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2) and lhs == rhs:
-                    on_edge = True
-                if (y1 > y) != (y2 > y) and ((lhs < rhs) if y2 > y1 else (lhs > rhs)):
-                    crossings += 1
-        if crossings % 2 == 1 and not on_edge:
-            return True
-    return False
+    return any(_inside(part[0], x, y) and all(_inside(hole, x, y) is False for hole in part[1:]) for part in poly_parts)
 
 
 def test_random_points_match_brute_force(spark):
