@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from homestat.operators.cleaning import clean, drop_repeated_headers, quality_flags, residential
 from homestat.operators.features import engineer_features
@@ -24,10 +25,11 @@ from homestat.plans.common import (
     observed,
     pct_sql,
 )
+from homestat.session import new_run_dir
 from homestat.sources.files import saved
-from homestat.sources.monthly import file_name_col, monthly_rows, window_months
+from homestat.sources.monthly import file_name, file_name_col, monthly_rows, window_months
 from homestat.sources.tables import FEED_TABLES, FEEDS, LISTING, MANIFEST_TABLE, SOLD, read_table
-from homestat.streaming.state import latest_snapshots
+from homestat.streaming.state import read_current_state, upsert
 
 
 log = logging.getLogger(__name__)
@@ -134,9 +136,19 @@ def row_count_audit(spark: SparkSession, base_dir: str, as_of=None,
                         (removed == 0).alias("conserved"))
 
 
-def listings_current_state_upsert(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Latest snapshot of every listing across the combined monthly listing exports, as written."""
-    return saved(latest_snapshots(combined(spark, base_dir, LISTING, as_of)), "listings-current-state")
+def listings_current_state_upsert(spark: SparkSession, base_dir: str, as_of=None, state_dir: str | None = None,
+                                  months: list[str] | None = None) -> DataFrame:
+    """Upsert the monthly listing exports into the table of each listing's latest snapshot, and return that table.
+
+    ``state_dir`` holds the table between runs (default: a new one), of which only parts with changed listings are
+    rewritten.  ``months`` ('YYYY-MM') names the exports to apply, in any order and as often as wanted; default all.
+    """
+    rows = combined(spark, base_dir, LISTING, as_of)
+    if months is not None:
+        rows = rows.where(F.col("source_file").isin([file_name(LISTING, month) for month in months]))
+    state_dir = state_dir or f"{new_run_dir(spark, 'listings')}/current-state"
+    log.info("%d parts of the current state rewritten", len(upsert(rows, state_dir)))
+    return read_current_state(spark, state_dir, T.StructType([*rows.schema.fields, T.StructField("bucket", T.IntegerType())]))
 
 
 # Reference SQL (DuckDB) for the jobs above, at the default as_of.

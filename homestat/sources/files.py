@@ -25,7 +25,7 @@ def scan_rate_csv(spark: SparkSession, path: str) -> DataFrame:
 def scan_geojson(spark: SparkSession, path: str, layer: str | None = None) -> DataFrame:
     """Load a GeoJSON FeatureCollection of district polygons.
 
-    Returns one row per feature with ``feature_id`` (its position in the file), the
+    Returns one row per feature with ``feature_id`` (its ``id``, else its position in the file), the
     district properties, ``geometry_type``, ``coordinates`` nested as part, ring, vertex,
     [x, y] (a Polygon becomes a one-part MultiPolygon), the layer name and the layer CRS
     (``EPSG:nnnn``; null when the file names none).
@@ -35,6 +35,7 @@ def scan_geojson(spark: SparkSession, path: str, layer: str | None = None) -> Da
         T.StructField("coordinates", T.StringType()),
     ])
     feature = T.StructType([
+        T.StructField("id", T.LongType()),
         T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
         T.StructField("geometry", geometry),
     ])
@@ -57,7 +58,7 @@ def scan_geojson(spark: SparkSession, path: str, layer: str | None = None) -> Da
     coordinates = (F.when(gtype == "Polygon", F.array(F.from_json(coords_text, POLYGON_COORDS)))
                    .when(gtype == "MultiPolygon", F.from_json(coords_text, MULTIPOLYGON_COORDS)))
     return exploded.select(
-        (F.col("pos") + 1).cast("bigint").alias("feature_id"),
+        F.coalesce("f.id", F.col("pos") + 1).cast("bigint").alias("feature_id"),
         F.col("f.properties")["DistrictName"].alias("DistrictName"),
         F.col("f.properties")["DistrictType"].alias("DistrictType"),
         gtype.alias("geometry_type"),

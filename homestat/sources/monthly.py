@@ -9,6 +9,8 @@ and the current, partial month is left for a later run.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from homestat.sources.tables import FEED_TABLES, MANIFEST_TABLE, read_table
 INGEST_START = "2024-01"
 DEFAULT_AS_OF = dt.date(2027, 1, 10)
 FILE_PREFIX = "CRMLS"
+MANIFEST = "file_name string, feed string, year_month string, header array<string>, size_bytes long, landed_at timestamp"
+# Quotes inside a value are doubled, and values may hold line breaks.
+CSV_OPTIONS = {"escape": '"', "multiLine": True}
 
 # Text that pandas' CSV reader treats as missing by default; a CSV scan nulls these so
 # that a file read here and a file read with pandas agree on what is missing.
@@ -104,31 +109,53 @@ def dedupe_header(header: list[str]) -> list[str]:
     return names
 
 
-def scan_monthly_csv(spark: SparkSession, directory: str, manifest: DataFrame, feed: str,
-                     as_of=None, start: str = INGEST_START,
-                     na_tokens=PANDAS_NA_TOKENS) -> DataFrame:
-    """Read the eligible CSV exports of ``feed`` from ``directory``, aligned by column name.
+def csv_files(spark: SparkSession, directory: str) -> DataFrame:
+    """Manifest of the monthly exports in ``directory``: one row per file, with its own first line as ``header``.
+
+    Only the files' first lines are read, several at a time.  Files named otherwise and empty files are left out.
+    """
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", f"{FILE_PREFIX}*.csv").load(directory)
+              .select("path", "length", "modificationTime").collect())  # one row per feed and month
+
+    def entry(file) -> tuple | None:
+        name = file["path"].rsplit("/", 1)[-1]
+        known = re.fullmatch(FILE_PREFIX + r"([A-Za-z]+)(\d{4})(\d{2})\.csv", name)
+        first = known and spark.read.options(**CSV_OPTIONS).option("header", False).csv(file["path"]).head()
+        return first and (name, known[1], f"{known[2]}-{known[3]}", [c or "" for c in first], file["length"], file["modificationTime"])
+
+    with ThreadPool(8) as pool:
+        rows = [row for row in pool.map(entry, listed) if row]
+    return spark.createDataFrame(rows, MANIFEST)
+
+
+def scan_csv_files(spark: SparkSession, directory: str, files: DataFrame, na_tokens=PANDAS_NA_TOKENS) -> DataFrame:
+    """Read the CSV exports that ``files`` names (file_name, header) from ``directory``, aligned by column name.
 
     A single CSV scan over many files binds columns by position, which silently swaps
     columns whose order drifted between months.  Files are therefore grouped by their
-    header (from the landing manifest), each group is read with a string schema built
-    from its header, and the groups are unioned by name; a column a file lacks is null
-    for its rows.  Values stay text; typing is the job of the cleaning operators.
-    The plan grows with the number of distinct layouts, not with the number of files.
+    header, each group is read with a string schema built from it, and the groups are
+    unioned by name; a column a file lacks is null for its rows.  Values stay text; typing
+    is the job of the cleaning operators.  Values may hold line breaks, so a file is read by
+    one task.  The plan grows with the number of distinct layouts, not with that of files.
     """
-    rows = eligible_files(manifest, feed, as_of, start).select("file_name", "header").collect()
     groups: dict[tuple, list[str]] = {}
-    for row in rows:
+    for row in files.select("file_name", "header").collect():
         groups.setdefault(tuple(row["header"]), []).append(f"{directory.rstrip('/')}/{row['file_name']}")
     na = list(na_tokens)
     frames = []
     for header, paths in groups.items():
         names = dedupe_header(list(header))
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        raw = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
-               .option("escape", '"').option("multiLine", True).csv(sorted(paths)))
+        raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True).option("enforceSchema", True).csv(sorted(paths))
         cols = [F.when(~F.col(quote(n)).isin(na), F.col(quote(n))).alias(n) for n in names]
         frames.append(raw.select(*cols, F.col("_metadata.file_name").alias("source_file")))
     if not frames:
         return spark.createDataFrame([], T.StructType([T.StructField("source_file", T.StringType())]))
     return union_by_name(frames)
+
+
+def scan_monthly_csv(spark: SparkSession, directory: str, manifest: DataFrame, feed: str,
+                     as_of=None, start: str = INGEST_START,
+                     na_tokens=PANDAS_NA_TOKENS) -> DataFrame:
+    """Read the CSV exports of ``feed`` in the ingest window, as :func:`scan_csv_files` does."""
+    return scan_csv_files(spark, directory, eligible_files(manifest, feed, as_of, start), na_tokens)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
+from homestat.functions.flags import quote
 from homestat.operators.cleaning import drop_repeated_headers, residential
 from homestat.sources.monthly import FILE_PREFIX, INGEST_START, last_complete_month, month_of_file
 from homestat.sources.tables import LISTING
@@ -99,7 +100,11 @@ def stream_monthly_exports(spark: SparkSession, notices_dir: str, schema: T.Stru
     return query.start()
 
 
-def read_combined(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    """The combined table written by the stream, columns in export order."""
-    table = spark.read.parquet(table_dir)
-    return table.select(*[F.col(f"`{c}`") for c in columns if c in table.columns])
+def read_combined(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The combined table written by the stream, columns in the order of the exports' ``schema``; empty before the first row."""
+    try:
+        found = spark.read.parquet(table_dir).columns
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    # The schema spares the reader from guessing the type of source_file, the partition column.
+    return spark.read.schema(schema).parquet(table_dir).select(*[quote(c) for c in schema.names if c in found])

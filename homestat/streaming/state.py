@@ -10,11 +10,13 @@ task before the shuffle and never gathered whole into one task.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from homestat.functions.flags import quote
-from homestat.sources.files import write_table
+from homestat.sources.files import saved
 from homestat.sources.monthly import month_of_file
 from homestat.sources.tables import LISTING
 from homestat.streaming.ingest import eligible_stream
@@ -39,71 +41,51 @@ def latest_snapshots(snapshots: DataFrame, key: str = "ListingKey") -> DataFrame
     return merged.select(*[F.col("_row")[c].alias(c) for c in columns])
 
 
-def upsert(state: DataFrame | None, snapshots: DataFrame, key: str = "ListingKey") -> DataFrame:
-    """Merge a batch of snapshots (one month, or several) into the current state."""
-    combined = snapshots if state is None else state.unionByName(snapshots, allowMissingColumns=True)
-    return latest_snapshots(combined, key)
+BUCKETS = 64
 
 
-def apply_month(state_path: str | None, snapshots: DataFrame, out_path: str, key: str = "ListingKey") -> DataFrame:
-    """Write the state after merging ``snapshots`` into the state stored at ``state_path``.
+def read_current_state(spark: SparkSession, state_dir: str, schema: T.StructType | None = None) -> DataFrame:
+    """The stored state; ``schema`` is only needed for one that may hold no listing yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(state_dir).drop("bucket")
 
-    The new state goes to a new folder (``out_path``) so the previous version stays
-    readable until the caller switches to it.
-    """
-    spark = snapshots.sparkSession
-    state = spark.read.parquet(state_path) if state_path else None
-    write_table(upsert(state, snapshots, key), out_path)
-    return spark.read.parquet(out_path)
-
-
-VERSION_LOG = "_versions"
 
+def upsert(snapshots: DataFrame, state_dir: str, buckets: int = BUCKETS, key: str = "ListingKey") -> list[int]:
+    """Merge snapshots (one month, or several) into the state stored in ``state_dir``; returns the buckets rewritten.
 
-def latest_state_path(spark, state_dir: str) -> str | None:
-    """Folder of the newest committed state version under ``state_dir`` (None before the first)."""
+    The table is partitioned by a hash of the key, and ``buckets`` must stay the same for a table.  Only buckets that the
+    snapshots fall into are read, and only those in which a listing changes are written, so applying a month again writes
+    nothing.  Merged buckets are written aside before they replace the stored ones.
+    """
+    spark = snapshots.sparkSession
+    fresh = saved(latest_snapshots(snapshots, key).withColumn("bucket", F.pmod(F.xxhash64(quote(key)), F.lit(buckets)).cast("int")),
+                  "latest-snapshots")
+    touched = [row["bucket"] for row in fresh.select("bucket").distinct().collect()]  # at most one row per bucket
     try:
-        log = spark.read.parquet(f"{state_dir.rstrip('/')}/{VERSION_LOG}")
+        stored = spark.read.parquet(state_dir).where(F.col("bucket").isin(touched))
     except AnalysisException:
-        return None
-    newest = log.agg(F.max("version")).first()[0]
-    return None if newest is None else _version_path(state_dir, newest)
-
-
-def _version_path(state_dir: str, version: int) -> str:
-    return f"{state_dir.rstrip('/')}/version={version:06d}"
-
-
-def read_current_state(spark, state_dir: str) -> DataFrame:
-    """The newest committed current-state table."""
-    path = latest_state_path(spark, state_dir)
-    if path is None:
-        raise FileNotFoundError(f"no committed state under {state_dir}")
-    return spark.read.parquet(path)
-
-
-def stream_current_state(spark, landing_dir: str, schema, state_dir: str, checkpoint_dir: str, as_of=None,
-                         files_per_batch: int = 1, available_now: bool = True, key: str = "ListingKey"):
+        stored = fresh.where("false")  # the first snapshots, or only empty exports before
+    both = stored.withColumn("stored", F.lit(True)).unionByName(fresh.withColumn("stored", F.lit(False)), allowMissingColumns=True)
+    columns = [c for c in both.columns if c != "stored"]
+    row = F.struct(*[F.col(quote(c)) for c in both.columns])
+    merged = saved(both.groupBy(F.col(quote(key)).alias("_key")).agg(
+        F.max_by(row, F.struct(snapshot_order(columns), "stored")).alias("_row")).select("_row.*"), "merged-buckets")
+    changed = [row["bucket"] for row in merged.where("not stored").select("bucket").distinct().collect()]
+    (merged.where(F.col("bucket").isin(changed)).drop("stored").repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_dir))
+    return sorted(changed)
+
+
+def stream_current_state(spark: SparkSession, landing_dir: str, schema: T.StructType, state_dir: str, checkpoint_dir: str, as_of=None,
+                         files_per_batch: int = 1, available_now: bool = True, key: str = "ListingKey") -> StreamingQuery:
     """Keep the latest snapshot of every listing up to date as listing exports land.
 
-    Each micro-batch is merged into the newest state version and written as a new version
-    folder, which is logged only after it is complete; readers always see a whole version.
-    A replayed batch merges again into a state that may already hold it, which changes
-    nothing, and exports arriving out of month order give the same state.
+    A replayed batch merges into a state that may already hold it, which changes nothing, and exports arriving out of
+    month order give the same state.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = latest_state_path(session, state_dir)
-        state = session.read.parquet(previous) if previous else None
-        newest = 0 if previous is None else int(previous.rsplit("=", 1)[1])
-        target = _version_path(state_dir, newest + 1)
-        write_table(upsert(state, batch, key), target)
-        (session.createDataFrame([(newest + 1, batch_id)], "version long, batch_id long")
-         .write.mode("append").parquet(f"{state_dir.rstrip('/')}/{VERSION_LOG}"))
-
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", "36500d").parquet(landing_dir))
-    query = (eligible_stream(rows, LISTING, as_of).writeStream.foreachBatch(apply)
+    query = (eligible_stream(rows, LISTING, as_of).writeStream.foreachBatch(lambda batch, _: upsert(batch, state_dir, key=key) and None)
              .option("checkpointLocation", checkpoint_dir))
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
     return query.start()

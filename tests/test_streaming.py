@@ -53,21 +53,44 @@ def test_stream_restart_replay_and_redelivery(spark, tmp_dir):
     _deliver(spark, base, landing, notices, files[5:8])
     announce(spark, notices, [(f, f"{base}/mls_sold.parquet", dt.datetime(2026, 1, 1)) for f in files[8:] + files[:1]])
     stream_monthly_exports(spark, notices, schema, "Sold", table, ckpt, files_per_batch=3).awaitTermination()
-    got = read_combined(spark, table, schema.names)
+    got = read_combined(spark, table, schema)
     assert _rows(got) == _rows(combined(spark, base, "Sold"))
 
 
-def test_upsert_is_order_free_and_idempotent(spark):
-    snaps = combined(spark, data_dir("sf0.001"), "Listing")
-    months = [r.source_file for r in snaps.select("source_file").distinct().collect()]
+def test_streams_without_residential_rows_or_exports_give_empty_tables(spark, tmp_dir):
+    schema = read_table(spark, data_dir("sf0.001"), "mls_sold").schema
+    land = spark.createDataFrame([("CRMLSSold202401.csv", "Land")], "source_file string, PropertyType string")
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in land.columns]
+    land.select("*", *others).select(schema.names).write.parquet(f"{tmp_dir}/landed")
+    for case, exports in (("land", [("CRMLSSold202401.csv", f"{tmp_dir}/landed", dt.datetime(2025, 1, 1))]), ("none", [])):
+        notices, table, ckpt = (f"{tmp_dir}/{case}/{name}" for name in ("notices", "table", "ckpt"))
+        announce(spark, notices, exports)
+        stream_monthly_exports(spark, notices, schema, "Sold", table, ckpt).awaitTermination()
+        found = read_combined(spark, table, schema)
+        assert found.count() == 0 and found.columns == schema.names
+
+
+def test_upsert_in_any_order_gives_one_state_and_keeps_untouched_buckets(spark, tmp_dir):
+    base = data_dir("sf0.001")
+    snapshots = combined(spark, base, "Listing").select("source_file", "ListingKey", "MlsStatus", "ListPrice", "ModificationTimestamp")
+    months = sorted(r.source_file for r in snapshots.select("source_file").distinct().collect())
     random.Random(5).shuffle(months)
-    state = None
-    for m in months + months[:3]:
-        state = upsert(state, snaps.where(F.col("source_file") == m))
-    once = latest_snapshots(snaps)
-    cols = ["ListingKey", "source_file", "MlsStatus", "ListPrice", "ModificationTimestamp"]
-    assert sorted(tuple(r) for r in state.select(cols).collect()) == sorted(tuple(r) for r in once.select(cols).collect())
-    assert once.count() == snaps.select("ListingKey").distinct().count()
+    states = [f"{tmp_dir}/state{i}" for i in range(2)]
+    for state, order in zip(states, (months, months[::-1])):
+        for start in range(0, len(months), 12):
+            upsert(snapshots.where(F.col("source_file").isin(order[start:start + 12])), state, buckets=8)
+    tables = [sorted(map(tuple, read_current_state(spark, state).select(snapshots.columns).collect())) for state in states]
+    assert tables[0] == tables[1] == sorted(map(tuple, latest_snapshots(snapshots).collect()))
+
+    def files():
+        return {path: os.path.getmtime(path) for path in glob.glob(f"{states[0]}/bucket=*/*.parquet")}
+
+    before = files()
+    assert upsert(snapshots.where(F.col("source_file").isin(months[:3])), states[0], buckets=8) == [] and files() == before
+    later = snapshots.limit(1).withColumn("ModificationTimestamp", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz")).withColumn("MlsStatus", F.lit("new"))
+    (bucket,) = upsert(later, states[0], buckets=8)
+    assert {path for path in before if path in files()} == {path for path in before if f"bucket={bucket}/" not in path}
+    assert read_current_state(spark, states[0]).where("MlsStatus = 'new'").count() == 1
 
 
 def test_streamed_current_state_matches_batch_merge(spark, tmp_dir):
