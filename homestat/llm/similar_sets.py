@@ -165,19 +165,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     found = saved(docs.select("doc_id", source, sketched(F.col("text"), words).alias("found")).select("doc_id", "source", "found.*"), "sketches")
     sets = found.where("set is not null").groupBy("set").agg(F.min("source").alias("source"), F.min("n_shingles").alias("n"), F.min("bands").alias("bands"))
     sets = saved(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
-    placed = sets.select("node", "n", F.explode("bands").alias("key"))
+    # Dealt by key once, for counting the buckets and for choosing from them.
+    placed = sets.select("node", "n", F.explode("bands").alias("key")).repartition("key")
     parts = F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum("n") / PART_SHINGLES))
     buckets = placed.groupBy("key").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first"),
                                         parts.alias("parts")).where("held > 1")
-    buckets = saved(buckets.groupBy("held", "members", "first").agg(F.min("key").alias("key"), F.min("parts").alias("parts")), "buckets")
+    buckets = buckets.groupBy("held", "members", "first").agg(F.min("key").alias("key"), F.min("parts").alias("parts"))
     mine = F.pmod(F.xxhash64("node", F.lit("part")), F.col("parts"))
     # Parts i < j meet in the group i * parts + j; a bucket of one part is a group by itself.
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != mine) | (F.col("parts") == 1))
     groups = F.transform(others, lambda other: F.least(other, mine) * F.col("parts") + F.greatest(other, mine))
     members = saved(placed.join(buckets, "key").select("key", "node", F.explode(groups).alias("part")), "members")
     wanted = saved(sets.join(members, "node", "left_semi").select("node", "set", "source"), "candidates")
-    texts = docs.select(source, "text").join(wanted, "source", "left_semi").distinct()
-    full = texts.select("source", shingled(F.col("text"), words).alias("full")).select("source", "full.*").join(wanted, ["source", "set"])
+    texts = docs.select(source, "text").join(wanted, "source").distinct()
+    full = texts.select("node", "set", shingled(F.col("text"), words).alias("full")).where("set = full.set").select("node", "full.shingles")
     links = connected_components(bucket_links(members.join(full, "node"), percent))
     groups = sets.select("set", "node").join(links, "node", "left").select("set", F.coalesce("component", "node").alias("group"))
     named = found.select("doc_id", "n_shingles", "set").join(groups, "set", "left")
