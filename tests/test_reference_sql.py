@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from homestat.plans import dynamics, features, ingest, market, quality, rates, relisting, sales
+from homestat.plans import comparables, dynamics, features, ingest, market, quality, rates, relisting, sales
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -16,6 +16,7 @@ CASES = {
     "residential_conformance": (ingest.residential_conformance, ingest.RESIDENTIAL_CONFORMANCE_SQL),
     "listings_status_counts": (ingest.listings_status_counts, ingest.LISTINGS_STATUS_COUNTS_SQL),
     "row_count_audit": (ingest.row_count_audit, ingest.ROW_COUNT_AUDIT_SQL),
+    "comparable_sales": (comparables.comparable_sales, comparables.COMPARABLE_SALES_SQL),
     "listings_current_state_upsert": (ingest.listings_current_state_upsert, ingest.LISTINGS_CURRENT_STATE_SQL),
     "sold_cleaning": (quality.sold_cleaning, quality.SOLD_CLEANING_SQL),
     "listings_cleaning": (quality.listings_cleaning, quality.LISTINGS_CLEANING_SQL),
