@@ -177,7 +177,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = F.transform(others, lambda other: F.least(other, mine) * F.col("parts") + F.greatest(other, mine))
     members = saved(placed.join(buckets, "key").select("key", "node", F.explode(groups).alias("part")), "members")
     wanted = saved(sets.join(members, "node", "left_semi").select("node", "set", "source"), "candidates")
-    texts = docs.select(source, "text").join(wanted, "source").distinct()
+    # Only candidates' texts are moved, once: dealt by their hash, for dropping copies and for meeting their set's name.
+    texts = (docs.select(source, "text").join(wanted.select("source"), "source", "left_semi").repartition("source").distinct()
+             .join(wanted, "source"))
     full = texts.select("node", "set", shingled(F.col("text"), words).alias("full")).where("set = full.set").select("node", "full.shingles")
     links = connected_components(bucket_links(members.join(full, "node"), percent))
     groups = sets.select("set", "node").join(links, "node", "left").select("set", F.coalesce("component", "node").alias("group"))
