@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from homestat.plans import comparables, dynamics, features, ingest, market, quality, rates, relisting, sales
+from homestat.plans import comparables, dynamics, features, ingest, market, quality, rates, relisting, sales, status_log
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -77,6 +77,8 @@ CASES = {
     "agent_market_share": (sales.agent_market_share, sales.AGENT_MARKET_SHARE_SQL),
     "sold_listing_reconciliation": (sales.sold_listing_reconciliation, sales.SOLD_LISTING_RECONCILIATION_SQL),
     "listing_relist_detection": (relisting.listing_relist_detection, relisting.LISTING_RELIST_DETECTION_SQL),
+    "listing_month_end_status": (status_log.listing_month_end_status, status_log.LISTING_MONTH_END_STATUS_SQL),
+    "time_to_sale_survival": (status_log.time_to_sale_survival, status_log.TIME_TO_SALE_SURVIVAL_SQL),
 }
 # Converted Web Mercator polygons are only equal to within rounding, so points on their
 # edges may fall either way; these jobs are compared with a looser float tolerance.
