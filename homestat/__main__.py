@@ -13,14 +13,14 @@ import argparse
 import inspect
 import sys
 
-from homestat.plans import dynamics, features, ingest, market, quality, rates, refresh, relisting, sales
+from homestat.plans import dynamics, features, ingest, market, matching, quality, rates, refresh, relisting, sales, status_log
 from homestat.session import build_session
 
 
 def jobs() -> dict:
     """Every job function taking ``(spark, base_dir)`` plus optional settings, by name."""
     found = {}
-    for module in (ingest, quality, market, dynamics, features, rates, refresh, relisting, sales):
+    for module in (ingest, quality, market, dynamics, features, rates, refresh, relisting, sales, status_log, matching):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters.values())
             runnable = [p.name for p in params[:2]] == ["spark", "base_dir"] and all(

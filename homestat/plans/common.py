@@ -18,7 +18,8 @@ from homestat.operators.spatial import (
     sized_index,
     unified_districts,
 )
-from homestat.sources.files import saved
+from homestat.session import new_run_dir
+from homestat.sources.files import write_csv, write_table
 from homestat.sources.monthly import eligible_files, monthly_rows
 from homestat.sources.tables import (
     DISTRICT_TABLE,
@@ -42,24 +43,32 @@ class ConservationError(RuntimeError):
     """A stage that must keep every row changed the row count."""
 
 
-def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """``df``, and an observation that holds the count of its ``rows`` once they have been written."""
+def observed(df: DataFrame, filled: tuple[str, ...] = ()) -> tuple[DataFrame, Observation]:
+    """``df``, and an observation that holds its number of ``rows`` and of values in each ``filled`` column, once written."""
     seen = Observation()
-    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *(F.count(c).alias(c) for c in filled if c in df.columns)), seen
 
 
-def written(rows: DataFrame, step: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
+def written(rows: DataFrame, step: Callable[[DataFrame], DataFrame], job: str, filled: tuple[str, ...] = ()) -> DataFrame:
     """Apply ``step`` to ``rows``, write the resulting table and return it as written.
 
-    The step must keep every row; rows are counted before and after it in the pass that writes.
+    The step must keep every row; rows are counted before and after it in the pass that writes.  With
+    ``filled`` columns, a CSV report ``filled_values`` beside the table gives the number of their values before
+    and after the step (before is empty for a new column).
     """
-    rows, before = observed(rows)
-    result, after = observed(step(rows))
-    table = saved(result, job)
-    if before.get["rows"] != after.get["rows"]:
-        raise ConservationError(f"{job}: {before.get['rows']} rows became {after.get['rows']}")
-    log.info("%s: wrote %d rows", job, after.get["rows"])
-    return table
+    spark = rows.sparkSession
+    rows, before = observed(rows, filled)
+    result, after = observed(step(rows), filled)
+    folder = new_run_dir(spark, job)
+    write_table(result, f"{folder}/{job}")
+    was, now = before.get, after.get
+    if was["rows"] != now["rows"]:
+        raise ConservationError(f"{job}: {was['rows']} rows became {now['rows']}")
+    log.info("%s: wrote %d rows", job, now["rows"])
+    if filled:
+        report = [(c, now["rows"], was.get(c), now[c]) for c in filled if c in now]
+        write_csv(spark.createDataFrame(report, "column string, rows long, before long, after long").coalesce(1), f"{folder}/filled_values")
+    return spark.read.schema(result.schema).parquet(f"{folder}/{job}")
 
 
 def landed_rows(spark: SparkSession, base_dir: str, feed: str, as_of=None) -> int:

@@ -17,10 +17,11 @@ COLUMNS = ["UnparsedAddress", "PostalCode", "Latitude", "Longitude", "LivingArea
 # What it says for or against a match that a trait agrees or differs; a missing value says nothing.
 WEIGHTS = {"street": (7, -4), "point": (7, -4), "LivingArea": (5, -4), "YearBuilt": (3, -2), "BedroomsTotal": (1, -2), "PostalCode": (2, -2),
            "OriginalListPrice": (5, -2), "ListingContractDate": (4, -3), "CloseDate": (4, -5), "ClosePrice": (6, -2)}
-# Pairs worth a look agree in all traits of one of these sets. Each holds the place or the size of the home
-# together with a date, a price or both, so few homes share all of it, even in the largest building or town.
+# Pairs worth a look agree in all traits of one of these sets: a place with a date or a price, or three of size, dates
+# and prices.  Few homes share all of a set, even in the largest building or town.
 DATES, PRICES = ("CloseDate", "ListingContractDate"), ("ClosePrice", "OriginalListPrice")
-MEETING_TRAITS = (*product(("street", "point"), DATES + PRICES), *product(("LivingArea",), DATES, PRICES))
+MEETING_TRAITS = (*product(("street", "point"), DATES + PRICES), *product(("LivingArea",), DATES, PRICES),
+                  *((*DATES, price) for price in PRICES), *((date, *PRICES) for date in DATES))
 
 
 def home_traits(rows: DataFrame) -> DataFrame:

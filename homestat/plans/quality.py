@@ -38,14 +38,17 @@ from homestat.sources.monthly import as_date, eligible_files
 from homestat.sources.tables import FEEDS, LISTING, MANIFEST_TABLE, SOLD, read_table
 
 
+COERCED = DATE_COLUMNS + MEASURE_COLUMNS + COORDINATE_COLUMNS
+
+
 def sold_cleaning(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Combined sold rows with repaired dates and measures and invalid-value flags."""
-    return written(combined(spark, base_dir, SOLD, as_of), clean, "sold-cleaning")
+    """Combined sold rows with repaired dates and measures and invalid-value flags, and a report of values made null."""
+    return written(combined(spark, base_dir, SOLD, as_of), clean, "sold-cleaning", COERCED)
 
 
 def listings_cleaning(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Combined listing rows with repaired dates and measures and invalid-value flags."""
-    return written(combined(spark, base_dir, LISTING, as_of), clean, "listings-cleaning")
+    """Combined listing rows with repaired dates and measures and invalid-value flags, and a report of values made null."""
+    return written(combined(spark, base_dir, LISTING, as_of), clean, "listings-cleaning", COERCED)
 
 
 def sold_quality_flags(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -47,9 +47,10 @@ def enriched(spark: SparkSession, base_dir: str, feed: str, as_of=None) -> DataF
 
 
 def _write_enriched(spark: SparkSession, base_dir: str, feed: str, as_of) -> DataFrame:
+    """The enriched table as written, beside a report of the rows that have a rate."""
     rates = monthly_rates(spark, base_dir)
     return written(combined(spark, base_dir, feed, as_of),
-                   lambda rows: enrichment.enrich_monthly_rate(rows, FEED_RATE_DATE[feed], rates), f"{feed.lower()}-rates")
+                   lambda rows: enrichment.enrich_monthly_rate(rows, FEED_RATE_DATE[feed], rates), f"{feed.lower()}-rates", ("rate_30yr_fixed",))
 
 
 def sold_rate_enrichment(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -1,11 +1,10 @@
 """Full refresh of each feed: monthly files to the written, enriched, cleaned, flagged
 (and for sold: engineered and district-assigned) table plus its reports.
 
-Row-level stages only add columns, so they run fused in one pass and are written once;
-``observe`` counts the rows leaving every stage inside that same pass, so conservation
-is checked without re-reading anything.  Each written table is read back before the next
-step, which cuts the lineage and lets a lost executor recompute from files, not from the
-start of the chain.
+Every stage is written as a table of its own; ``observe`` counts the rows leaving it inside
+that same pass, so conservation is checked without re-reading anything.  Each written table
+is read back before the next step, which cuts the lineage and lets a lost executor recompute
+from files, not from the start of the chain.
 """
 
 from __future__ import annotations
@@ -56,6 +55,27 @@ def _ingest(spark: SparkSession, base_dir: str, feed: str, out: str, as_of) -> t
     return rows.sparkSession.read.parquet(f"{out}/combined"), stages
 
 
+def _stage(rows: DataFrame, stages: list, stage: str, path: str, *measures) -> tuple[DataFrame, dict]:
+    """Write a stage's ``rows`` to ``path`` and note their number; return them read back, and the counted ``measures``."""
+    watched, seen = _count_obs(rows, f"{stage}_stage", *measures)
+    write_table(watched, path)
+    counts = seen.get
+    stages.append((stage, stages[-1][2], counts["rows"]))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), counts
+
+
+def _cleaned_stages(spark: SparkSession, base_dir: str, feed: str, out: str, as_of) -> tuple[DataFrame, list]:
+    """Write the combined, monthly rate, enriched, cleaned and flagged tables; return the last and all stage counts."""
+    rows, stages = _ingest(spark, base_dir, feed, out, as_of)
+    write_table(monthly_rates(spark, base_dir), f"{out}/monthly_rates")
+    rates = spark.read.parquet(f"{out}/monthly_rates")
+    rows, _ = _stage(enrich_monthly_rate(rows, FEED_RATE_DATE[feed], rates), stages, "rate_enrichment", f"{out}/enriched")
+    rows, _ = _stage(clean(rows), stages, "cleaning", f"{out}/cleaned")
+    rows, _ = _stage(quality_flags(rows), stages, "quality_flags", f"{out}/flagged")
+    write_csv(join_coverage(rows, feed), f"{out}/rate_coverage")
+    return rows, stages
+
+
 def _audit(spark: SparkSession, feed: str, stages: list, out: str) -> DataFrame:
     audit = spark.createDataFrame([(feed, s, int(i), int(o)) for s, i, o in stages],
                                   "feed string, stage string, rows_in bigint, rows_out bigint")
@@ -72,40 +92,23 @@ def sold_full_refresh(spark: SparkSession, base_dir: str, out_dir: str | None =
                       cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Run the sold chain end to end and write every table and report under ``out_dir``.
 
-    Written: ``combined``, ``monthly_rates``, ``engineered`` (rate-enriched, cleaned,
-    flagged, engineered, district-assigned), ``summary_property_type``,
-    ``summary_top_counties``, ``sample``, ``rate_coverage``, ``spatial_matches`` and
+    Written: ``combined``, ``monthly_rates``, ``enriched`` (with rates), ``cleaned``, ``flagged``,
+    ``engineered`` (with features and districts), ``summary_property_type``, ``summary_top_counties``, ``sample``, ``rate_coverage``, ``spatial_matches`` and
     ``row_count_audit``.  Returns the engineered table as written.
     """
     out = out_dir or new_run_dir(spark, "sold-refresh")
-    comb, stages = _ingest(spark, base_dir, SOLD, out, as_of)
-    write_table(monthly_rates(spark, base_dir), f"{out}/monthly_rates")
-    rates = spark.read.parquet(f"{out}/monthly_rates")
-
-    enriched, o_rate = _count_obs(enrich_monthly_rate(comb, FEED_RATE_DATE[SOLD], rates), "sold_rate",
-                                  F.count("rate_30yr_fixed").alias("with_rate"))
-    cleaned_df, o_clean = _count_obs(clean(enriched), "sold_clean")
-    flagged_df, o_flag = _count_obs(quality_flags(cleaned_df), "sold_flags")
-    featured, o_feat = _count_obs(engineer_features(flagged_df), "sold_features")
+    flagged, stages = _cleaned_stages(spark, base_dir, SOLD, out, as_of)
+    featured, o_feat = _count_obs(engineer_features(flagged), "sold_features")
     missing = F.col("Longitude").isNull() | F.col("Latitude").isNull()
-    assigned, o_dist = _count_obs(assign_district(featured, district_index(spark, base_dir, cell), cell=cell),
-                                  "sold_district", F.count("DistrictName").alias("matched"),
-                                  F.count_if(missing).alias("missing_coordinates"))
-    write_table(assigned, f"{out}/engineered")
-    n_in = stages[-1][2]
-    counts = [o_rate.get, o_clean.get, o_flag.get, o_feat.get, o_dist.get]
-    stages += [("rate_enrichment", n_in, counts[0]["rows"]), ("cleaning", counts[0]["rows"], counts[1]["rows"]),
-               ("quality_flags", counts[1]["rows"], counts[2]["rows"]),
-               ("features", counts[2]["rows"], counts[3]["rows"]),
-               ("district_join", counts[3]["rows"], counts[4]["rows"])]
+    engineered, dist = _stage(assign_district(featured, district_index(spark, base_dir, cell), cell=cell), stages, "district_join",
+                              f"{out}/engineered", F.count("DistrictName").alias("matched"),
+                              F.count_if(missing).alias("missing_coordinates"))
+    stages.insert(-1, ("features", stages[-1][1], o_feat.get["rows"]))
     _audit(spark, SOLD, stages, out)
 
-    engineered = spark.read.parquet(f"{out}/engineered")
     write_csv(segment_summary(engineered, "PropertyType"), f"{out}/summary_property_type")
     write_csv(top_segments(engineered, "CountyOrParish"), f"{out}/summary_top_counties")
     write_csv(representative_sample(engineered, SAMPLE_COLUMNS), f"{out}/sample")
-    write_csv(join_coverage(engineered, SOLD), f"{out}/rate_coverage")
-    dist = counts[4]
     matches = spark.createDataFrame(
         [("total", dist["rows"]), ("matched", dist["matched"]), ("unmatched", dist["rows"] - dist["matched"]),
          ("missing_coordinates", dist["missing_coordinates"]),
@@ -118,24 +121,13 @@ def sold_full_refresh(spark: SparkSession, base_dir: str, out_dir: str | None =
 def listings_full_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Run the listings chain end to end and write its tables and reports under ``out_dir``.
 
-    Written: ``combined``, ``monthly_rates``, ``flagged`` (rate-enriched, cleaned and
-    flagged), ``rate_coverage`` and ``row_count_audit``.  Returns the flagged table.
+    Written: ``combined``, ``monthly_rates``, ``enriched`` (with rates), ``cleaned``, ``flagged``,
+    ``rate_coverage`` and ``row_count_audit``.  Returns the flagged table.
     """
     out = out_dir or new_run_dir(spark, "listings-refresh")
-    comb, stages = _ingest(spark, base_dir, LISTING, out, as_of)
-    write_table(monthly_rates(spark, base_dir), f"{out}/monthly_rates")
-    rates = spark.read.parquet(f"{out}/monthly_rates")
-    enriched, o_rate = _count_obs(enrich_monthly_rate(comb, FEED_RATE_DATE[LISTING], rates), "listing_rate")
-    cleaned_df, o_clean = _count_obs(clean(enriched), "listing_clean")
-    flagged_df, o_flag = _count_obs(quality_flags(cleaned_df), "listing_flags")
-    write_table(flagged_df, f"{out}/flagged")
-    n_in = stages[-1][2]
-    r, c, f = o_rate.get["rows"], o_clean.get["rows"], o_flag.get["rows"]
-    stages += [("rate_enrichment", n_in, r), ("cleaning", r, c), ("quality_flags", c, f)]
+    flagged, stages = _cleaned_stages(spark, base_dir, LISTING, out, as_of)
     _audit(spark, LISTING, stages, out)
-    flagged_table = spark.read.parquet(f"{out}/flagged")
-    write_csv(join_coverage(flagged_table, LISTING), f"{out}/rate_coverage")
-    return flagged_table
+    return flagged
 
 
 # Reference SQL (DuckDB) for the returned tables, at the default as_of.
