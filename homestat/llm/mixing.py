@@ -2,7 +2,8 @@
 
 Every source has a target number of words.  Its documents first get the whole number of copies nearest to
 it; the difference is sampled: documents are ranked by their random odds divided by their odds of
-inclusion, and in that order each that still fits gets one copy more, or one less.
+inclusion, and in that order each that still fits gets one copy more, or one less.  Long documents have
+higher odds than short ones of their source, as they are more often passed over for not fitting.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from homestat.llm.learning import saved
 from homestat.sources.tables import read_table
 
 STEPS = 1 << 16
+# Documents of this many words have middling odds of inclusion.
+MIDDLE_WORDS = 500
 
 
 def text_words(text: Column) -> Column:
@@ -50,6 +53,26 @@ def random_share(seed: int) -> Column:
     return (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
+def lean(size: Column) -> Column:
+    """How much a document's length speaks for its inclusion, from 0 to 1,023. Whole, so that sums are the same on every run."""
+    return F.floor(1024 * size / (size + MIDDLE_WORDS))
+
+
+def source_sizes(sizes: DataFrame) -> DataFrame:
+    """Words of each source, and the mean ``lean`` of its words."""
+    size = F.col("size")
+    return sizes.groupBy("source").agg(F.sum(size).alias("source_size"),
+                                       F.coalesce(F.try_divide(F.sum(size * lean(size)), F.sum(size)), F.lit(0.0)).alias("lean"))
+
+
+def inclusion_odds(size: Column, inclusion: Column, mean_lean: Column) -> Column:
+    """A document's own probability of inclusion: between 0 and twice its source's, which is one half at most.
+
+    Over a source, the words expected in the sample are those that the source's ``inclusion`` asks for.
+    """
+    return inclusion * (1 + (lean(size) - mean_lean) / 1024)
+
+
 def rank(share: Column, inclusion: Column) -> Column:
     """Random odds over inclusion odds, q, as q / (1 + q): from 0 to 1, smallest first to be taken."""
     return F.coalesce(F.try_divide(share * (1 - inclusion), share * (1 - inclusion) + (1 - share) * inclusion), F.lit(1.0))
@@ -64,7 +87,7 @@ def ranked(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with words of the sources in ``plan``, with their ``rank`` and the plan's columns."""
     return (docs.where("size > 0").withColumnRenamed("source", "from")
             .join(plan, F.col("from").eqNullSafe(F.col("source"))).drop("from")
-            .withColumn("rank", rank(F.col("share"), F.col("inclusion"))))
+            .withColumn("rank", rank(F.col("share"), inclusion_odds(F.col("size"), F.col("inclusion"), F.col("lean")))))
 
 
 def next_pass(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -92,7 +115,7 @@ def next_pass(docs: DataFrame, plan: DataFrame) -> DataFrame:
     done = F.struct("after", F.coalesce("before", F.lit(2.0)).alias("before"), "missing")
     return (plan.join(edges, F.col("source").eqNullSafe(F.col("of")), "left")
             .join(ends, F.col("source").eqNullSafe(F.col("at")), "left")
-            .select("source", "source_size", "target", "whole", "change", "inclusion",
+            .select("source", "source_size", "target", "lean", "whole", "change", "inclusion",
                     (F.col("missing") - F.coalesce("taken", "all", F.lit(0))).alias("missing"), F.col("before").alias("after"),
                     F.when(F.col("all").isNull(), F.col("passes")).otherwise(F.concat("passes", F.array(done))).alias("passes")))
 
@@ -107,7 +130,7 @@ def sampling_plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
     whole = F.coalesce(F.round(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)).cast("int")
     rest = F.col("target") - F.col("whole") * F.col("source_size")
     plan = targets.withColumn("whole", whole).select(
-        "source", "source_size", "target", "whole", F.when(rest < 0, -1).otherwise(1).alias("change"),
+        "source", "source_size", "target", "lean", "whole", F.when(rest < 0, -1).otherwise(1).alias("change"),
         F.coalesce(F.try_divide(F.abs(rest), F.col("source_size")), F.lit(0.0)).alias("inclusion"), F.abs(rest).alias("missing"),
         F.lit(-1.0).alias("after"), F.array().cast("array<struct<after:double,before:double,missing:double>>").alias("passes"))
     plan = saved(plan, "mixing-pass")
@@ -130,11 +153,10 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     column ``mix``, so columns of the input may have any names.
     """
     sizes = saved(docs.select("source", text_words(F.col("text")).alias("size"), random_share(seed).alias("share")), "mixing")
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = saved(source_targets(cycled_weights(sources, weights), share, most), "mixing-targets")
+    targets = saved(source_targets(cycled_weights(source_sizes(sizes), weights), share, most), "mixing-targets")
     plan = saved(sampling_plan(sizes, targets), "mixing-plan").select(F.struct("*").alias("plan"))
-    at = rank(random_share(seed), F.col("plan.inclusion"))
     size = text_words(F.col("text"))
+    at = rank(random_share(seed), inclusion_odds(size, F.col("plan.inclusion"), F.col("plan.lean")))
     sampled = picked(at, size, F.col("plan.passes")) | F.coalesce((at == F.col("plan.closing")) & (size > 0), F.lit(False))
     mix = F.struct(size.alias("size"), F.col("plan.source_size"), F.col("plan.target"),
                    (F.col("plan.whole") + F.col("plan.change") * sampled.cast("int")).alias("copies"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from homestat.llm.mixing import mix_sources, with_copies
@@ -81,3 +82,15 @@ def test_nothing_to_mix_or_pack(spark):
     none = spark.createDataFrame([], DOCS)
     assert mix_sources(none).count() == 0
     assert pack(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_long_documents_are_sampled_more_often(spark):
+    """Inclusion rates over some seeds: they rise with length as the formula says, for documents of 100 and 900 words."""
+    docs = spark.createDataFrame([(i, "word " * (100 if i % 2 else 900), "a") for i in range(1000)], "doc_id long, text string, source string")
+    rates = {100: [], 900: []}
+    for seed in range(6):
+        for row in with_copies(docs, share=1.3, seed=seed).groupBy("mix.size").agg(F.avg(F.col("mix.copies") - 1).alias("rate")).collect():
+            rates[row["size"]].append(row["rate"])
+    # 0.3 of the words are sampled. Lengths speak for inclusion by 170 and 658 of 1,024, and by 609.2 in the mean of all words.
+    assert abs(sum(rates[100]) / 6 - 0.3 * (1 + (170 - 609.2) / 1024)) < 0.03
+    assert abs(sum(rates[900]) / 6 - 0.3 * (1 + (658 - 609.2) / 1024)) < 0.03
