@@ -24,6 +24,8 @@ from homestat.llm.learning import saved
 from homestat.sources.tables import read_table
 
 LOW_BITS = 0x5555555555555555
+# Fingerprints of one cell that another one is compared with in one task.
+SHARE = 10_000
 
 
 def simhash(raw: bytes, shingle_words: int) -> int:
@@ -66,18 +68,23 @@ def signed(mask: int) -> int:
     return mask - (1 << 64) if mask >= 1 << 63 else mask
 
 
-def close_pairs(prints: DataFrame, max_distance: int, groups: int = 6) -> DataFrame:
+def close_pairs(prints: DataFrame, max_distance: int, groups: int = 6, share: int = SHARE) -> DataFrame:
     """Pairs (a, b) of the ``node`` values whose distinct ``fingerprint`` values differ in at most ``max_distance`` bits.
 
     Only true links leave the join, at most a few thousand for each fingerprint however alike the texts are.
+    Cells of more than ``share`` fingerprints are split: each fingerprint lies in one part and is compared with all parts.
     """
     counts = unary_counts(F.col("fingerprint"))
     cells = F.array(*(F.struct(F.lit(i).alias("grid"), counts.bitwiseAND(F.lit(signed(m))).alias("cell"))
                       for i, m in enumerate(grids(max_distance, groups))))
     placed = prints.select("fingerprint", "node", F.explode(cells).alias("at")).select("at.*", "fingerprint", "node")
-    left, right = placed.alias("l"), placed.alias("r")
+    large = (placed.groupBy("grid", "cell").agg(F.ceil(F.count("*") / share).alias("parts")).where("parts > 1"))
+    sized = placed.join(large, ["grid", "cell"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    left = sized.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("l")
+    right = sized.withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.col("parts"))).alias("r")
     mine, other = F.col("l.fingerprint"), F.col("r.fingerprint")
-    near = ((F.col("l.grid") == F.col("r.grid")) & (F.col("l.cell") == F.col("r.cell")) & (mine < other)
+    near = ((F.col("l.grid") == F.col("r.grid")) & (F.col("l.cell") == F.col("r.cell")) & (F.col("l.part") == F.col("r.part"))
+            & (mine < other)
             & (F.bit_count(unary_counts(mine).bitwiseXOR(unary_counts(other))) <= max_distance)
             & (F.bit_count(mine.bitwiseXOR(other)) <= max_distance))
     return left.join(right, near).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))

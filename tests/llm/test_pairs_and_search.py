@@ -56,6 +56,7 @@ def test_close_pairs_equal_brute_force(spark):
         want = {frozenset((i, j)) for i, a in enumerate(signed) for j, b in enumerate(signed[:i])
                 if ((a ^ b) & ((1 << 64) - 1)).bit_count() <= distance}
         assert {frozenset(r) for r in close_pairs(rows, distance).collect()} == want
+        assert {frozenset(r) for r in close_pairs(rows, distance, share=2).collect()} == want  # cells in many parts
 
 
 def test_fingerprints_and_groups(spark):
