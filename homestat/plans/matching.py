@@ -25,7 +25,7 @@ MEETING_TRAITS = (*product(("street", "point"), DATES + PRICES), *product(("Livi
 
 
 def home_traits(rows: DataFrame) -> DataFrame:
-    """``ListingKey``, the ``traits`` to compare and a hash per set of traits on which rows meet.
+    """A number per ``home``, its ``ListingKey``, the ``traits`` to compare and a hash per set of traits on which rows meet.
 
     An address counts without its unit, town, case and extra spaces.  Zeros in prices, sizes and coordinates are missing values.
     """
@@ -35,7 +35,8 @@ def home_traits(rows: DataFrame) -> DataFrame:
                    F.concat_ws(" ", F.format_number("Latitude", 4), F.format_number(F.abs("Longitude"), 4)))
     made = {"street": F.when(street.rlike(r"^\d+ \S"), street), "point": point, "PostalCode": F.substring(F.trim("PostalCode"), 1, 5),
             **{c: F.to_date(c) for c in ("ListingContractDate", "CloseDate")}}
-    traits = saved(rows.select("ListingKey", F.struct(*((made[t] if t in made else filled(t)).alias(t) for t in WEIGHTS)).alias("traits")), "home-traits")
+    traits = saved(rows.select("ListingKey", F.struct(*((made[t] if t in made else filled(t)).alias(t) for t in WEIGHTS)).alias("traits"))
+                   .withColumn("home", F.monotonically_increasing_id()), "home-traits")
     meet = [F.when(reduce(Column.__and__, (F.col(f"traits.{t}").isNotNull() for t in names)),
                    F.xxhash64(F.lit(i), *(f"traits.{t}" for t in names))) for i, names in enumerate(MEETING_TRAITS)]
     return traits.withColumn("meet", F.array(*meet))
@@ -50,14 +51,16 @@ def likeness(a: str, b: str) -> Column:
 def matched_homes(sales: DataFrame, listings: DataFrame, least: int = 12) -> DataFrame:
     """Columns ``sold_key`` and ``listing_key``: pairs that are each other's only best match, with a likeness of ``least`` or more.
 
-    Keys tell rows of one table apart and are never compared.  A pair that meets on several sets of traits is
-    judged on the first of them only.
+    Keys tell rows of one table apart and are never compared.  Rows meet as bare numbers, once for every set of traits;
+    their traits are moved only to the pairs found, each of which is judged once.
     """
-    at = lambda side: home_traits(side).select("*", F.posexplode("meet").alias("set", "hash")).where("hash is not null")
-    first = F.array_position(F.zip_with("s.meet", "l.meet", lambda a, b: F.coalesce(a == b, F.lit(False))), True)
-    pairs = (at(sales).alias("s").join(at(listings).alias("l"), F.col("s.hash") == F.col("l.hash"))
-             .where((F.col("s.set") == F.col("l.set")) & (first == F.col("s.set") + 1))
-             .select(F.col("s.ListingKey").alias("sold_key"), F.col("l.ListingKey").alias("listing_key"), likeness("s.traits", "l.traits").alias("likeness"))
+    sales, listings = home_traits(sales), home_traits(listings)
+    at = lambda side, name: side.select(F.col("home").alias(name), F.explode("meet").alias("hash")).where("hash is not null")
+    # Many times as many rows as the tables have: never sent whole to every task.
+    met = at(sales, "sale").join(at(listings, "listing").hint("merge"), "hash").select("sale", "listing").repartition("sale").distinct()
+    traits = lambda side, name, key: side.select(F.col("home").alias(name), F.col("ListingKey").alias(key), F.col("traits").alias(f"{name}_traits"))
+    pairs = (met.join(traits(sales, "sale", "sold_key"), "sale").join(traits(listings, "listing", "listing_key"), "listing")
+             .select("sold_key", "listing_key", likeness("sale_traits", "listing_traits").alias("likeness"))
              .where(F.col("likeness") >= least))
     # The number of pairs as good or better, ties included, is 1 for an only best match.
     for key in ("sold_key", "listing_key"):
