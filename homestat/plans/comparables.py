@@ -37,7 +37,8 @@ def comparable_pairs(subjects: DataFrame, sales: DataFrame, km: float = 15.0, sh
 
     Sales lie in cells of latitude, longitude and the logarithm of the living area, as wide as a comparable may be away,
     so a subject meets only its own and the neighbouring cells.  Cells of more than ``share`` sales are split, and
-    subjects meet every part.  ``most_north`` is the highest latitude (or lowest, if south), where degrees of longitude are shortest.
+    subjects meet every part.  Subjects are dealt out by cell, as they are too many to be sent to every task once
+    they stand in all cells around them.  ``most_north`` is the highest latitude (or lowest, if south), where degrees of longitude are shortest.
     """
     degrees = 1.001 * math.degrees(km / EARTH_RADIUS_KM)
     widths = (degrees, degrees / math.cos(math.radians(most_north + degrees)), -math.log(1 - share_of_area))
@@ -50,11 +51,11 @@ def comparable_pairs(subjects: DataFrame, sales: DataFrame, km: float = 15.0, sh
     placed = placed.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("ListingKey"), F.col("parts")))
     for step in around:
         subjects = subjects.select("*", step)
-    meeting = subjects.join(parts, keys).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    meeting = subjects.join(parts.hint("merge"), keys).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     near = ((F.col("l.ListingKey") != F.col("s.ListingKey")) & (distance_km("l", "s") <= km)
             & (F.abs(F.col("l.LivingArea") - F.col("s.LivingArea")) / share_of_area <= F.col("l.LivingArea")))
     met = [F.col(f"l.{k}") == F.col(f"s.{k}") for k in (*keys, "part")]
-    return (meeting.alias("l").join(placed.alias("s"), met).where(near)
+    return (meeting.alias("l").join(placed.alias("s").hint("merge"), met).where(near)
             .select("l.ListingKey", (F.col("s.ClosePrice") / F.col("s.LivingArea")).alias("price_per_sqft")))
 
 

@@ -27,3 +27,13 @@ def test_pairs_equal_those_of_all_against_all(spark):
         found = comparable_pairs(spark.createDataFrame(subjects, HOME), spark.createDataFrame(sales, HOME + ", ClosePrice double"), share=share)
         assert sorted(map(tuple, found.collect())) == wanted
     assert len(wanted) > 1000
+
+
+def test_subjects_are_dealt_out_by_cell(spark):
+    """A subject stands in 27 cells, so even a small table of them is not sent whole to every task."""
+    subjects = spark.createDataFrame([("a", 900.0, 34.0, -118.0)], HOME)
+    sales = spark.createDataFrame([("b", 900.0, 34.0, -118.0, 9e5)], HOME + ", ClosePrice double")
+    found = comparable_pairs(subjects, sales)
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "c0" in line]
+    assert sum("SortMergeJoin" in line for line in joins) >= 2
+    assert found.count() == 1
