@@ -155,13 +155,16 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sizes = saved(docs.select("source", text_words(F.col("text")).alias("size"), random_share(seed).alias("share")), "mixing")
     targets = saved(source_targets(cycled_weights(source_sizes(sizes), weights), share, most), "mixing-targets")
     plan = saved(sampling_plan(sizes, targets), "mixing-plan").select(F.struct("*").alias("plan"))
-    size = text_words(F.col("text"))
-    at = rank(random_share(seed), inclusion_odds(size, F.col("plan.inclusion"), F.col("plan.lean")))
+    size = F.col("size")
+    at = F.col("rank")
     sampled = picked(at, size, F.col("plan.passes")) | F.coalesce((at == F.col("plan.closing")) & (size > 0), F.lit(False))
     mix = F.struct(size.alias("size"), F.col("plan.source_size"), F.col("plan.target"),
                    (F.col("plan.whole") + F.col("plan.change") * sampled.cast("int")).alias("copies"))
-    own = docs.select(F.struct("*").alias("doc"), "source", "doc_id", "text")
-    return own.join(plan, F.col("source").eqNullSafe(F.col("plan.source"))).select("doc", mix.alias("mix"))
+    # Words are counted once per text, before the many uses of their number.
+    own = docs.select(F.struct("*").alias("doc"), "source", text_words(F.col("text")).alias("size"), random_share(seed).alias("share"))
+    placed = own.join(plan, F.col("source").eqNullSafe(F.col("plan.source"))).withColumn(
+        "rank", rank(F.col("share"), inclusion_odds(size, F.col("plan.inclusion"), F.col("plan.lean"))))
+    return placed.select("doc", mix.alias("mix"))
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:

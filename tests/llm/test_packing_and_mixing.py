@@ -94,3 +94,9 @@ def test_long_documents_are_sampled_more_often(spark):
     # 0.3 of the words are sampled. Lengths speak for inclusion by 170 and 658 of 1,024, and by 609.2 in the mean of all words.
     assert abs(sum(rates[100]) / 6 - 0.3 * (1 + (170 - 609.2) / 1024)) < 0.03
     assert abs(sum(rates[900]) / 6 - 0.3 * (1 + (658 - 609.2) / 1024)) < 0.03
+
+
+def test_words_are_counted_once_per_text(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "d e", "y")], "doc_id long, text string, source string")
+    plan = with_copies(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") + plan.count("regexp_count") == 1
