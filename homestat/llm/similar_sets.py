@@ -87,17 +87,6 @@ def sketched(text: Column, words: int) -> Column:
     return work(text.cast("binary"))
 
 
-def shingled(text: Column, words: int) -> Column:
-    """Struct of the name and the hashes of a text's shingle set."""
-    @F.arrow_udf("set binary, shingles array<long>")
-    def work(texts: pa.Array) -> pa.Array:
-        sets = [named_set(raw, words) for raw in texts.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array([name for _, name in sets], pa.binary()),
-                                           pa.array([shingles.view(np.int64) for shingles, _ in sets], pa.list_(pa.int64()))], ["set", "shingles"])
-
-    return work(text.cast("binary"))
-
-
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one that links lead to, over pairs whose common part is ``percent`` of their union or more.
 
@@ -123,8 +112,12 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         first = least
 
 
-def bucket_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect what is similar enough within each group of ``members`` (key, part, node, shingles)."""
+def bucket_links(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is similar enough within each group of ``members`` (key, part, node, set, text).
+
+    Texts are shorter than the hashes of their shingles, which are made here.  A text that is not of the ``set`` named
+    beside it was found by mistake, and is left out.
+    """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, names, sets, out = None, [], [], []
 
@@ -133,19 +126,21 @@ def bucket_links(members: DataFrame, percent: int) -> DataFrame:
                 out.extend((names[i], names[to]) for i, to in enumerate(linked(sets, percent)) if i != to)
 
         for batch in batches:
-            for key, part, name, shingles in batch.itertuples(index=False):
+            for key, part, name, wanted, text in batch.itertuples(index=False):
                 if (key, part) != now:
                     settle()
                     now, names, sets = (key, part), [], []
-                names.append(name)
-                sets.append(shingles)
+                shingles, found = named_set(text, words)
+                if found == wanted:
+                    names.append(name)
+                    sets.append(shingles)
             yield pd.DataFrame(out, columns=["a", "b"])
             out.clear()
         settle()
         yield pd.DataFrame(out, columns=["a", "b"])
 
     group = ["key", "part"]
-    return (members.select(*group, "node", "shingles").repartition(*group).sortWithinPartitions(*group)
+    return (members.select(*group, "node", "set", F.col("text").cast("binary")).repartition(*group).sortWithinPartitions(*group)
             .mapInPandas(compare, "a long, b long"))
 
 
@@ -160,7 +155,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     parts, every two of which meet once, so memory is bounded and no pair is left out; its work grows with the square
     of the different sets in it.
     """
-    # Texts are found again by a hash; the full sets of candidates are then made anew, which is less than keeping all.
+    # Texts are found again by a hash; the full sets of candidates are then made anew, which is less than keeping or moving them.
     source = F.xxhash64("text").alias("source")
     found = saved(docs.select("doc_id", source, sketched(F.col("text"), words).alias("found")).select("doc_id", "source", "found.*"), "sketches")
     sets = found.where("set is not null").groupBy("set").agg(F.min("source").alias("source"), F.min("n_shingles").alias("n"), F.min("bands").alias("bands"))
@@ -175,13 +170,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     # Parts i < j meet in the group i * parts + j; a bucket of one part is a group by itself.
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != mine) | (F.col("parts") == 1))
     groups = F.transform(others, lambda other: F.least(other, mine) * F.col("parts") + F.greatest(other, mine))
-    members = saved(placed.join(buckets, "key").select("key", "node", F.explode(groups).alias("part")), "members")
-    wanted = saved(sets.join(members, "node", "left_semi").select("node", "set", "source"), "candidates")
+    members = placed.join(buckets, "key").groupBy("node").agg(F.collect_list(F.struct("key", groups.alias("parts"))).alias("groups"))
+    wanted = saved(sets.select("node", "set", "source").join(members, "node"), "candidates")
     # Only candidates' texts are moved, once: dealt by their hash, for dropping copies and for meeting their set's name.
     texts = (docs.select(source, "text").join(wanted.select("source"), "source", "left_semi").repartition("source").distinct()
              .join(wanted, "source"))
-    full = texts.select("node", "set", shingled(F.col("text"), words).alias("full")).where("set = full.set").select("node", "full.shingles")
-    links = connected_components(bucket_links(members.join(full, "node"), percent))
+    placed_texts = texts.select("node", "set", "text", F.explode("groups").alias("group")).select(
+        "node", "set", "text", "group.key", F.explode("group.parts").alias("part"))
+    links = connected_components(bucket_links(placed_texts, words, percent))
     groups = sets.select("set", "node").join(links, "node", "left").select("set", F.coalesce("component", "node").alias("group"))
     named = found.select("doc_id", "n_shingles", "set").join(groups, "set", "left")
     first = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from homestat.llm import similar_sets
-from homestat.llm.similar_sets import linked, similar_groups, sketch
+from homestat.llm.similar_sets import bucket_links, linked, named_set, similar_groups, sketch
 
 
 def shingles(text: str | None, words: int) -> frozenset:
@@ -77,3 +77,12 @@ def test_missing_and_repeated_ids(spark):
     assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found), key=str) == sorted(
         [(None, 2, 5)] * 2 + [(5, 2, 5)] * 2 + [(None, 1, None), (None, 0, None), (6, 0, 6)], key=str)
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_links_are_confirmed_on_texts_of_the_sets_named(spark):
+    texts = ["a b c d e f g h i j k l", "a b c d e f g h i j k l m", "n o p q r", "a b c d e f g h i j k l m n"]
+    names = [named_set(text.encode(), 4)[1] for text in texts]
+    names[3] = names[2]  # found by a hash that two texts share
+    members = [(7, 0, node, name, text) for node, (name, text) in enumerate(zip(names, texts))]
+    found = bucket_links(spark.createDataFrame(members, "key long, part long, node long, set binary, text string"), 4, 80).collect()
+    assert [{r["a"], r["b"]} for r in found] == [{0, 1}]
