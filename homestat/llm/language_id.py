@@ -19,7 +19,7 @@ from homestat.sources.tables import read_table
 
 HELD_OUT = (4, 2)
 UNKNOWN = "und"
-WINDOW, SIDE_BY_SIDE = 128, 2048
+WINDOW, SIDE_BY_SIDE = 128, 1024
 TRAINING_BYTES = 64
 
 
@@ -108,15 +108,23 @@ class Labeller:
         return odds.reshape(*hidden.shape[:2], -1)
 
     def documents(self, texts: list[bytes]) -> np.ndarray:
-        """Mean probability of each language over all positions of each text."""
+        """Mean probability of each language over all positions of each text.
+
+        Only as many texts are laid out at a time as fill one batch of windows.
+        """
+        filled = np.cumsum([-(-len(text) // WINDOW) for text in texts]) // SIDE_BY_SIDE
+        starts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+        return np.concatenate([self.batch(texts[start:end]) for start, end in zip(starts, starts[1:])])
+
+    def batch(self, texts: list[bytes]) -> np.ndarray:
         windows = np.array([-(-len(text) // WINDOW) for text in texts], np.int64)
         joined = np.frombuffer(b"".join(t.ljust(n * WINDOW, b"\0") for t, n in zip(texts, windows)), np.uint8)
         joined = joined.reshape(-1, WINDOW)
         sums = np.zeros((len(joined), len(self.languages)))
-        for start in range(0, len(joined), SIDE_BY_SIDE):
-            steps = np.ascontiguousarray(joined[start:start + SIDE_BY_SIDE].T).astype(np.int64)
-            sums[start:start + SIDE_BY_SIDE] = np.einsum("twk,tw->wk", self.positions(self.hidden(steps)[2]),
-                                                         (steps > 0).astype(np.float32))
+        width = max(1, -(-len(joined) // max(1, round(len(joined) / SIDE_BY_SIDE))))  # leaves no small rest
+        for start in range(0, len(joined), width):
+            steps = np.ascontiguousarray(joined[start:start + width].T).astype(np.int64)
+            sums[start:start + width] = np.einsum("twk,tw->wk", self.positions(self.hidden(steps)[2]), (steps > 0).astype(np.float32))
         owner = np.repeat(np.arange(len(texts)), windows)
         total = np.stack([np.bincount(owner, column, minlength=len(texts)) for column in sums.T], axis=1)
         return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)

@@ -103,3 +103,12 @@ def test_segments_equal_the_definition():
         weights = np.round(rng.normal(-0.2, 1, 14), 6)
         got = toxicity.maximal_segments(weights)
         assert [s[:2] for s in got] == [s[:2] for s in best(weights.tolist(), 0, 14)]
+
+
+def test_only_one_batch_of_windows_is_laid_out_at_a_time(monkeypatch):
+    net = language_id.train([b"made up words", b"andere worte hier"], ["a", "b"], rounds=2)
+    texts = [b"some made up words " * (i % 90) for i in range(400)]
+    alone, whole, seen = [net.documents([text])[0] for text in texts], net.batch, []
+    monkeypatch.setattr(net, "batch", lambda part: seen.append(sum(map(len, part))) or whole(part))
+    assert np.allclose(net.documents(texts), alone, atol=1e-6)
+    assert len(seen) > 1 and max(seen) < 1.1 * language_id.SIDE_BY_SIDE * language_id.WINDOW
