@@ -8,6 +8,7 @@ end to end, so a sequence holds neighbours on the curve and only its own range's
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,12 +26,14 @@ from homestat.sources.tables import read_table
 DIMENSIONS, BITS = 4, 15
 CACHED_BYTES = 96 << 20
 MARK = b"\x01"
+# Punctuation that may close a word. Marks that end special tokens are left where they are.
+CLOSING = bytes(set(string.punctuation.encode()) - set(b"<|>"))
 
 
 class WordEncoder:
     """Encodes texts word by word; the ids of words met lately come from a cache of bounded size.
 
-    Exact for tokenizers that split at white space and drop it.
+    Exact for tokenizers that split at white space and drop it, and between letters and punctuation.
     """
 
     def __init__(self, path: str, end_id: int, cached_bytes: int = CACHED_BYTES):
@@ -38,6 +41,9 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
         (self.mark,) = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
+        alphabet = string.ascii_lowercase
+        self.ignores_case = self.tokenizer.encode(alphabet.upper()).ids == self.tokenizer.encode(alphabet).ids
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Words move to ``known`` when met. Once it is half of what may be held, it replaces ``older``.
         self.known, self.older, self.held, self.most = {}, {}, 0, cached_bytes // 2
         # Token ids are hashed to buckets, and buckets projected to a point each.
@@ -45,11 +51,19 @@ class WordEncoder:
         buckets = random.normal(size=(4096, DIMENSIONS)).astype(np.float32)
         self.points = buckets[random.integers(0, len(buckets), 1 << (8 * self.kind.itemsize if self.kind.itemsize == 2 else 20))]
 
+    def words(self, raw: bytes) -> list[bytes]:
+        """The words of a text, in lower case where that leaves all ids the same."""
+        if self.ignores_case and b"\xcc" not in raw:  # an accent may combine with a small letter only
+            lower = raw.lower()
+            if not any(token in lower for token in self.special):
+                return lower.split()
+        return raw.split()
+
     def encode(self, raws: list[bytes]) -> list[np.ndarray]:
         """Ids of each text and the end id. New words are encoded together, for about a megabyte of text at a time."""
         out, part, size = [], [], 0
         for at, raw in enumerate(raws, 1):
-            part.append(raw.split())
+            part.append(self.words(raw))
             size += len(raw)
             if size > 1 << 20 or at == len(raws):
                 self.learn(set().union(*part))
@@ -58,15 +72,22 @@ class WordEncoder:
         return out
 
     def learn(self, words: set[bytes]) -> None:
-        """Put all ``words`` into ``known``."""
+        """Put all ``words`` into ``known``. A word with closing punctuation is put together from its two parts."""
         if self.held > self.most:
             self.known, self.older, self.held = {}, self.known, 0
-        new = words - self.known.keys()
+        new = words.difference(self.known)
+        closed = [(word, core, word[len(core):]) for word in new if (core := word.rstrip(CLOSING)) != word and core[-1:].isalpha()]
+        new.difference_update([word for word, _, _ in closed])
+        new.update([core for _, core, _ in closed], [end for _, _, end in closed])
+        new = new.difference(self.known)
         again = new & self.older.keys()
         found = {word: self.older.pop(word) for word in again}
         found.update(self.encoded_words(new - again))
         self.known.update(found)
-        self.held += sum(map(len, found)) + sum(map(len, found.values())) + 150 * len(found)  # an entry's own size
+        joined = {word: self.known[core] + self.known[end] for word, core, end in closed}
+        self.known.update(joined)
+        for part in (found, joined):
+            self.held += sum(map(len, part)) + sum(map(len, part.values())) + 150 * len(part)  # an entry's own size
 
     def encoded_words(self, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each word with its ids. Words are encoded as one text, with a control character between any two."""

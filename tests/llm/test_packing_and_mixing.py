@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from homestat.llm.mixing import mix_sources, with_copies
-from homestat.llm.packing import hilbert_place, pack
+from homestat.llm.packing import WordEncoder, hilbert_place, pack
 
 DOCS = "doc_id long, text string, source string, plan string"
 
@@ -41,6 +41,21 @@ def test_every_token_lies_in_one_piece(spark):
         assert total <= 256 and total & (total - 1) == 0
 
 
+def test_words_are_encoded_once_in_any_case_and_before_any_punctuation():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer, met = WordEncoder(path, 2), Tokenizer.from_file(path), []
+    encode = encoder.encoded_words
+    encoder.encoded_words = lambda words: met.extend(words) or encode(words)
+    # Made-up texts: accents that combine with small letters only, special tokens, quotes and odd blanks.
+    texts = ["Stone, stone. STONE stone", "stone... Stone,", "J\u030c x J\u030c.", "<|endoftext|> a<|ENDOFTEXT|> hi<|endoftext|>", "x|> y>. z.>",
+             "dogs' it's IT'S. we'll, 'S 's, 'tis", "b\u2260 \u00e9, caf\u00e9. \u201da\u201d,", "a\x01, \x01. b\x1c. c,\x85 d.\u3000e"]
+    for text in texts:
+        (ids,) = encoder.encode([text.encode()])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+        if text.startswith("stone"):
+            assert sorted(met) == [b",", b".", b"...", b"stone"]
+
+
 def test_mix_meets_targets(spark):
     rng = np.random.default_rng(1)
     rows = [(i, "w " * int(rng.integers(1, 60)), [None, "a", "b", "c", "d"][i % 5], "x") for i in range(1500)]
